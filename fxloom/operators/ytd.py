@@ -106,3 +106,20 @@ def ytd_rows(daily: DataFrame) -> DataFrame:
     """Running YTD metrics in the column order of the YTD fact."""
     return ytd_metrics(daily).select(*YTD_COLUMNS)
 
+
+
+def refresh_ytd(daily: DataFrame, changed: DataFrame) -> DataFrame:
+    """YTD rows to replace after corrections: every row of `daily` dated on or after the
+    earliest changed date of its year, for the years that changed.
+
+    `changed` holds the changed keys (only `rate_date` is used). Metrics run over the
+    whole year of `daily`, so they equal a full recomputation; rows before the first
+    change, and years without one, are not recomputed at all. The per-year start dates
+    are one row per year, so broadcasting them is always safe.
+    """
+    starts = F.broadcast(
+        changed.groupBy(F.year("rate_date").alias("_y")).agg(F.min("rate_date").alias("_from"))
+    )
+    touched = daily.withColumn("_y", F.year("rate_date")).join(starts, "_y", "left_semi").drop("_y")
+    y = ytd_rows(touched).withColumn("_y", F.year("rate_date"))
+    return y.join(starts, "_y").where(F.col("rate_date") >= F.col("_from")).drop("_y", "_from")
