@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxloom.operators import coverage, lookups, runlog, series, triangles
+from fxloom.operators import anomalies, coverage, forecast, lookups, runlog, series, triangles
 from fxloom.operators.ytd import ytd_rows
 from fxloom.sources.tables import read_table
 
@@ -190,3 +190,13 @@ def run_outcomes_by_month(spark: SparkSession, root: str) -> DataFrame:
 def run_step_durations(spark: SparkSession, root: str) -> DataFrame:
     """Durations of successful steps."""
     return runlog.run_step_durations(read_table(spark, root, "execution_log"))
+
+
+def rate_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day forecasts of every pair from its 30 newest rows."""
+    return forecast.rate_forecast(_daily(spark, root), 30)
+
+
+def rate_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Stored and incoming rates that spike away from their neighbours."""
+    return anomalies.rate_anomaly_flags(_daily(spark, root), read_table(spark, root, "rate_legs"), read_table(spark, root, "currency_codes"))
