@@ -27,6 +27,10 @@ from fxloom.sources import payloads as archive
 from fxloom.sources.schemas import FX_RATES_DAILY, FX_RATES_YTD, KEY, RATE_LEGS
 
 
+class EmptyBatch(ValueError):
+    """A step produced no rows where a load needs some."""
+
+
 class StepFailed(RuntimeError):
     """A step failed; its 'failed' event has been logged and later steps did not run."""
 
@@ -81,7 +85,10 @@ def extract(wh: Warehouse, run_id: str, payloads: DataFrame, codes: DataFrame, p
         F.col("w.exchange_rate").alias("exchange_rate"),
         F.unix_micros(F.col("w.fetched_at")).alias("seq"),
     )
-    return _write_counted(legs, wh.stage_path(run_id, "raw_legs"))
+    n = _write_counted(legs, wh.stage_path(run_id, "raw_legs"))
+    if n == 0:
+        raise EmptyBatch("the archive holds no usable legs")
+    return n
 
 
 def read_raw_stage(wh: Warehouse, path: str) -> DataFrame:
