@@ -6,7 +6,8 @@ Two signals, both plain Spark joins, windows and aggregates:
   neighbours. The spike of a row is ln(rate) minus the mean of ln(previous) and
   ln(next). Its typical size differs per series, so it is scored robustly as
   (spike - median) / (1.4826 * MAD), with median and median absolute deviation
-  estimated per series by `percentile_approx`, a fixed-size sketch per series.
+  estimated per series by `percentile_approx`, a fixed-size sketch per series. A
+  row is flagged when its score reaches the threshold and is a local peak.
 - 'path_mismatch' (stored pairs): a stored a/b that disagrees by `path_tolerance_pct`
   or more with at least two two-leg paths a/v * v/b on the same date, and with at
   least half of them. One bad row breaks all of its own paths but only one path of
@@ -33,13 +34,19 @@ def spike_scores(series: DataFrame, keys: list[str], accuracy: int = 10_000) ->
     mad = s.groupBy(*keys).agg(F.percentile_approx(F.abs(F.col("_spike") - F.col("_med")), 0.5, accuracy).alias("_mad"))
     s = s.join(mad, keys)
     scale = F.col("_mad") * F.lit(1.4826)
+    # A spike also lifts its neighbours' scores by half; only the peak is the bad row.
+    s = s.withColumn("_dev", F.abs(F.col("_spike") - F.col("_med")))
+    peak = (F.col("_dev") >= F.coalesce(F.lag("_dev").over(w), F.lit(0.0))) & (
+        F.col("_dev") >= F.coalesce(F.lead("_dev").over(w), F.lit(0.0))
+    )
     return s.select(
         *keys,
         "rate_date",
         "rate",
         F.exp("_mid").alias("expected_rate"),
         ((F.col("rate") / F.exp("_mid") - 1) * 100).alias("deviation_pct"),
-        F.when(scale > 0, F.abs(F.col("_spike") - F.col("_med")) / scale).alias("robust_z"),
+        F.when(scale > 0, F.col("_dev") / scale).alias("robust_z"),
+        peak.alias("is_peak"),
     )
 
 
@@ -65,6 +72,7 @@ def path_mismatches(daily: DataFrame, tolerance_pct: float = 0.5, accuracy: int
         "expected_rate",
         ((F.col("rate") / F.col("expected_rate") - 1) * 100).alias("deviation_pct"),
         F.lit(None).cast("double").alias("robust_z"),
+        F.lit(True).alias("is_peak"),
     )
 
 
@@ -80,7 +88,11 @@ def rate_anomaly_flags(
         clean_legs(legs, codes).select("base_currency", "quote_currency", "rate_date", F.col("exchange_rate").alias("rate")),
         ["base_currency", "quote_currency"],
     ).withColumn("source_table", F.lit("rate_legs"))
-    spikes = stored.unionByName(incoming).where(F.col("robust_z") >= F.lit(threshold)).withColumn("reason", F.lit("spike"))
+    spikes = (
+        stored.unionByName(incoming)
+        .where((F.col("robust_z") >= F.lit(threshold)) & F.col("is_peak"))
+        .withColumn("reason", F.lit("spike"))
+    )
     paths = path_mismatches(daily, path_tolerance_pct).withColumn("source_table", F.lit("fx_rates_daily")).withColumn(
         "reason", F.lit("path_mismatch")
     )
