@@ -88,3 +88,16 @@ def printed_decimal(col: Column) -> Column:
     fetched as JSON text keeps exactly the digits it was published with.
     """
     return col.cast(DecimalType(38, 18))
+
+
+def divide_money(amount: Column, rate: Column) -> Column:
+    """amount (decimal(18,2)) / rate (decimal(18,8)) rounded half away from zero to 2 places.
+
+    Spark's own decimal division keeps 14 places here; rounding that to 2 is exact
+    whenever the rate is below 10^4, since a quotient that is not a tie lies at least
+    1 / (2 * rate ticks) cents from one. Such rows take that fast path; larger rates
+    take the exact integer path. Result: decimal(38,2).
+    """
+    fast = F.round(amount / rate, 2).cast(DecimalType(38, 2))
+    exact = from_ticks(round_div(ticks(amount, 2) * F.lit(10**8), ticks(rate)), 2, 38)
+    return F.when(F.abs(rate) < F.lit(10_000), fast).otherwise(exact)

@@ -158,9 +158,8 @@ def load(wh: Warehouse, run_id: str, codes: DataFrame, now: dt.datetime, stop_af
     if not wh.marked(run_id, "staged_load"):
         batch = wh.spark.read.parquet(wh.stage_path(run_id, "cross_rates"))
         rows = stage_load(wh, run_id, batch, codes, now)
-        wh.spark.createDataFrame([(rows,)], "rows long").write.mode("overwrite").parquet(wh.stage_path(run_id, "_load_rows"))
-        wh.mark(run_id, "staged_load")
-    rows = int(wh.spark.read.parquet(wh.stage_path(run_id, "_load_rows")).first()[0])
+        wh.mark(run_id, "staged_load", str(rows))
+    rows = int(wh.marker_value(run_id, "staged_load"))
     publish(wh, run_id, stop_after_daily)
     return rows
 

@@ -62,19 +62,34 @@ class Warehouse:
     def run_log(self) -> DataFrame:
         return self._read(self.log_path, EXECUTION_LOG)
 
-    def exists(self, path: str) -> bool:
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        p, fs = self._fs_path(path)
+        return fs.exists(p)
 
-    def mark(self, run_id: str, name: str) -> None:
-        """Record that a run finished `name` (an empty marker folder)."""
-        self.spark.createDataFrame([], "x int").write.mode("overwrite").parquet(self.stage_path(run_id, f"_done_{name}"))
+    def mark(self, run_id: str, name: str, value: str = "") -> None:
+        """Record that a run finished `name`: a small marker file holding `value`."""
+        p, fs = self._fs_path(self.stage_path(run_id, f"_done_{name}"))
+        out = fs.create(p, True)
+        out.write(bytearray(value.encode()))
+        out.close()
 
     def marked(self, run_id: str, name: str) -> bool:
         return self.exists(self.stage_path(run_id, f"_done_{name}"))
 
+    def marker_value(self, run_id: str, name: str) -> str:
+        p, fs = self._fs_path(self.stage_path(run_id, f"_done_{name}"))
+        jvm = self.spark.sparkContext._jvm
+        stream = fs.open(p)
+        try:
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def write_partitions(self, df: DataFrame, path: str) -> None:
         """Replace exactly the rate_year partitions present in `df` under `path`."""
         (

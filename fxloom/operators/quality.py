@@ -87,20 +87,39 @@ def quality_report(legs: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def batch_violations(batch: DataFrame, codes: DataFrame) -> DataFrame:
-    """(check_name, violations) of a cross-rate batch bound for the daily fact."""
-    counts = [
-        ("not_null", check_not_null(batch)),
-        ("positive_rate", check_positive_rate(batch)),
-        ("distinct_currencies", check_distinct_currencies(batch)),
-        ("unique_key", check_unique_key(batch)),
-        ("known_currencies", check_known_currencies(batch, codes)),
-        ("column_ranges", check_column_ranges(batch)),
-    ]
-    parts = [df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(n).alias("check_name"), "violations") for n, df in counts]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(check_name, violations) of a cross-rate batch bound for the daily fact.
+
+    The row-local checks share one pass of the batch; the key check needs a shuffle
+    by key and the code check a join with the dimension, so three passes in all.
+    """
+    key_cols = ("rate_date", "base_currency", "quote_currency", "exchange_rate")
+    null = F.lit(False)
+    for c in key_cols:
+        null = null | F.col(c).isNull()
+    rate = F.col("exchange_rate")
+    codes_bad = (F.length(F.trim(F.col("base_currency"))) != 3) | (F.length(F.trim(F.col("quote_currency"))) != 3)
+    if isinstance(batch.schema["exchange_rate"].dataType, DecimalType):
+        sign_bad, range_bad = rate <= 0, F.abs(rate) >= F.lit(MAX_RATE)
+    else:
+        sign_bad = F.isnan(rate) | (rate <= 0)
+        rounded = F.round(rate.try_cast(DecimalType(38, 18)), 8)
+        range_bad = rate.isNotNull() & ~F.isnan(rate) & (rounded.isNull() | (F.abs(rounded) >= F.lit(MAX_RATE)))
+    row_local = batch.agg(
+        F.count_if(null).alias("not_null"),
+        F.count_if(F.coalesce(sign_bad, F.lit(False))).alias("positive_rate"),
+        F.count_if(F.coalesce(norm_code("base_currency") == norm_code("quote_currency"), F.lit(False))).alias("distinct_currencies"),
+        F.count_if(F.coalesce(codes_bad, F.lit(False)) | range_bad).alias("column_ranges"),
+    )
+    stacked = row_local.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("violations")) for n in ("not_null", "positive_rate", "distinct_currencies", "column_ranges")])
+        ).alias("c")
+    ).select("c.*")
+    dup = check_unique_key(batch).agg(F.count(F.lit(1)).alias("violations")).select(F.lit("unique_key").alias("check_name"), "violations")
+    unknown = check_known_currencies(batch, codes).agg(F.count(F.lit(1)).alias("violations")).select(
+        F.lit("known_currencies").alias("check_name"), "violations"
+    )
+    return stacked.unionByName(dup).unionByName(unknown)
 
 
 class BatchRefused(ValueError):
