@@ -16,9 +16,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxloom.functions.codes import REFERENCE_CURRENCIES
 from fxloom.functions.dates import ts_literal
+from fxloom.operators.lookups import latest_rates, latest_ytd
 from fxloom.operators.ytd import ytd_rows
-from fxloom.sources.schemas import EXECUTION_LOG, FX_RATES_DAILY, FX_RATES_YTD
+from fxloom.sources.schemas import CURRENCY_CODES, EXECUTION_LOG, FX_RATES_DAILY, FX_RATES_YTD
 
 log = logging.getLogger(__name__)
 
@@ -145,3 +147,25 @@ class RunLog:
             self.wh.spark.createDataFrame(row, EXECUTION_LOG).coalesce(1).write.mode("append").parquet(self.wh.log_path)
         except Exception:
             log.exception("could not append to the run log")
+
+
+def currency_dimension(spark: SparkSession, now: dt.datetime | str, currencies=None) -> DataFrame:
+    """The currency dimension seeded with the reference currencies, all active."""
+    ts = now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(now)
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    rows = [(code, name, True, ts, ts) for code, name in (currencies or REFERENCE_CURRENCIES)]
+    return spark.createDataFrame(rows, CURRENCY_CODES)
+
+
+def register_views(wh: Warehouse, codes: DataFrame | None = None) -> None:
+    """Expose the warehouse to SQL: the tables, plus the views of each pair's newest
+    rate (`vw_latest_fx_rates`) and newest YTD metrics (`vw_latest_ytd`)."""
+    daily = wh.daily()
+    daily.createOrReplaceTempView("fx_rates_daily")
+    wh.ytd().createOrReplaceTempView("fx_rates_ytd")
+    wh.run_log().createOrReplaceTempView("execution_log")
+    if codes is not None:
+        codes.createOrReplaceTempView("currency_codes")
+    latest_rates(daily).createOrReplaceTempView("vw_latest_fx_rates")
+    latest_ytd(daily).createOrReplaceTempView("vw_latest_ytd")

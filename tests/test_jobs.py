@@ -104,3 +104,16 @@ def test_load_refuses_a_bad_batch(spark, inputs):
     bad = daily.limit(5).select(*KEY, F.lit(None).cast("decimal(18,8)").alias("exchange_rate"))
     with pytest.raises(BatchRefused):
         steps.stage_load(wh, "run", bad, codes, NOW)
+
+
+def test_views_and_dimension(spark, inputs):
+    from fxloom.jobs.warehouse import currency_dimension, register_views
+
+    _, _, daily = inputs
+    wh = _warehouse(spark, daily, "t-views")
+    dim = currency_dimension(spark, NOW)
+    assert sorted(r.currency_code for r in dim.collect()) == ["CZK", "DKK", "EUR", "NOK", "PLN", "RON", "SEK"]
+    register_views(wh, dim)
+    n_pairs = daily.select("base_currency", "quote_currency").distinct().count()
+    assert spark.sql("SELECT count(*) FROM vw_latest_fx_rates").first()[0] == n_pairs
+    assert spark.sql("SELECT count(*) FROM vw_latest_ytd WHERE ytd_days_count >= 1").first()[0] == n_pairs
