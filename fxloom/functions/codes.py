@@ -14,9 +14,8 @@ DEFAULT_SOURCE = "Frankfurter"
 # Largest magnitude a decimal(18,8) column holds; rates at or above it are rejected.
 MAX_RATE = 1e10
 
-# The seven currencies of the original warehouse, with their names, as seeded in the
-# currency dimension: code, English name.
-REFERENCE_CURRENCIES = [
+# The seven currencies the currency dimension is seeded with: code, English name.
+SEED_CURRENCIES = [
     ("NOK", "Norwegian Krone"),
     ("EUR", "Euro"),
     ("SEK", "Swedish Krona"),

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxloom.functions.codes import REFERENCE_CURRENCIES
+from fxloom.functions.codes import SEED_CURRENCIES
 from fxloom.functions.dates import ts_literal
 from fxloom.operators.lookups import latest_rates, latest_ytd
 from fxloom.operators.ytd import ytd_rows
@@ -150,11 +150,11 @@ class RunLog:
 
 
 def currency_dimension(spark: SparkSession, now: dt.datetime | str, currencies=None) -> DataFrame:
-    """The currency dimension seeded with the reference currencies, all active."""
+    """The currency dimension seeded with the seven standard currencies, all active."""
     ts = now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(now)
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=dt.timezone.utc)
-    rows = [(code, name, True, ts, ts) for code, name in (currencies or REFERENCE_CURRENCIES)]
+    rows = [(code, name, True, ts, ts) for code, name in (currencies or SEED_CURRENCIES)]
     return spark.createDataFrame(rows, CURRENCY_CODES)
 
 

@@ -51,7 +51,7 @@ def triangles_all(daily: DataFrame, tolerance_pct: float = 0.001) -> DataFrame:
 
     Joins: a/v with v/b on (date, v) gives each date's two-leg paths, then the stored
     a/b is matched on (date, a, b). Work per date grows with the number of paths, which
-    the contract asks for; every join is an equi-join on the date and codes.
+    the check is defined over; every join is an equi-join on the date and codes.
     """
     av = daily.select(
         "rate_date", F.col("base_currency").alias("a"), F.col("quote_currency").alias("v"), ticks(F.col("exchange_rate")).alias("_ta")
