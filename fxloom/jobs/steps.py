@@ -12,6 +12,7 @@ import datetime as dt
 import traceback
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from fxloom.operators.warehouse import conform_daily, upsert_daily
 from fxloom.operators.ytd import refresh_ytd, ytd_rows
 from fxloom.sources import payloads as archive
 from fxloom.sources.schemas import FX_RATES_DAILY, FX_RATES_YTD, KEY, RATE_LEGS
+from fxloom.sources.tables import check_schema
 
 
 class EmptyBatch(ValueError):
@@ -69,12 +71,24 @@ def extract(wh: Warehouse, run_id: str, payloads: DataFrame, codes: DataFrame, p
     fetch time (in microseconds) becomes the leg's `seq`, so a later delivery always
     outranks an earlier one downstream. Returns the number of staged legs.
     """
-    classified = archive.classify_payloads(payloads, pivot)
-    bad = classified.where(F.col("reason").isNotNull()).select("payload_id", "fetched_at", "http_status", "reason")
-    bad.write.mode("overwrite").parquet(wh.stage_path(run_id, "quarantine_payloads"))
-    flat = archive.leg_rejections(archive.flatten_payloads(payloads, pivot), codes, pivot)
-    flat.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(wh.stage_path(run_id, "quarantine_legs"))
-    usable = flat.where(F.col("reason").isNull())
+    # Responses are parsed once: the classified payloads are kept (memory, then disk)
+    # for the three outputs; a lost executor's share is recomputed from the archive.
+    classified = archive.classify_payloads(payloads, pivot).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = classified.where(F.col("reason").isNotNull()).select("payload_id", "fetched_at", "http_status", "reason")
+        bad.write.mode("overwrite").parquet(wh.stage_path(run_id, "quarantine_payloads"))
+        flat = archive.leg_rejections(archive.flatten_classified(classified, pivot), codes, pivot)
+        flat.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(wh.stage_path(run_id, "quarantine_legs"))
+        n = _stage_latest(wh, run_id, flat.where(F.col("reason").isNull()), pivot)
+    finally:
+        classified.unpersist()
+    if n == 0:
+        raise EmptyBatch("the archive holds no usable legs")
+    return n
+
+
+def _stage_latest(wh: Warehouse, run_id: str, usable: DataFrame, pivot: str) -> int:
+    """Stage the winning leg of each (date, quote); its fetch time becomes its seq."""
     order = F.struct("fetched_at", "payload_id")
     legs = usable.groupBy("rate_date", "quote_currency").agg(
         F.max_by(F.struct("exchange_rate", "fetched_at"), order).alias("w")
@@ -85,14 +99,12 @@ def extract(wh: Warehouse, run_id: str, payloads: DataFrame, codes: DataFrame, p
         F.col("w.exchange_rate").alias("exchange_rate"),
         F.unix_micros(F.col("w.fetched_at")).alias("seq"),
     )
-    n = _write_counted(legs, wh.stage_path(run_id, "raw_legs"))
-    if n == 0:
-        raise EmptyBatch("the archive holds no usable legs")
-    return n
+    return _write_counted(legs, wh.stage_path(run_id, "raw_legs"))
 
 
 def read_raw_stage(wh: Warehouse, path: str) -> DataFrame:
-    """The raw leg stage with its declared schema."""
+    """The raw leg stage with its declared schema; other columns fail the read."""
+    check_schema(wh.spark, path, RATE_LEGS)
     return wh.spark.read.schema(RATE_LEGS).parquet(path)
 
 
