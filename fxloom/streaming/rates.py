@@ -51,12 +51,33 @@ def ingest_payloads(
     return legs.select("rate_date", F.lit(pivot).alias("base_currency"), "quote_currency", "exchange_rate")
 
 
-def _clean_leg_updates(src: DataFrame, codes: DataFrame, pivot: str) -> DataFrame:
-    """Streaming aggregate of the clean legs: highest seq per (date, quote), in state."""
-    valid = flag_legs(src, codes, pivot).where(F.col("valid") & F.col("rate_date").isNotNull())
-    return valid.groupBy("rate_date", "quote_currency").agg(
-        F.max_by("exchange_rate", "seq").alias("exchange_rate"), F.max("seq").alias("seq")
-    )
+_LEGS_OUT = "rate_date date, quote_currency string, exchange_rate double"
+_LEGS_STATE = "currencies array<string>, rates array<double>, seqs array<bigint>"
+
+
+def merge_date_legs(key, batches, state):
+    """State of one date: its winning clean leg per currency (highest seq).
+
+    Called by Spark for every date with new rows in a micro-batch. The state holds at
+    most one entry per known currency, however many rows arrive for the date. When a
+    leg changes, the date's full current legs are emitted so its pairs can be
+    re-derived; a lower-seq arrival changes nothing and emits nothing.
+    """
+    import pandas as pd
+
+    new = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        cur, rates_, seqs = state.get
+        old = pd.DataFrame({"quote_currency": list(cur), "exchange_rate": list(rates_), "seq": list(seqs)})
+    else:
+        old = pd.DataFrame({"quote_currency": [], "exchange_rate": [], "seq": []})
+    merged = pd.concat([old.assign(_old=1), new[["quote_currency", "exchange_rate", "seq"]].assign(_old=0)], ignore_index=True)
+    merged = merged.sort_values(["quote_currency", "seq", "_old"]).drop_duplicates("quote_currency", keep="last")
+    before = old.set_index("quote_currency")["seq"].to_dict()
+    changed = any(before.get(c) != s for c, s in zip(merged["quote_currency"], merged["seq"]))
+    if changed:
+        state.update((merged["quote_currency"].tolist(), merged["exchange_rate"].astype(float).tolist(), merged["seq"].astype("int64").tolist()))
+        yield pd.DataFrame({"rate_date": [key[0]] * len(merged), "quote_currency": merged["quote_currency"].tolist(), "exchange_rate": merged["exchange_rate"].astype(float).tolist()})
 
 
 def stream_cross_rates(
@@ -64,29 +85,30 @@ def stream_cross_rates(
 ) -> DataFrame:
     """Keep cross rates current while raw legs arrive; a correction revises its date.
 
-    The clean legs live in Spark's state store (highest seq per date and quote). Each
-    micro-batch receives the legs that changed, logs them, gathers the current legs of
-    the affected dates from the log and re-derives those dates' pairs, which it logs as
-    revised rows. A lower-seq arrival changes no state, so it emits nothing.
+    Valid legs are grouped by date into Spark's state store (`merge_date_legs`), which
+    emits the current legs of every date that changed. Each micro-batch re-derives
+    those dates' pairs with the cross-rate join and logs them as revised rows; the
+    current cross rates are the newest logged row per key.
     """
-    legs_log = os.path.join(out, "legs")
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     cross_log = os.path.join(out, "cross_rates")
-    log_legs = changelog_writer(legs_log)
     log_cross = changelog_writer(cross_log)
     buckets = salt_buckets(codes.count())
 
     def revise(changed: DataFrame, batch_id: int) -> None:
-        log_legs(changed, batch_id)
-        dates = F.broadcast(changed.select("rate_date").distinct())
-        logged = spark.read.parquet(legs_log).join(dates, "rate_date", "left_semi")
-        current = latest_by_batch(logged, ["rate_date", "quote_currency"]).select(
-            "rate_date", F.lit(pivot).alias("base_currency"), "quote_currency", "exchange_rate"
-        )
-        log_cross(cross_rates(current, pivot, buckets), batch_id)
+        legs = changed.select("rate_date", F.lit(pivot).alias("base_currency"), "quote_currency", "exchange_rate")
+        log_cross(cross_rates(legs, pivot, buckets), batch_id)
 
     src = read_stream(spark, legs_path, RATE_LEGS, max_files)
+    valid = flag_legs(src, codes, pivot).where(F.col("valid") & F.col("rate_date").isNotNull()).select(
+        "rate_date", "quote_currency", "exchange_rate", "seq"
+    )
+    current = valid.groupBy("rate_date").applyInPandasWithState(
+        merge_date_legs, _LEGS_OUT, _LEGS_STATE, "update", GroupStateTimeout.NoTimeout
+    )
     run_available(
-        _clean_leg_updates(src, codes, pivot).writeStream.outputMode("update").foreachBatch(revise),
+        current.writeStream.outputMode("update").foreachBatch(revise),
         os.path.join(out, "_checkpoints", "cross_rates"),
     )
     return latest_by_batch(spark.read.parquet(cross_log), ["rate_date", "base_currency", "quote_currency"])
