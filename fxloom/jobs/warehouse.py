@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from fxloom.functions.codes import SEED_CURRENCIES
 from fxloom.functions.dates import ts_literal
 from fxloom.operators.lookups import latest_rates, latest_ytd
+from fxloom.operators.quality import require_clean
+from fxloom.operators.warehouse import KeyExists, conform_daily, key_collisions
 from fxloom.operators.ytd import ytd_rows
 from fxloom.sources.schemas import CURRENCY_CODES, EXECUTION_LOG, FX_RATES_DAILY, FX_RATES_YTD
 
@@ -113,6 +115,32 @@ class Warehouse:
         self.write_partitions(staged, self.path(name))
         self.mark(run_id, f"publish_{name}")
 
+    def create(self, codes: DataFrame, replace: bool = False) -> None:
+        """Create the dimension and empty facts and log. Re-running keeps existing data;
+        `replace=True` starts the facts and the log afresh."""
+        mode = "overwrite" if replace else "ignore"
+        codes.write.mode(mode).parquet(self.path("currency_codes"))
+        for path, schema in ((self.daily_path, FX_RATES_DAILY), (self.ytd_path, FX_RATES_YTD), (self.log_path, EXECUTION_LOG)):
+            empty = self.spark.createDataFrame([], schema)
+            w = empty.write.mode(mode)
+            if "rate_year" in schema.fieldNames():
+                w = w.partitionBy("rate_year")
+            w.parquet(path)
+
+    def codes(self) -> DataFrame:
+        return self._read(self.path("currency_codes"), CURRENCY_CODES)
+
+    def append_daily(self, batch: DataFrame, now: dt.datetime | str) -> int:
+        """Append new cross rates to the daily fact after the row checks; refuse the whole
+        batch if any key is already stored. Returns the rows appended."""
+        require_clean(batch, self.codes())
+        if key_collisions(self.daily(), batch).limit(1).count():
+            raise KeyExists("append refused: the batch holds keys that already exist")
+        rows = conform_daily(batch, now)
+        n = rows.count()
+        rows.write.mode("append").partitionBy("rate_year").parquet(self.daily_path)
+        return n
+
     def seed(self, daily: DataFrame, now: dt.datetime | str) -> None:
         """Initialise the facts from an existing daily table; YTD is derived from it."""
         self.write_partitions(daily.select(*[f.name for f in FX_RATES_DAILY.fields]), self.daily_path)

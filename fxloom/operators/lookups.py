@@ -19,14 +19,17 @@ from fxloom.functions.numeric import from_ticks, round_div
 from fxloom.operators.ytd import ytd_metrics, ytd_snapshot
 
 
-def pair_filter(base: str | None, quote: str | None) -> Column:
-    """Predicate for one base and/or quote; None matches any."""
-    cond = F.lit(True)
-    if base is not None:
-        cond = cond & (F.col("base_currency") == F.lit(norm_arg(base)))
-    if quote is not None:
-        cond = cond & (F.col("quote_currency") == F.lit(norm_arg(quote)))
-    return cond
+def _code_filter(col: str, codes: str | Sequence[str] | None) -> Column:
+    if codes is None:
+        return F.lit(True)
+    if isinstance(codes, str):
+        return F.col(col) == F.lit(norm_arg(codes))
+    return F.col(col).isin([norm_arg(c) for c in codes])
+
+
+def pair_filter(base: str | Sequence[str] | None, quote: str | Sequence[str] | None) -> Column:
+    """Predicate for one base and/or quote, or lists of them; None matches any."""
+    return _code_filter("base_currency", base) & _code_filter("quote_currency", quote)
 
 
 def recent_rates(daily: DataFrame, base: str = "EUR", quote: str = "NOK", n: int = 10) -> DataFrame:
@@ -56,7 +59,9 @@ def rates_between(
     ).select("rate_date", "base_currency", "quote_currency", "exchange_rate")
 
 
-def latest_rates(daily: DataFrame, base: str | None = None, quote: str | None = None) -> DataFrame:
+def latest_rates(
+    daily: DataFrame, base: str | Sequence[str] | None = None, quote: str | Sequence[str] | None = None
+) -> DataFrame:
     """Each pair's newest stored row: date, pair, rate, source and the pair label."""
     latest = (
         daily.where(pair_filter(base, quote))
@@ -68,10 +73,13 @@ def latest_rates(daily: DataFrame, base: str | None = None, quote: str | None =
     )
 
 
-def latest_rates_for(daily: DataFrame, base: str = "EUR") -> DataFrame:
-    """The newest rate of every pair with one base, labelled, ordered by pair."""
+def latest_rates_for(
+    daily: DataFrame, base: str | Sequence[str] = "EUR", quotes: Sequence[str] | None = None
+) -> DataFrame:
+    """The newest rate of every pair with the chosen base(s), and optionally quotes,
+    labelled and ordered by pair."""
     return (
-        latest_rates(daily, base=base)
+        latest_rates(daily, base=base, quote=quotes)
         .select("rate_date", "currency_pair", "exchange_rate", "source")
         .orderBy("currency_pair")
     )

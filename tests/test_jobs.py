@@ -117,3 +117,21 @@ def test_views_and_dimension(spark, inputs):
     n_pairs = daily.select("base_currency", "quote_currency").distinct().count()
     assert spark.sql("SELECT count(*) FROM vw_latest_fx_rates").first()[0] == n_pairs
     assert spark.sql("SELECT count(*) FROM vw_latest_ytd WHERE ytd_days_count >= 1").first()[0] == n_pairs
+
+
+def test_create_is_rerunnable_and_append_checks(spark, inputs):
+    from fxloom.jobs.warehouse import currency_dimension
+
+    _, _, daily = inputs
+    wh = Warehouse(spark, new_run_dir(spark, "t-create"))
+    wh.create(currency_dimension(spark, NOW))
+    assert wh.daily().count() == 0
+    batch = daily.where("base_currency IN ('EUR','NOK') AND quote_currency IN ('EUR','NOK')").select(*KEY, "exchange_rate")
+    n = wh.append_daily(batch, NOW)
+    assert n == batch.count() and wh.daily().count() == n
+    wh.create(currency_dimension(spark, NOW))
+    assert wh.daily().count() == n
+    with pytest.raises(KeyExists):
+        wh.append_daily(batch, NOW)
+    wh.create(currency_dimension(spark, NOW), replace=True)
+    assert wh.daily().count() == 0
