@@ -77,7 +77,7 @@ def extract(wh: Warehouse, run_id: str, payloads: DataFrame, codes: DataFrame, p
     try:
         bad = classified.where(F.col("reason").isNotNull()).select("payload_id", "fetched_at", "http_status", "reason")
         bad.write.mode("overwrite").parquet(wh.stage_path(run_id, "quarantine_payloads"))
-        flat = archive.leg_rejections(archive.flatten_classified(classified, pivot), codes, pivot)
+        flat = archive.usable_entries(classified, codes, pivot)
         flat.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(wh.stage_path(run_id, "quarantine_legs"))
         n = _stage_latest(wh, run_id, flat.where(F.col("reason").isNull()), pivot)
     finally:
@@ -89,7 +89,7 @@ def extract(wh: Warehouse, run_id: str, payloads: DataFrame, codes: DataFrame, p
 
 def _stage_latest(wh: Warehouse, run_id: str, usable: DataFrame, pivot: str) -> int:
     """Stage the winning leg of each (date, quote); its fetch time becomes its seq."""
-    order = F.struct("fetched_at", "payload_id")
+    order = F.struct("fetched_at", "payload_id", "exchange_rate")
     legs = usable.groupBy("rate_date", "quote_currency").agg(
         F.max_by(F.struct("exchange_rate", "fetched_at"), order).alias("w")
     ).select(

@@ -30,3 +30,13 @@ def test_fetch_from_mirror_then_extract(spark):
     legs = {(str(r.rate_date), r.quote_currency): r.exchange_rate for r in extract_rates(payloads, codes_df(spark)).collect()}
     assert legs == {("2024-01-02", "NOK"): 11.2, ("2024-01-02", "SEK"): 11.1}
     assert [r.reason for r in payload_errors(payloads).collect()] == ["http_error"]
+
+
+def test_unusable_entry_never_hides_a_usable_one(spark):
+    from fxloom.sources.schemas import RATE_PAYLOADS
+
+    # A made-up response whose NOK is given twice: once absurd, once usable.
+    body = json.dumps({"base": "EUR", "rates": {"2024-01-02": {"NOK": 1e12, " nok": 11.2, "SEK": 11.1}}})
+    p = spark.createDataFrame([(1, dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc), "u", 200, body)], RATE_PAYLOADS)
+    legs = {r.quote_currency: r.exchange_rate for r in extract_rates(p, codes_df(spark)).collect()}
+    assert legs == {"NOK": 11.2, "SEK": 11.1}
