@@ -95,9 +95,15 @@ class Warehouse:
             stream.close()
 
     def write_partitions(self, df: DataFrame, path: str) -> None:
-        """Replace exactly the rate_year partitions present in `df` under `path`."""
+        """Replace exactly the rate_year partitions present in `df` under `path`.
+
+        Rows are sorted within each task by year, pair and date (no shuffle), so every
+        file holds long runs of one pair and Parquet statistics let pair and date
+        filters skip row groups.
+        """
         (
-            df.write.mode("overwrite")
+            _clustered(df)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("rate_year")
             .parquet(path)
@@ -106,7 +112,7 @@ class Warehouse:
     def stage(self, df: DataFrame, run_id: str, name: str) -> str:
         """Write a result to the run's stage folder (partitioned by year) and return it."""
         path = self.stage_path(run_id, name)
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rate_year").parquet(path)
+        _clustered(df).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rate_year").parquet(path)
         return path
 
     def publish(self, run_id: str, name: str, schema) -> None:
@@ -147,6 +153,11 @@ class Warehouse:
         self.write_partitions(with_audit(ytd_rows(self.daily()), now), self.ytd_path)
 
 
+def _clustered(df: DataFrame) -> DataFrame:
+    keys = [c for c in ("rate_year", "base_currency", "quote_currency", "rate_date") if c in df.columns]
+    return df.sortWithinPartitions(*keys)
+
+
 def with_audit(ytd: DataFrame, now: dt.datetime | str) -> DataFrame:
     """YTD rows with the fact's audit columns and partition column."""
     ts = ts_literal(now)
