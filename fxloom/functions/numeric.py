@@ -40,28 +40,48 @@ def idiv(num: Column, den: Column) -> Column:
 _QUOTIENT_LIMIT = 9.0e18
 
 
+def _clear_of_tie(q: Column) -> Column:
+    """True when a double approximation `q` of a quotient is provably on the same side
+    of every rounding tie as the exact value.
+
+    A double quotient of two doubles converted from integers is within 4.4e-16 * |q|
+    of the exact one; the margin below is more than twice that, so when q is that far
+    from a half-integer, rounding q and rounding the exact value agree.
+    """
+    a = F.abs(q)
+    margin = a * F.lit(1e-15) + F.lit(1e-9)
+    return F.abs(a - F.floor(a) - F.lit(0.5)) > margin
+
+
 def round_div(num: Column, den: Column) -> Column:
     """num / den rounded half away from zero to a whole number (bigint).
 
     `den` must be positive; `num` may have any sign. Nulls propagate, and so does a
-    quotient too large for a bigint (it becomes null rather than wrapping).
+    quotient too large for a bigint (it becomes null rather than wrapping). Most rows
+    are settled in double precision; rows whose quotient lies near a tie take the
+    exact integer path.
     """
     num = as_int(num)
     den = as_int(den)
+    q = num.cast("double") / den.cast("double")
+    fast = (F.signum(q) * F.floor(F.abs(q) + F.lit(0.5))).cast("long")
     mag = idiv(F.abs(num) * 2 + den, den * 2)
-    fits = (F.abs(num.cast("double")) / den.cast("double")) < F.lit(_QUOTIENT_LIMIT)
-    return F.when(~fits, F.lit(None).cast("long")).when(num < 0, -mag).otherwise(mag)
+    exact = F.when(num < 0, -mag).otherwise(mag)
+    fits = F.abs(q) < F.lit(_QUOTIENT_LIMIT)
+    return F.when(~fits, F.lit(None).cast("long")).when(_clear_of_tie(q), fast).otherwise(exact)
 
 
 def sqrt_round(m: Column, n: Column) -> Column:
     """sqrt(m) / n rounded half away from zero to a whole number (bigint), m >= 0, n > 0.
 
-    A double square root gives a candidate; two integer comparisons correct it, so the
-    result is exact even on ties.
+    A double square root gives a candidate, accepted when it is clear of a tie (see
+    `_clear_of_tie`; the square root adds at most one more rounding); otherwise two
+    integer comparisons correct it, so the result is exact even on ties.
     """
     m = as_int(m)
     n = as_int(n)
-    r = F.floor(F.sqrt(m.cast("double")) / n.cast("double") + F.lit(0.5)).cast("long")
+    x = F.sqrt(m.cast("double")) / n.cast("double")
+    r = F.floor(x + F.lit(0.5)).cast("long")
     two_r = as_int(r) * 2
     four_m = m * 4
     n2 = n * n
@@ -69,6 +89,7 @@ def sqrt_round(m: Column, n: Column) -> Column:
     above = (two_r + 1) * (two_r + 1) * n2
     return (
         F.when(m.isNull() | n.isNull(), F.lit(None).cast("long"))
+        .when(_clear_of_tie(x), r)
         .when((r > 0) & (four_m < below), r - 1)
         .when(four_m >= above, r + 1)
         .otherwise(r)

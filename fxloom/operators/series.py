@@ -23,10 +23,12 @@ def with_previous(daily: DataFrame) -> DataFrame:
     """Add previous_rate (the pair's nearest earlier row) and daily_change_pct (2 places)."""
     prev = F.lag("exchange_rate").over(_by_pair())
     out = daily.withColumn("previous_rate", prev)
-    t = ticks(F.col("exchange_rate"))
-    p = ticks(F.col("previous_rate"))
-    change = round_div((t - p) * F.lit(10**4), p)
-    return out.withColumn("daily_change_pct", from_ticks(change, 2, 38))
+    # Inputs of the exact division are columns of their own, computed once per row.
+    out = out.withColumn("_gap", (ticks(F.col("exchange_rate")) - ticks(F.col("previous_rate"))) * F.lit(10**4)).withColumn(
+        "_p", ticks(F.col("previous_rate"))
+    )
+    change = round_div(F.col("_gap"), F.col("_p"))
+    return out.withColumn("daily_change_pct", from_ticks(change, 2, 38)).drop("_gap", "_p")
 
 
 def daily_change(
@@ -55,19 +57,28 @@ def daily_change_all_pairs(daily: DataFrame) -> DataFrame:
 def with_volatility(daily: DataFrame, rows: int = 30) -> DataFrame:
     """Add rolling_30d_stddev: population deviation over this and up to rows-1 earlier
     rows of the pair (crossing year ends), exact and rounded to 6 places."""
-    w = _by_pair().rowsBetween(-(rows - 1), Window.currentRow)
+    # Frame sums are differences of running sums: one linear pass, exact in integers,
+    # instead of re-adding the whole frame for every row.
+    running = _by_pair().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     t = ticks(F.col("exchange_rate"))
-    framed = daily.select(
+    cum = daily.select(
         "*",
-        F.count(F.lit(1)).over(w).alias("_n"),
-        F.sum(t).over(w).alias("_s1"),
-        F.sum(t * t).over(w).alias("_s2"),
+        F.row_number().over(_by_pair()).alias("_k"),
+        F.sum(t).over(running).alias("_c1"),
+        F.sum(t * t).over(running).alias("_c2"),
+    )
+    zero = F.lit(0).cast("decimal(38,0)")
+    framed = cum.select(
+        *daily.columns,
+        F.least(F.col("_k"), F.lit(rows)).alias("_n"),
+        (F.col("_c1") - F.coalesce(F.lag("_c1", rows).over(_by_pair()), zero)).alias("_s1"),
+        (F.col("_c2") - F.coalesce(F.lag("_c2", rows).over(_by_pair()), zero)).alias("_s2"),
     )
     n = as_int(F.col("_n"))
-    m = n * as_int(F.col("_s2")) - as_int(F.col("_s1")) * as_int(F.col("_s1"))
+    framed = framed.withColumn("_m", n * as_int(F.col("_s2")) - as_int(F.col("_s1")) * as_int(F.col("_s1")))
     # Deviation in ticks is sqrt(m) / n; one unit of the 6-place result is 100 ticks.
-    sd = from_ticks(sqrt_round(m, n * F.lit(100)), 6, 38)
-    return framed.withColumn("rolling_30d_stddev", sd).drop("_n", "_s1", "_s2")
+    sd = from_ticks(sqrt_round(F.col("_m"), n * F.lit(100)), 6, 38)
+    return framed.withColumn("rolling_30d_stddev", sd).drop("_n", "_s1", "_s2", "_m")
 
 
 def rolling_volatility(daily: DataFrame, base: str = "EUR", quote: str = "NOK", rows: int = 30, n: int = 30) -> DataFrame:

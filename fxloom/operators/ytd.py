@@ -18,10 +18,19 @@ from fxloom.functions.numeric import as_int, from_ticks, round_div, sqrt_round,
 from fxloom.sources.schemas import CHANGE, RATE, YTD_COLUMNS
 
 
-def _metrics(n: Column, s1: Column, s2: Column, first_t: Column, last_t: Column, lo: Column, hi: Column) -> list[Column]:
-    """The nine metrics from count, tick sums, first and last ticks, min and max rates."""
+def _with_spread(df: DataFrame) -> DataFrame:
+    """Add `_m` = n * sum(t^2) - sum(t)^2 (n^2 times the variance in ticks^2), once.
+
+    It is a column of its own so each metric reuses it instead of recomputing the
+    large products.
+    """
+    n = as_int(F.col("_n"))
+    return df.withColumn("_m", n * as_int(F.col("_s2")) - as_int(F.col("_s1")) * as_int(F.col("_s1")))
+
+
+def _metrics(n: Column, s1: Column, m: Column, first_t: Column, last_t: Column, lo: Column, hi: Column) -> list[Column]:
+    """The nine metrics from count, tick sum, spread `m`, first and last ticks, min and max."""
     n = as_int(n)
-    m = n * as_int(s2) - as_int(s1) * as_int(s1)
     spread = m != F.lit(0)
     variance = round_div(m, n * n * F.lit(10**8))
     deviation = sqrt_round(m, n)
@@ -41,6 +50,10 @@ def _metrics(n: Column, s1: Column, s2: Column, first_t: Column, last_t: Column,
     ]
 
 
+def _metric_columns() -> list[Column]:
+    return _metrics(F.col("_n"), F.col("_s1"), F.col("_m"), F.col("_f"), F.col("_t"), F.col("_lo"), F.col("_hi"))
+
+
 def ytd_metrics(daily: DataFrame, rate: str = "exchange_rate") -> DataFrame:
     """One row per input row with the running YTD metrics of its pair.
 
@@ -67,12 +80,7 @@ def ytd_metrics(daily: DataFrame, rate: str = "exchange_rate") -> DataFrame:
         F.min(rate).over(w).alias("_lo"),
         F.max(rate).over(w).alias("_hi"),
     )
-    return running.select(
-        "rate_date",
-        "base_currency",
-        "quote_currency",
-        *_metrics(F.col("_n"), F.col("_s1"), F.col("_s2"), F.col("_f"), F.col("_t"), F.col("_lo"), F.col("_hi")),
-    )
+    return _with_spread(running).select("rate_date", "base_currency", "quote_currency", *_metric_columns())
 
 
 def ytd_snapshot(daily: DataFrame, rate: str = "exchange_rate") -> DataFrame:
@@ -93,13 +101,7 @@ def ytd_snapshot(daily: DataFrame, rate: str = "exchange_rate") -> DataFrame:
         F.min(rate).alias("_lo"),
         F.max(rate).alias("_hi"),
     )
-    return agg.select(
-        "rate_year",
-        "rate_date",
-        "base_currency",
-        "quote_currency",
-        *_metrics(F.col("_n"), F.col("_s1"), F.col("_s2"), F.col("_f"), F.col("_t"), F.col("_lo"), F.col("_hi")),
-    )
+    return _with_spread(agg).select("rate_year", "rate_date", "base_currency", "quote_currency", *_metric_columns())
 
 
 def ytd_rows(daily: DataFrame) -> DataFrame:

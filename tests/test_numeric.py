@@ -19,6 +19,13 @@ def test_round_div_and_sqrt_round(spark):
     rnd = random.Random(7)
     rows = [(7, 2), (-7, 2), (5, 10), (-5, 10), (0, 3), (10**30 + 1, 3), (-(10**30), 7)]
     rows += [(rnd.randint(-(10**25), 10**25), rnd.randint(1, 10**12)) for _ in range(300)]
+    # Exact ties and their nearest neighbours, at every magnitude.
+    for _ in range(300):
+        den = 2 * rnd.randint(1, 10 ** rnd.randint(1, 12))
+        k = rnd.randint(0, 10 ** rnd.randint(1, 17))
+        sign = rnd.choice((1, -1))
+        for delta in (-1, 0, 1):
+            rows.append((sign * (k * den + den // 2 + delta), den))
     df = spark.createDataFrame([(str(a), str(b)) for a, b in rows], "a string, b string").select(
         F.col("a").cast("decimal(38,0)").alias("a"), F.col("b").cast("decimal(38,0)").alias("b")
     )
@@ -31,6 +38,12 @@ def test_round_div_and_sqrt_round(spark):
 
     squares = [(m, n) for m, n in [(0, 1), (1, 1), (9, 2), (25, 2), (2, 1), (10**26, 7), (4 * 10**20 + 4 * 10**10 + 1, 2)]]
     squares += [(rnd.randint(0, 10**27), rnd.randint(1, 400)) for _ in range(300)]
+    # Exact half-way square roots (n even) and their neighbours.
+    for _ in range(300):
+        n = 2 * rnd.randint(1, 200)
+        k = rnd.randint(0, 10 ** rnd.randint(1, 11))
+        m = (n * (2 * k + 1) // 2) ** 2
+        squares += [(m - 1, n), (m, n), (m + 1, n)]
     df = spark.createDataFrame([(str(m), n) for m, n in squares], "m string, n long").select(F.col("m").cast("decimal(38,0)").alias("m"), "n")
     with localcontext() as ctx:
         ctx.prec = 80
