@@ -22,10 +22,14 @@ def _leg(daily: DataFrame, base: str | None, quote: str | None, b: str, q: str,
     )
 
 
-def _difference_units(stored_t: str, a_t: str, b_t: str):
-    """|stored - a*b| / stored * 100 in 1e-6 units, exact product, half away from zero."""
-    gap = F.abs(as_int(F.col(stored_t)) * F.lit(10**8) - as_int(F.col(a_t)) * as_int(F.col(b_t)))
-    return round_div(gap, F.col(stored_t))
+def _with_gap(df: DataFrame, stored_t: str, a_t: str, b_t: str) -> DataFrame:
+    """Add `_gap` = |stored * 1e8 - a * b| in 1e-16 units, computed once per row."""
+    return df.withColumn("_gap", F.abs(as_int(F.col(stored_t)) * F.lit(10**8) - as_int(F.col(a_t)) * as_int(F.col(b_t))))
+
+
+def _difference_units(stored_t: str):
+    """|stored - a*b| / stored * 100 in 1e-6 units (from `_gap`), half away from zero."""
+    return round_div(F.col("_gap"), F.col(stored_t))
 
 
 def triangulation_check(daily: DataFrame, base: str = "EUR", via: str = "SEK", quote: str = "NOK", n: int = 10) -> DataFrame:
@@ -33,13 +37,13 @@ def triangulation_check(daily: DataFrame, base: str = "EUR", via: str = "SEK", q
     s = _leg(daily, base, quote, "_b", "_q", "_ts").drop("_b", "_q")
     a = _leg(daily, base, via, "_b", "_v", "_ta").drop("_b", "_v")
     b = _leg(daily, via, quote, "_v", "_q", "_tb").drop("_v", "_q")
-    j = s.join(a, "rate_date").join(b, "rate_date")
+    j = _with_gap(s.join(a, "rate_date").join(b, "rate_date"), "_ts", "_ta", "_tb")
     return (
         j.select(
             "rate_date",
             from_ticks(F.col("_ts"), 8).alias("stored_rate"),
             from_ticks(round_div(as_int(F.col("_ta")) * as_int(F.col("_tb")), F.lit(10**8)), 8).alias("calculated_rate"),
-            from_ticks(_difference_units("_ts", "_ta", "_tb"), 6, 38).alias("difference_pct"),
+            from_ticks(_difference_units("_ts"), 6, 38).alias("difference_pct"),
         )
         .orderBy(F.desc("rate_date"))
         .limit(n)
@@ -64,17 +68,19 @@ def triangles_all(daily: DataFrame, tolerance_pct: float = 0.001) -> DataFrame:
         ticks(F.col("exchange_rate")).alias("_ts"),
     )
     paths = av.join(vb, ["rate_date", "v"]).where(F.col("a") != F.col("b"))
-    j = paths.join(ab, ["rate_date", "a", "b"])
-    diff = from_ticks(_difference_units("_ts", "_ta", "_tb"), 6, 38)
-    tol = F.lit(Decimal(str(tolerance_pct)))
-    return j.select(
+    j = _with_gap(paths.join(ab, ["rate_date", "a", "b"]), "_ts", "_ta", "_tb")
+    j = j.withColumn("_units", _difference_units("_ts"))
+    # The tolerance test is on the rounded value, in exact 1e-6 units.
+    tol_units = int((Decimal(str(tolerance_pct)) * 10**6).to_integral_value(rounding="ROUND_CEILING"))
+    diff = from_ticks(F.col("_units"), 6, 38)
+    return j.where(F.col("_units") >= F.lit(tol_units)).select(
         "rate_date",
         F.col("a").alias("base_currency"),
         F.col("v").alias("via_currency"),
         F.col("b").alias("quote_currency"),
         "stored_rate",
         diff.alias("difference_pct"),
-    ).where(F.col("difference_pct") >= tol)
+    )
 
 
 def check_cycle_consistency(daily: DataFrame, tolerance_pct: float = 0.001, pivot: str = PIVOT) -> DataFrame:
