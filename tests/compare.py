@@ -27,6 +27,8 @@ def norm(v):
         return ("t", v.isoformat())
     if isinstance(v, dt.date):
         return ("t", v.isoformat())
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return ("s", str(v))
