@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -30,24 +31,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for staged tables and checkpoints.
+    """The shared folder for staged tables and checkpoints, as the cluster names it.
 
-    It is the cluster's `spark.checkpoint.dir`. Only when that is unset (a local run or
-    a test) is a fresh local folder created and registered as the checkpoint folder.
+    It is the session's `spark.checkpoint.dir`, scheme included, so that Spark and Python
+    mean the same file system. Only a local session may do without that setting: it gets a
+    fresh local folder. On a cluster a local folder would split staged data over the
+    executors' own disks, so its absence is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="fxloom-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return current.removeprefix("file:")
+    return current
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the scratch root for one run."""
-    path = os.path.join(scratch_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    path = f"{scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    local = re.sub(r"^file:/+", "/", path)
+    if "://" not in local:
+        os.makedirs(local, exist_ok=True)
     return path
