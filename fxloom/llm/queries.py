@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxloom.llm import chat, decontaminate, language, packing, quality, rules, simhash, token_files, warc
+from fxloom.llm import chat, decontaminate, language, packing, quality, rules, simhash, substrings, token_files, warc
 from fxloom.llm.tokens import tokenizer_path
 from fxloom.session import new_run_dir
 from fxloom.sources.tables import table_path
@@ -91,3 +91,8 @@ def repaired_chats(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document (4-word shingles) and its component at 4 bits or fewer."""
     return simhash.near_duplicates(_documents(spark, root), new_run_dir(spark, "simhash"))
+
+
+def without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere too."""
+    return substrings.remove_repeats(_documents(spark, root).select("doc_id", "text"), new_run_dir(spark, "repeats"))

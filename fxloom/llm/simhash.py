@@ -77,7 +77,7 @@ def group_links(members: np.ndarray, distance: int) -> Iterator[tuple[int, int]]
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
-            close = np.bitwise_count(left ^ at) <= distance
+            close = np.bitwise_count((left ^ at).view(np.uint64)) <= distance
             if close.any():
                 found = left[close]
                 left = left[~close]
