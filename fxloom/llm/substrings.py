@@ -52,8 +52,8 @@ def gram_hashes(raw: bytes) -> np.ndarray:
     return h
 
 
-def contexts(raw: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings with one anchor: the first string's start, their number, the anchor's hash.
+def contexts(raw: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings with one anchor: the first string's start, their number, the anchor's hash and place.
 
     Runs also end every SEGMENT bytes; that cuts contexts but loses no string.
     """
@@ -69,9 +69,9 @@ def contexts(raw: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
         behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
         anchor = (np.minimum(behind[:n], ahead[span - 1 : span - 1 + n]) & np.uint64(0x3FFFFF)).astype(np.int64)
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
-        out.append((first + low, np.diff(first, append=n), h[anchor[first]].view(np.int64)))
+        out.append((first + low, np.diff(first, append=n), h[anchor[first]].view(np.int64), anchor[first] - first))
     empty = np.empty(0, np.int64)
-    return tuple(np.concatenate(c) for c in zip(*out, strict=True)) if out else (empty, empty, empty)
+    return tuple(np.concatenate(c) for c in zip(*out, strict=True)) if out else (empty,) * 4
 
 
 def _list_contexts(docs: DataFrame, width: int) -> DataFrame:
@@ -79,15 +79,15 @@ def _list_contexts(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for k, text in enumerate(batch.column(2)):
                 raw = text.as_py().encode()
-                at, n, anchor = contexts(raw, width)
+                at, n, anchor, off = contexts(raw, width)
                 if len(at):
                     ctx = np.fromiter((xxhash.xxh3_64_intdigest(raw[a : a + m + width - 1]) for a, m in zip(at.tolist(), n.tolist(), strict=True)), np.uint64, len(at))
                     same = [pa.array(np.repeat(batch.column(c)[k].as_py(), len(at))) for c in (0, 1)]
-                    yield pa.RecordBatch.from_arrays([*same, pa.array(at), pa.array(n), pa.array(anchor), pa.array(ctx.view(np.int64))], names)
+                    yield pa.RecordBatch.from_arrays([*same, pa.array(at), pa.array(n), pa.array(anchor), pa.array(ctx.view(np.int64)), pa.array(off)], names)
 
-    names = ["tid", "size", "at", "n", "anchor", "ctx"]
+    names = ["tid", "size", "at", "n", "anchor", "ctx", "off"]
     return docs.where(F.col("size") >= width).select("tid", "size", "text").mapInArrow(
-        _joined(run), "tid long, size long, at long, n long, anchor long, ctx long"
+        _joined(run), "tid long, size long, at long, n long, anchor long, ctx long, off long"
     )
 
 
@@ -108,24 +108,54 @@ def _joined(run, rows: int = 20_000):
     return wrapped
 
 
+def _most_shared(parts: list[bytes]) -> list[int]:
+    """For each string, the longest prefix that it shares with any other."""
+    order = sorted(range(len(parts)), key=parts.__getitem__)
+    out = [0] * len(parts)
+    for i, j in zip(order, order[1:], strict=False):
+        a, b = parts[i], parts[j]
+        low, high = 0, min(len(a), len(b))
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if a[:middle] == b[:middle] else (low, middle - 1)
+        out[i], out[j] = max(out[i], low), max(out[j], low)
+    return out
+
+
+def may_repeat(group: list[tuple[bytes, int]], width: int) -> list[bool]:
+    """Which contexts of one anchor may share a string: those whose longest common parts before
+    and after the start of the anchor add up to one. `group` has each context and the place of its anchor.
+    """
+    after = _most_shared([raw[off:] for raw, off in group])
+    before = _most_shared([raw[:off][::-1] for raw, off in group])
+    return [a + b >= width for a, b in zip(after, before, strict=True)]
+
+
 def _sort_contexts(needed: DataFrame, width: int) -> DataFrame:
     """anchor, ctx and the starts of repeated strings, by suffix arrays over whole groups of contexts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, int], bytes] = {}
+        group: dict[int, tuple[bytes, int]] = {}
         size, last = 0, None
         for batch in batches:
-            for anchor, ctx, raw in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True):
-                if anchor != last and size >= BUCKET:
-                    yield solve(held)
-                    held, size = {}, 0
-                if (anchor, ctx) not in held:
-                    held[anchor, ctx] = raw
-                    size += len(raw)
-                last = anchor
+            for anchor, ctx, raw, off in zip(*(batch.column(c).to_pylist() for c in range(4)), strict=True):
+                if anchor != last:
+                    size += take(held, last, group)
+                    group, last = {}, anchor
+                    if size >= BUCKET:
+                        yield solve(held)
+                        held, size = {}, 0
+                group[ctx] = (raw, off)
+        take(held, last, group)
         if held:
             yield solve(held)
 
+    def take(held: dict[tuple[int, int], bytes], anchor: int | None, group: dict[int, tuple[bytes, int]]) -> int:
+        keep = [ctx for ctx, may in zip(group, may_repeat(list(group.values()), width), strict=True) if may]
+        held.update({(anchor, ctx): group[ctx][0] for ctx in keep})
+        return sum(len(group[ctx][0]) for ctx in keep)
+
     def solve(held: dict[tuple[int, int], bytes]) -> pa.RecordBatch:
         starts = repeated_starts(list(held.values()), width)
         found = [(*key, s) for key, s in zip(held, starts, strict=True) if s]
@@ -140,7 +170,7 @@ def _count_strings(needed: DataFrame, width: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchor, ctx, raw in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True):
+            for anchor, ctx, raw, _ in zip(*(batch.column(c).to_pylist() for c in range(4)), strict=True):
                 k = range(len(raw) - width + 1)
                 both = [pa.array([x] * len(k), pa.int64()) for x in (anchor, ctx)]
                 yield pa.RecordBatch.from_arrays([*both, pa.array(k, pa.int64()), pa.array([xxhash.xxh3_128_digest(raw[i : i + width]) for i in k], pa.binary())], ["anchor", "ctx", "start", "string"])
@@ -174,7 +204,7 @@ def remove_repeats(docs: DataFrame, folder: str, width: int = 400, with_text: bo
     repeated = staged(by_context.join(by_anchor.drop("all"), "anchor"), "repeated")
     found = staged(listed.dropDuplicates(["tid", "size", "at"]).join(repeated, ["anchor", "ctx"]), "found")
 
-    lists = found.groupBy("tid", "size").agg(F.collect_list(F.struct("at", "n", "anchor", "ctx", "times", "kinds")).alias("contexts"))
+    lists = found.groupBy("tid", "size").agg(F.collect_list(F.struct("at", "n", "anchor", "ctx", "off", "kinds")).alias("contexts"))
     texts = staged(named.select("tid", "size", "text").join(lists, ["tid", "size"]).dropDuplicates(["tid", "size"]), "texts")
 
     def needed(crowded: bool) -> DataFrame:
@@ -182,11 +212,11 @@ def remove_repeats(docs: DataFrame, folder: str, width: int = 400, with_text: bo
             for batch in batches:
                 for text, parts in zip(batch.column(0), batch.column(1), strict=True):
                     raw = text.as_py().encode()
-                    rows = [(p["anchor"], p["ctx"], raw[p["at"] : p["at"] + p["n"] + width - 1]) for p in parts.as_py() if p["kinds"] > 1 and (p["kinds"] > CROWD) == crowded]
+                    rows = [(p["anchor"], p["ctx"], raw[p["at"] : p["at"] + p["n"] + width - 1], p["off"]) for p in parts.as_py() if p["kinds"] > 1 and (p["kinds"] > CROWD) == crowded]
                     if rows:
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["anchor", "ctx", "raw"])
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["anchor", "ctx", "raw", "off"])
 
-        return texts.select("text", "contexts").mapInArrow(_joined(run, 2000), "anchor long, ctx long, raw binary")
+        return texts.select("text", "contexts").mapInArrow(_joined(run, 2000), "anchor long, ctx long, raw binary, off long")
 
     starts = staged(_sort_contexts(needed(False), width).unionByName(_count_strings(needed(True), width)), "starts")
     # A context that occurs twice repeats as a whole; others where a string of theirs does.
