@@ -32,15 +32,25 @@ CODE = "code.lengths"
 ROWS = "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary"
 
 
+def part_halves(ids: bytes) -> bytes:
+    """All low halves of 32-bit ids, then all high ones: the latter are mostly zero and compress to nothing."""
+    return np.frombuffer(ids, "<u2").reshape(-1, 2).T.tobytes()
+
+
+def join_halves(halves: bytes) -> np.ndarray:
+    """The ids that `part_halves` took apart."""
+    return np.frombuffer(halves, "<u2").reshape(2, -1).T.copy().view("<u4").ravel()
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """doc_id and the 32-bit ids of each whole text, the end id last (null text: that alone)."""
+    """doc_id and the ids of each whole text (`part_halves`), the end id last (null text: that alone)."""
     end = int(end_id).to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(tokenizer).encode
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [encode(t.as_py()) + end for t in part.column(1)]
+                ids = [part_halves(encode(t.as_py()) + end) for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
@@ -55,7 +65,7 @@ def count_ids(encoded: DataFrame) -> np.ndarray:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                got = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
+                got = np.bincount(join_halves(ids.as_py()))
                 if len(got) > len(total):
                     total = np.pad(total, (0, len(got) - len(total)))
                 total[: len(got)] += got
@@ -78,7 +88,7 @@ def write_files(encoded: DataFrame, folder: str) -> list[tuple[str, int]]:
         out.write(lengths.tobytes())
 
     def section(docs: list[tuple[int | None, bytes]], codes: np.ndarray) -> Iterator[bytes]:
-        ids = np.frombuffer(b"".join(x for _, x in docs), "<u4")
+        ids = np.concatenate([join_halves(x) for _, x in docs])
         words, starts = huffman.encode(ids, lengths, codes)
         yield pack(HEADER, MARK, len(docs), len(ids), len(words))
         yield np.array([d is None for d, _ in docs], np.uint8).tobytes()
