@@ -36,8 +36,15 @@ def idiv(num: Column, den: Column) -> Column:
     return F.call_function("div", as_int(num), as_int(den))
 
 
-# Largest quotient integer division may return; bigger results would wrap a bigint.
-_QUOTIENT_LIMIT = 9.0e18
+# Integer division returns a bigint; larger quotients are divided in two steps.
+_BIGINT_QUOTIENT = 9.0e18
+
+
+def _wide_div(num: Column, den: Column) -> Column:
+    """Exact integer division of non-negative numbers whose quotient exceeds a bigint:
+    first the part above 10^18, then the rest."""
+    step = den * F.lit(10**18)
+    return (as_int(idiv(num, step)) * F.lit(10**18) + as_int(idiv(num % step, den))).cast(INT)
 
 
 def _clear_of_tie(q: Column) -> Column:
@@ -54,21 +61,21 @@ def _clear_of_tie(q: Column) -> Column:
 
 
 def round_div(num: Column, den: Column) -> Column:
-    """num / den rounded half away from zero to a whole number (bigint).
+    """num / den rounded half away from zero to a whole number, as decimal(38,0).
 
-    `den` must be positive; `num` may have any sign. Nulls propagate, and so does a
-    quotient too large for a bigint (it becomes null rather than wrapping). Most rows
-    are settled in double precision; rows whose quotient lies near a tie take the
-    exact integer path.
+    `den` must be positive; `num` may have any sign. Nulls propagate. Most rows are
+    settled in double precision; rows whose quotient lies near a tie, or is too large for
+    a double to tell, take the exact integer path.
     """
     num = as_int(num)
     den = as_int(den)
     q = num.cast("double") / den.cast("double")
     fast = (F.signum(q) * F.floor(F.abs(q) + F.lit(0.5))).cast("long")
-    mag = idiv(F.abs(num) * 2 + den, den * 2)
+    twice, whole = as_int(F.abs(num) * 2 + den), as_int(den * 2)
+    mag = F.when(F.abs(q) < F.lit(_BIGINT_QUOTIENT), as_int(idiv(twice, whole))).otherwise(_wide_div(twice, whole))
     exact = F.when(num < 0, -mag).otherwise(mag)
-    fits = F.abs(q) < F.lit(_QUOTIENT_LIMIT)
-    return F.when(~fits, F.lit(None).cast("long")).when(_clear_of_tie(q), fast).otherwise(exact)
+    # Beyond 10^15 a double does not hold halves.
+    return F.when((F.abs(q) < F.lit(1e15)) & _clear_of_tie(q), as_int(fast)).otherwise(exact)
 
 
 def sqrt_round(m: Column, n: Column) -> Column:
@@ -97,7 +104,15 @@ def sqrt_round(m: Column, n: Column) -> Column:
 
 
 def from_ticks(col: Column, scale: int, precision: int = 18) -> Column:
-    """Turn an integer tick count back into decimal(precision, scale), exactly."""
+    """Turn an integer tick count back into decimal(precision, scale), exactly.
+
+    Results of up to 18 digits come from bigint ticks; wider ones keep every digit that
+    fits the type.
+    """
+    if precision > 20:
+        if scale <= 6:
+            return (col.cast(INT) / F.lit(Decimal(10**scale))).cast(DecimalType(precision, scale))
+        return (col.cast(DecimalType(37 - scale, 0)) * F.lit(Decimal(1).scaleb(-scale)).cast(DecimalType(scale, scale))).cast(DecimalType(precision, scale))
     unit = F.lit(Decimal(1).scaleb(-scale)).cast(DecimalType(scale, scale)) if scale else F.lit(1)
     return (col.cast(DecimalType(19, 0)) * unit).cast(DecimalType(precision, scale))
 

@@ -23,7 +23,7 @@ from fxloom.operators.cross import cross_rates, salt_buckets
 from fxloom.operators.legs import clean_legs
 from fxloom.operators.quality import require_clean
 from fxloom.operators.warehouse import conform_daily, upsert_daily
-from fxloom.operators.ytd import refresh_ytd, ytd_rows
+from fxloom.operators.ytd import ytd_rows
 from fxloom.sources import payloads as archive
 from fxloom.sources.schemas import FX_RATES_DAILY, FX_RATES_YTD, KEY, RATE_LEGS
 from fxloom.sources.tables import check_schema
@@ -144,15 +144,7 @@ def stage_load(wh: Warehouse, run_id: str, batch: DataFrame, codes: DataFrame, n
     wh.stage(counted.drop("_action"), run_id, "fx_rates_daily")
     upserted = int(obs.get["inserted"]) + int(obs.get["updated"])
     staged_daily = wh.spark.read.schema(FX_RATES_DAILY).parquet(wh.stage_path(run_id, "fx_rates_daily"))
-    fresh = refresh_ytd(staged_daily, batch.select("rate_date"))
-    starts = batch.groupBy(F.year("rate_date").alias("rate_year")).agg(F.min("rate_date").alias("_from"))
-    kept = wh.ytd().where(F.col("rate_year").isin(years)).join(F.broadcast(starts), "rate_year").where(
-        F.col("rate_date") < F.col("_from")
-    ).drop("_from")
-    obs_y = Observation()
-    new_rows = with_audit(fresh, now).observe(obs_y, F.count(F.lit(1)).alias("rows"))
-    wh.stage(kept.unionByName(new_rows.select(*kept.columns)), run_id, "fx_rates_ytd")
-    return upserted + int(obs_y.get["rows"])
+    return upserted + wh.stage_ytd(run_id, staged_daily, batch, now)
 
 
 def publish(wh: Warehouse, run_id: str, stop_after_daily: bool = False) -> None:

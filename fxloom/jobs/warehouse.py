@@ -12,8 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom.functions.codes import SEED_CURRENCIES
@@ -21,7 +22,7 @@ from fxloom.functions.dates import ts_literal
 from fxloom.operators.lookups import latest_rates, latest_ytd
 from fxloom.operators.quality import require_clean
 from fxloom.operators.warehouse import KeyExists, conform_daily, key_collisions
-from fxloom.operators.ytd import ytd_rows
+from fxloom.operators.ytd import refresh_ytd, ytd_rows
 from fxloom.sources.schemas import CURRENCY_CODES, EXECUTION_LOG, FX_RATES_DAILY, FX_RATES_YTD
 
 log = logging.getLogger(__name__)
@@ -121,6 +122,19 @@ class Warehouse:
         self.write_partitions(staged, self.path(name))
         self.mark(run_id, f"publish_{name}")
 
+    def stage_ytd(self, run_id: str, daily: DataFrame, changed: DataFrame, now: dt.datetime | str) -> int:
+        """Stage the YTD fact of the years in which `changed` has dates; the rows recomputed.
+
+        `daily` holds those whole years. Rows before a year's earliest changed date stay as
+        they are stored.
+        """
+        starts = changed.groupBy(F.year("rate_date").alias("rate_year")).agg(F.min("rate_date").alias("_from"))
+        kept = self.ytd().join(F.broadcast(starts), "rate_year").where(F.col("rate_date") < F.col("_from")).drop("_from")
+        counted = Observation()
+        fresh = with_audit(refresh_ytd(daily, changed.select("rate_date")), now).observe(counted, F.count(F.lit(1)).alias("rows"))
+        self.stage(kept.unionByName(fresh.select(*kept.columns)), run_id, "fx_rates_ytd")
+        return int(counted.get["rows"])
+
     def create(self, codes: DataFrame, replace: bool = False) -> None:
         """Create the dimension and empty facts and log. Re-running keeps existing data;
         `replace=True` starts the facts and the log afresh."""
@@ -138,13 +152,17 @@ class Warehouse:
 
     def append_daily(self, batch: DataFrame, now: dt.datetime | str) -> int:
         """Append new cross rates to the daily fact after the row checks; refuse the whole
-        batch if any key is already stored. Returns the rows appended."""
+        batch if any key is already stored. The YTD fact is brought up to date from the
+        batch's first date of each year on. Returns the rows appended."""
         require_clean(batch, self.codes())
         if key_collisions(self.daily(), batch).limit(1).count():
             raise KeyExists("append refused: the batch holds keys that already exist")
         rows = conform_daily(batch, now)
         n = rows.count()
         rows.write.mode("append").partitionBy("rate_year").parquet(self.daily_path)
+        run_id = f"append-{uuid.uuid4().hex[:12]}"
+        self.stage_ytd(run_id, self.daily(), batch, now)
+        self.publish(run_id, "fx_rates_ytd", FX_RATES_YTD)
         return n
 
     def seed(self, daily: DataFrame, now: dt.datetime | str) -> None:

@@ -83,7 +83,8 @@ def cross_rates(clean: DataFrame, pivot: str = PIVOT, buckets: int = 1) -> DataF
         .drop("_bucket")
     )
     pairs = via_pivot.unionByName(between)
-    rate = round_div(F.col("quote_units") * F.lit(10**8), F.col("base_units"))
+    # A leg below the resolution has no inverse; its pairs come out null too.
+    rate = round_div(F.col("quote_units") * F.lit(10**8), F.nullif(F.col("base_units"), F.lit(0).cast(INT)))
     return pairs.select(
         "rate_date",
         "base_currency",

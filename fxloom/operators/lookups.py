@@ -63,14 +63,11 @@ def latest_rates(
     daily: DataFrame, base: str | Sequence[str] | None = None, quote: str | Sequence[str] | None = None
 ) -> DataFrame:
     """Each pair's newest stored row: date, pair, rate, source and the pair label."""
-    latest = (
-        daily.where(pair_filter(base, quote))
-        .groupBy("base_currency", "quote_currency")
-        .agg(F.max_by(F.struct("rate_date", "exchange_rate", "source"), "rate_date").alias("r"))
-    )
-    return latest.select(
-        "r.rate_date", "base_currency", "quote_currency", "r.exchange_rate", "r.source", pair_label().alias("currency_pair")
-    )
+    rows = daily.where(pair_filter(base, quote))
+    # A hash aggregate of dates and a join: taking whole rows by their date would sort the fact.
+    newest = rows.groupBy("base_currency", "quote_currency").agg(F.max("rate_date").alias("rate_date"))
+    latest = rows.join(newest, ["base_currency", "quote_currency", "rate_date"]).dropDuplicates(["base_currency", "quote_currency"])
+    return latest.select("rate_date", "base_currency", "quote_currency", "exchange_rate", "source", pair_label().alias("currency_pair"))
 
 
 def latest_rates_for(

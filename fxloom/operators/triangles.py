@@ -87,7 +87,8 @@ def check_cycle_consistency(daily: DataFrame, tolerance_pct: float = 0.001, pivo
     """Triangles pivot -> b -> c -> pivot whose product is off 1 by tolerance_pct or more.
 
     The product of three 8-place rates is exact in 1e-24 units; it is reported as a
-    double, and the tolerance test is done on the exact value.
+    double, and the tolerance test is done on the exact value. A product of 2 or more may
+    not fit the exact type, and needs no exact test.
     """
     eb = daily.where(F.col("base_currency") == F.lit(pivot)).select(
         "rate_date", F.col("quote_currency").alias("via_1"), ticks(F.col("exchange_rate")).alias("_t1")
@@ -102,14 +103,16 @@ def check_cycle_consistency(daily: DataFrame, tolerance_pct: float = 0.001, pivo
         "rate_date", F.col("base_currency").alias("via_2"), ticks(F.col("exchange_rate")).alias("_t3")
     )
     j = eb.join(bc, ["rate_date", "via_1"]).join(ce, ["rate_date", "via_2"])
-    prod = as_int(F.col("_t1")) * as_int(F.col("_t2")) * as_int(F.col("_t3"))
+    near = F.col("_t1").cast("double") * F.col("_t2").cast("double") * F.col("_t3").cast("double")
+    prod = F.when(near < F.lit(2e24), as_int(F.try_multiply(as_int(F.col("_t1")) * as_int(F.col("_t2")), as_int(F.col("_t3")))))
     one = F.lit(Decimal(10) ** 24).cast("decimal(38,0)")
     gap = F.abs(prod - one)
     threshold = F.lit(Decimal(str(tolerance_pct)) * Decimal(10) ** 22).cast("decimal(38,0)")
-    return j.where(gap >= threshold).select(
+    size, off = F.coalesce(prod.cast("double"), near), F.coalesce(gap.cast("double"), near - F.lit(1e24))
+    return j.where((near >= F.lit(2e24)) | (gap >= threshold)).select(
         "rate_date",
         "via_1",
         "via_2",
-        (prod.cast("double") / F.lit(1e24)).alias("product"),
-        (gap.cast("double") / F.lit(1e22)).alias("error_pct"),
+        (size / F.lit(1e24)).alias("product"),
+        (off / F.lit(1e22)).alias("error_pct"),
     )

@@ -22,10 +22,12 @@ def _with_spread(df: DataFrame) -> DataFrame:
     """Add `_m` = n * sum(t^2) - sum(t)^2 (n^2 times the variance in ticks^2), once.
 
     It is a column of its own so each metric reuses it instead of recomputing the
-    large products.
+    large products. It is null, and with it the variance and deviation, for a pair whose
+    products need more than 38 digits; other pairs are not affected.
     """
     n = as_int(F.col("_n"))
-    return df.withColumn("_m", n * as_int(F.col("_s2")) - as_int(F.col("_s1")) * as_int(F.col("_s1")))
+    s1 = as_int(F.col("_s1"))
+    return df.withColumn("_m", F.try_subtract(F.try_multiply(n, as_int(F.col("_s2"))), F.try_multiply(s1, s1)).cast("decimal(38,0)"))
 
 
 def _metrics(n: Column, s1: Column, m: Column, first_t: Column, last_t: Column, lo: Column, hi: Column) -> list[Column]:
@@ -37,6 +39,8 @@ def _metrics(n: Column, s1: Column, m: Column, first_t: Column, last_t: Column,
     change = F.when(first_t == 0, F.lit(0).cast("long")).otherwise(
         round_div((as_int(last_t) - as_int(first_t)) * F.lit(10**6), first_t)
     )
+    # A change of a million percent or more does not fit its column and becomes null.
+    change = F.when(F.abs(change) < F.lit(10**10), change)
     return [
         from_ticks(round_div(s1, n), 8).alias("ytd_avg_rate"),
         lo.cast(RATE).alias("ytd_min_rate"),
@@ -74,7 +78,7 @@ def ytd_metrics(daily: DataFrame, rate: str = "exchange_rate") -> DataFrame:
         "quote_currency",
         F.count(F.lit(1)).over(w).alias("_n"),
         F.sum(t).over(w).alias("_s1"),
-        F.sum(t * t).over(w).alias("_s2"),
+        F.try_sum(t * t).over(w).alias("_s2"),
         F.first(t).over(w).alias("_f"),
         t.alias("_t"),
         F.min(rate).over(w).alias("_lo"),
@@ -95,7 +99,7 @@ def ytd_snapshot(daily: DataFrame, rate: str = "exchange_rate") -> DataFrame:
         F.max("rate_date").alias("rate_date"),
         F.count(F.lit(1)).alias("_n"),
         F.sum(t).alias("_s1"),
-        F.sum(t * t).alias("_s2"),
+        F.try_sum(t * t).alias("_s2"),
         F.min_by(t, "rate_date").alias("_f"),
         F.max_by(t, "rate_date").alias("_t"),
         F.min(rate).alias("_lo"),

@@ -22,10 +22,10 @@ class SchemaMismatch(ValueError):
 def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
     """Fail unless the files at `path` hold exactly the declared columns and types.
 
-    Only the Parquet footer is read. Nullability is not compared: the declared schema
+    Only Parquet footers are read, those of every part of a folder. Nullability is not compared: the declared schema
     keeps every column nullable and the checks find nulls where they matter.
     """
-    stored = spark.read.parquet(path).schema
+    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
     have = [(f.name, f.dataType.simpleString()) for f in stored.fields]
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
     if sorted(have) != sorted(want):

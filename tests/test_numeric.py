@@ -34,7 +34,7 @@ def test_round_div_and_sqrt_round(spark):
         ctx.prec = 80
         for r in got:
             expected = _half_away(Decimal(r.a) / Decimal(r.b))
-            assert r.q == (expected if abs(expected) < 9e18 else None), (r.a, r.b)
+            assert r.q == expected, (r.a, r.b)
 
     squares = [(m, n) for m, n in [(0, 1), (1, 1), (9, 2), (25, 2), (2, 1), (10**26, 7), (4 * 10**20 + 4 * 10**10 + 1, 2)]]
     squares += [(rnd.randint(0, 10**27), rnd.randint(1, 400)) for _ in range(300)]
