@@ -20,14 +20,16 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxloom.llm.suffixes import repeated_starts
+from fxloom.llm.suffixes import repeated_runs
 
 GRAM = 192
-#: Bytes of text that are hashed at once, and that one suffix array sorts.
-SEGMENT, BUCKET = 1 << 20, 1 << 18
+#: Bytes of one text, and of several small ones, that are hashed at once.
+SEGMENT, BLOCK = 1 << 20, 1 << 17
+#: Bytes that one suffix array sorts.
+BUCKET = 1 << 18
 #: Different contexts of one anchor beyond which their strings are counted by hash.
 CROWD = 1000
 
@@ -52,38 +54,57 @@ def gram_hashes(raw: bytes) -> np.ndarray:
     return h
 
 
-def contexts(raw: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings with one anchor: the first string's start, their number, the anchor's hash and place.
+def contexts(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of strings with one anchor, as arrays: the text's number, the first string's start, the
+    number of strings, the anchor's hash and place, and a hash of all bytes of the run.
 
-    Runs also end every SEGMENT bytes; that cuts contexts but loses no string.
+    Small texts are hashed together. Runs also end every SEGMENT bytes of a text; that cuts
+    contexts but loses no string.
     """
-    out = []
-    for low in range(0, max(0, len(raw) - width + 1), SEGMENT):
-        h = gram_hashes(raw[low : low + SEGMENT + width - 1])
-        span = width - GRAM + 1
-        n = len(h) - span + 1
-        # The place in the low bits makes the least number the first place with the least hash.
-        packed = (h & ~np.uint64(0x3FFFFF)) | np.arange(len(h), dtype=np.uint64)
-        blocks = np.concatenate([packed, np.full(-len(h) % span, np.iinfo(np.uint64).max, np.uint64)]).reshape(-1, span)
-        ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-        behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-        anchor = (np.minimum(behind[:n], ahead[span - 1 : span - 1 + n]) & np.uint64(0x3FFFFF)).astype(np.int64)
-        first = np.flatnonzero(np.diff(anchor, prepend=-1))
-        out.append((first + low, np.diff(first, append=n), h[anchor[first]].view(np.int64), anchor[first] - first))
-    empty = np.empty(0, np.int64)
-    return tuple(np.concatenate(c) for c in zip(*out, strict=True)) if out else (empty,) * 4
+    parts, size = [], 0
+    for k, raw in enumerate(texts):
+        for low in range(0, len(raw) - width + 1, SEGMENT):
+            parts.append((k, low, raw[low : low + SEGMENT + width - 1]))
+            size += len(parts[-1][2])
+            if size >= BLOCK:
+                yield _runs(parts, width)
+                parts, size = [], 0
+    if parts:
+        yield _runs(parts, width)
+
+
+def _runs(parts: list[tuple[int, int, bytes]], width: int) -> tuple[np.ndarray, ...]:
+    texts, lows, raws = zip(*parts, strict=True)
+    joined, size = b"".join(raws), np.array([len(r) for r in raws])
+    begin = np.cumsum(size) - size
+    h = gram_hashes(joined)
+    span = width - GRAM + 1
+    n = len(h) - span + 1
+    # The place in the low bits makes the least number the first place with the least hash.
+    packed = (h & ~np.uint64(0x3FFFFF)) | np.arange(len(h), dtype=np.uint64)
+    blocks = np.concatenate([packed, np.full(-len(h) % span, np.iinfo(np.uint64).max, np.uint64)]).reshape(-1, span)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    anchor = (np.minimum(behind[:n], ahead[span - 1 : span - 1 + n]) & np.uint64(0x3FFFFF)).astype(np.int64)
+    # Strings that would run into the next text form runs of their own, which are left out.
+    ends = begin + size - width + 1
+    first = np.unique(np.concatenate([np.flatnonzero(np.diff(anchor, prepend=-1)), begin, ends[:-1]]))
+    count = np.diff(first, append=n)
+    part = np.searchsorted(begin, first, "right") - 1
+    inside = first < ends[part]
+    first, count, part = first[inside], count[inside], part[inside]
+    ctx = np.fromiter((xxhash.xxh3_64_intdigest(joined[a : a + m + width - 1]) for a, m in zip(first.tolist(), count.tolist(), strict=True)), np.uint64, len(first))
+    at = first - begin[part] + np.array(lows)[part]
+    place = anchor[first]
+    return np.array(texts)[part], at, count, h[place].view(np.int64), place - first, ctx.view(np.int64)
 
 
 def _list_contexts(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, text in enumerate(batch.column(2)):
-                raw = text.as_py().encode()
-                at, n, anchor, off = contexts(raw, width)
-                if len(at):
-                    ctx = np.fromiter((xxhash.xxh3_64_intdigest(raw[a : a + m + width - 1]) for a, m in zip(at.tolist(), n.tolist(), strict=True)), np.uint64, len(at))
-                    same = [pa.array(np.repeat(batch.column(c)[k].as_py(), len(at))) for c in (0, 1)]
-                    yield pa.RecordBatch.from_arrays([*same, pa.array(at), pa.array(n), pa.array(anchor), pa.array(ctx.view(np.int64)), pa.array(off)], names)
+            tid, size = (batch.column(c).to_numpy() for c in (0, 1))
+            for text, at, n, anchor, off, ctx in contexts([t.encode() for t in batch.column(2).to_pylist()], width):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (tid[text], size[text], at, n, anchor, ctx, off)], names)
 
     names = ["tid", "size", "at", "n", "anchor", "ctx", "off"]
     return docs.where(F.col("size") >= width).select("tid", "size", "text").mapInArrow(
@@ -122,20 +143,21 @@ def _most_shared(parts: list[bytes]) -> list[int]:
     return out
 
 
-def may_repeat(group: list[tuple[bytes, int]], width: int) -> list[bool]:
-    """Which contexts of one anchor may share a string: those whose longest common parts before
-    and after the start of the anchor add up to one. `group` has each context and the place of its anchor.
+def shared_parts(group: list[tuple[bytes, int]], width: int) -> list[tuple[int, int]]:
+    """The part of each context of one anchor that may hold a string of another: the longest
+    common parts before and after the start of the anchor. Parts below `width` hold none.
+    `group` has each context and the place of its anchor.
     """
     after = _most_shared([raw[off:] for raw, off in group])
     before = _most_shared([raw[:off][::-1] for raw, off in group])
-    return [a + b >= width for a, b in zip(after, before, strict=True)]
+    return [(off - b, off + a) for (_, off), a, b in zip(group, after, before, strict=True)]
 
 
 def _sort_contexts(needed: DataFrame, width: int) -> DataFrame:
-    """anchor, ctx and the starts of repeated strings, by suffix arrays over whole groups of contexts."""
+    """anchor, ctx and the runs of starts (first, many) of repeated strings, by suffix arrays over whole groups of contexts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[int, int], bytes] = {}
+        held: list[tuple[bytes, list[tuple[int, int, int]]]] = []
         group: dict[int, tuple[bytes, int]] = {}
         size, last = 0, None
         for batch in batches:
@@ -145,24 +167,27 @@ def _sort_contexts(needed: DataFrame, width: int) -> DataFrame:
                     group, last = {}, anchor
                     if size >= BUCKET:
                         yield solve(held)
-                        held, size = {}, 0
+                        held, size = [], 0
                 group[ctx] = (raw, off)
         take(held, last, group)
         if held:
             yield solve(held)
 
-    def take(held: dict[tuple[int, int], bytes], anchor: int | None, group: dict[int, tuple[bytes, int]]) -> int:
-        keep = [ctx for ctx, may in zip(group, may_repeat(list(group.values()), width), strict=True) if may]
-        held.update({(anchor, ctx): group[ctx][0] for ctx in keep})
-        return sum(len(group[ctx][0]) for ctx in keep)
+    def take(held: list, anchor: int | None, group: dict[int, tuple[bytes, int]]) -> int:
+        parts: dict[bytes, list[tuple[int, int, int]]] = {}
+        for (ctx, (raw, _)), (low, high) in zip(group.items(), shared_parts(list(group.values()), width), strict=True):
+            if high - low >= width:
+                parts.setdefault(raw[low:high], []).append((anchor, ctx, low))
+        held.extend(parts.items())
+        return sum(map(len, parts))
 
-    def solve(held: dict[tuple[int, int], bytes]) -> pa.RecordBatch:
-        starts = repeated_starts(list(held.values()), width)
-        found = [(*key, s) for key, s in zip(held, starts, strict=True) if s]
-        columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.list_(pa.int64())))]
-        return pa.RecordBatch.from_arrays(columns, ["anchor", "ctx", "starts"])
+    def solve(held: list[tuple[bytes, list[tuple[int, int, int]]]]) -> pa.RecordBatch:
+        runs = repeated_runs([raw for raw, _ in held], [len(places) for _, places in held], width)
+        found = [(anchor, ctx, low + first, many) for (_, places), some in zip(held, runs, strict=True) for first, many in some for anchor, ctx, low in places]
+        columns = zip(*found, strict=True) if found else [[]] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "ctx", "first", "many"])
 
-    return needed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "anchor long, ctx long, starts array<long>")
+    return needed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "anchor long, ctx long, first long, many long")
 
 
 def _count_strings(needed: DataFrame, width: int) -> DataFrame:
@@ -177,7 +202,10 @@ def _count_strings(needed: DataFrame, width: int) -> DataFrame:
 
     each = needed.dropDuplicates(["anchor", "ctx"]).mapInArrow(_joined(run), "anchor long, ctx long, start long, string binary")
     counts = each.groupBy("string").agg(F.count("*").alias("times")).where("times > 1")
-    return each.join(counts, "string", "left_semi").groupBy("anchor", "ctx").agg(F.collect_list("start").alias("starts"))
+    # Neighbouring starts differ from their rank in the context by the same number.
+    rank = F.row_number().over(Window.partitionBy("anchor", "ctx").orderBy("start"))
+    runs = each.join(counts, "string", "left_semi").withColumn("run", F.col("start") - rank).groupBy("anchor", "ctx", "run")
+    return runs.agg(F.min("start").alias("first"), F.count("*").alias("many")).drop("run")
 
 
 def remove_repeats(docs: DataFrame, folder: str, width: int = 400, with_text: bool = False) -> DataFrame:
@@ -220,9 +248,9 @@ def remove_repeats(docs: DataFrame, folder: str, width: int = 400, with_text: bo
 
     starts = staged(_sort_contexts(needed(False), width).unionByName(_count_strings(needed(True), width)), "starts")
     # A context that occurs twice repeats as a whole; others where a string of theirs does.
-    whole = found.where("times > 1").select("tid", "size", "at", F.sequence(F.lit(0).cast("long"), F.col("n") - 1).alias("starts"))
-    partly = found.where("times = 1").join(starts, ["anchor", "ctx"]).select("tid", "size", "at", "starts")
-    spans = whole.unionByName(partly).groupBy("tid", "size").agg(F.collect_list(F.struct("at", "starts")).alias("parts"))
+    whole = found.where("times > 1").select("tid", "size", "at", "n")
+    partly = found.where("times = 1").join(starts, ["anchor", "ctx"]).select("tid", "size", (F.col("at") + F.col("first")).alias("at"), F.col("many").alias("n"))
+    spans = whole.unionByName(partly).groupBy("tid", "size").agg(F.collect_list(F.struct("at", "n")).alias("parts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,10 +258,9 @@ def remove_repeats(docs: DataFrame, folder: str, width: int = 400, with_text: bo
             for text, parts in zip(batch.column(2), batch.column(3), strict=True):
                 raw = np.frombuffer(text.as_py().encode(), np.uint8)
                 edge = np.zeros(len(raw) + 1, np.int64)
-                for p in parts.as_py():
-                    at = np.array(p["starts"], np.int64) + p["at"]
-                    edge[at] += 1
-                    np.subtract.at(edge, at + width, 1)
+                at, n = (c.to_numpy() for c in parts.values.flatten())
+                np.add.at(edge, at, 1)
+                np.subtract.at(edge, at + n + width - 1, 1)
                 gone = np.cumsum(edge[:-1]) > 0
                 left = raw[~gone].tobytes()
                 rows.append((int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), sha256(left).hexdigest(), left.decode(errors="ignore") if with_text else None))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
+_MARKED = re.compile(rb"\x01+")
+
 
 def suffix_array(text: list[int]) -> list[int]:
     """The starts of all suffixes of a sequence of non-negative numbers, in order.
@@ -89,8 +93,12 @@ def suffix_array(text: list[int]) -> list[int]:
     return out
 
 
-def repeated_starts(texts: list[bytes], width: int) -> list[list[int]]:
-    """For each text, the starts of its strings of `width` bytes that start elsewhere too, in any text."""
+def repeated_runs(texts: list[bytes], times: list[int], width: int) -> list[list[tuple[int, int]]]:
+    """For each text, where its strings of `width` bytes start that start elsewhere too, in any text.
+
+    Neighbouring starts form a run, given by its first start and their number. A text that
+    occurs several times is listed once, with the number of its copies in `times`.
+    """
     joined = b"\0".join(texts)
     symbols = [c + 1 for c in joined]
     bounds, at = [], 0
@@ -114,4 +122,8 @@ def repeated_starts(texts: list[bytes], width: int) -> list[list[int]]:
         if last >= 0 and here == before:
             twice[i] = twice[last] = 1
         last, before = i, here
-    return [[k for k in range(len(t)) if twice[start + k]] for start, t in zip(bounds, texts, strict=True)]
+    found = []
+    for start, t, n in zip(bounds, texts, times, strict=True):
+        marks = whole if n > 1 else twice
+        found.append([(m.start(), m.end() - m.start()) for m in _MARKED.finditer(marks[start : start + len(t)])])
+    return found

@@ -20,20 +20,35 @@ def test_suffix_array_equals_sorting(seed):
     assert suffixes.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_starts_equal_counting():
+def test_repeated_runs_equal_counting():
     r = random.Random(5)
     for _ in range(100):
-        texts = [bytes(r.choice(b"ab") for _ in range(r.randrange(25))) for _ in range(4)]
-        n = Counter(t[i : i + 4] for t in texts for i in range(len(t) - 3))
-        assert suffixes.repeated_starts(texts, 4) == [[i for i in range(len(t) - 3) if n[t[i : i + 4]] > 1] for t in texts]
-
-
-@pytest.mark.parametrize("size", [0, 399, 400, 401, 3000])
-def test_contexts_cover_every_string_once(size, monkeypatch):
+        times = {bytes(r.choice(b"ab") for _ in range(r.randrange(25))): r.choice([1, 1, 2]) for _ in range(4)}
+        n = Counter()
+        for t, many in times.items():
+            for i in range(len(t) - 3):
+                n[t[i : i + 4]] += many
+        runs = suffixes.repeated_runs(list(times), list(times.values()), 4)
+        got = [[a + i for a, many in some for i in range(many)] for some in runs]
+        assert got == [[i for i in range(len(t) - 3) if n[t[i : i + 4]] > 1] for t in times]
+
+
+@pytest.mark.parametrize("block", [1, 2000, 1 << 17])
+def test_contexts_cover_every_string_once(block, monkeypatch):
     monkeypatch.setattr(substrings, "SEGMENT", 700)
-    raw = random.Random(size).randbytes(size)
-    at, n, _, _ = substrings.contexts(raw, 400)
-    assert [a + i for a, m in zip(at, n, strict=True) for i in range(m)] == list(range(max(0, size - 399)))
+    monkeypatch.setattr(substrings, "BLOCK", block)
+    texts = [random.Random(size).randbytes(size) for size in (0, 400, 399, 401, 3000, 400, 699, 1100, 1)]
+    found = [row for runs in substrings.contexts(texts, 400) for row in zip(*(c.tolist() for c in runs), strict=True)]
+    assert [(k, at + i) for k, at, n, *_ in found for i in range(n)] == [(k, i) for k, t in enumerate(texts) for i in range(len(t) - 399)]
+    # The anchor lies in every string of its run.
+    assert all(n - 1 <= off <= 400 - substrings.GRAM for _, _, n, _, off, _ in found)
+
+
+def test_contexts_do_not_depend_on_other_texts():
+    texts = [random.Random(size).randbytes(size) for size in (900, 1500, 400)]
+    together = [row[1:] for runs in substrings.contexts(texts, 400) for row in zip(*(c.tolist() for c in runs), strict=True)]
+    alone = [row[1:] for t in texts for runs in substrings.contexts([t], 400) for row in zip(*(c.tolist() for c in runs), strict=True)]
+    assert together == alone
 
 
 @pytest.mark.parametrize("n,vocabulary", [(0, 3), (1, 3), (5, 1), (511, 7), (512, 7), (513, 400), (60_000, 49_408)])
