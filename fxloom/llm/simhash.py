@@ -70,19 +70,21 @@ def group_links(members: np.ndarray, distance: int) -> Iterator[tuple[int, int]]
     """Links that join the members of a group as all their close pairs would.
 
     Each member reached looks only at those not reached yet, so a group of near copies takes
-    about as many steps as it has members.
+    about as many steps as it has members. All are linked to the least one they reach, so
+    groups with the same members mostly give the same links.
     """
     left = members
     while len(left) > 1:
-        queue, left = [left[0]], left[1:]
+        queue, reached, left = [left[0]], [int(left[0])], left[1:]
         while queue and len(left):
-            at = queue.pop()
-            close = np.bitwise_count((left ^ at).view(np.uint64)) <= distance
+            close = np.bitwise_count((left ^ queue.pop()).view(np.uint64)) <= distance
             if close.any():
                 found = left[close]
                 left = left[~close]
-                yield from zip(repeat(int(at)), found.tolist(), strict=False)
+                reached.extend(found.tolist())
                 queue.extend(found)
+        least = min(reached)
+        yield from ((member, least) for member in reached if member != least)
 
 
 def close_links(distinct: DataFrame, distance: int = 4, blocks: int = 7) -> DataFrame:
