@@ -9,8 +9,10 @@ counts come from observed metrics of the writes, never from an extra pass.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import traceback
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 from fxloom.functions.codes import PIVOT
 from fxloom.jobs.clock import Clock
 from fxloom.jobs.warehouse import RunLog, Warehouse, with_audit
+from fxloom.operators.coverage import load_summary
 from fxloom.operators.cross import cross_rates, salt_buckets
-from fxloom.operators.legs import clean_legs
+from fxloom.operators.legs import clean_legs, quarantine_legs
 from fxloom.operators.quality import require_clean
 from fxloom.operators.warehouse import conform_daily, upsert_daily
 from fxloom.operators.ytd import ytd_rows
@@ -28,6 +31,16 @@ from fxloom.sources import payloads as archive
 from fxloom.sources.schemas import FX_RATES_DAILY, FX_RATES_YTD, KEY, RATE_LEGS
 from fxloom.sources.tables import check_schema
 
+log = logging.getLogger(__name__)
+
+
+class LoadCounts(NamedTuple):
+    """What a load changes: keys inserted and updated in the daily fact, and YTD rows recomputed."""
+
+    inserted: int
+    updated: int
+    ytd_rows: int
+
 
 class EmptyBatch(ValueError):
     """A step produced no rows where a load needs some."""
@@ -73,12 +86,12 @@ def extract(wh: Warehouse, run_id: str, payloads: DataFrame, codes: DataFrame, p
     """
     # Responses are parsed once: the classified payloads are kept (memory, then disk)
     # for the three outputs; a lost executor's share is recomputed from the archive.
-    classified = archive.classify_payloads(payloads, pivot).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = archive.classify_payloads(payloads, pivot, dedup=False).drop("body", "request_url").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad = classified.where(F.col("reason").isNotNull()).select("payload_id", "fetched_at", "http_status", "reason")
+        bad = classified.where(F.col("reason").isNotNull()).select("payload_id", "fetched_at", "http_status", "reason").distinct()
         bad.write.mode("overwrite").parquet(wh.stage_path(run_id, "quarantine_payloads"))
         flat = archive.usable_entries(classified, codes, pivot)
-        flat.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(wh.stage_path(run_id, "quarantine_legs"))
+        flat.where(F.col("reason").isNotNull()).distinct().write.mode("overwrite").parquet(wh.stage_path(run_id, "quarantine_legs"))
         n = _stage_latest(wh, run_id, flat.where(F.col("reason").isNull()), pivot)
     finally:
         classified.unpersist()
@@ -108,6 +121,14 @@ def read_raw_stage(wh: Warehouse, path: str) -> DataFrame:
     return wh.spark.read.schema(RATE_LEGS).parquet(path)
 
 
+def split_legs(wh: Warehouse, run_id: str, legs: DataFrame, codes: DataFrame, pivot: str = PIVOT) -> DataFrame:
+    """Stage the clean legs, and the rejected ones apart from them with their reasons; the clean ones."""
+    quarantine_legs(legs, codes, pivot).write.mode("overwrite").parquet(wh.stage_path(run_id, "rejected_legs"))
+    path = wh.stage_path(run_id, "clean_legs")
+    clean_legs(legs, codes, pivot).write.mode("overwrite").parquet(path)
+    return wh.spark.read.parquet(path)
+
+
 def transform(wh: Warehouse, run_id: str, legs: DataFrame, codes: DataFrame, pivot: str = PIVOT) -> int:
     """Cross rates and their YTD metrics from raw legs, written as two stages.
 
@@ -115,7 +136,7 @@ def transform(wh: Warehouse, run_id: str, legs: DataFrame, codes: DataFrame, piv
     The YTD stage is computed from the staged cross rates, so the pairs are derived
     once.
     """
-    cross = cross_rates(clean_legs(legs, codes, pivot), pivot, salt_buckets(codes.count()))
+    cross = cross_rates(split_legs(wh, run_id, legs, codes, pivot), pivot, salt_buckets(codes.count()))
     cross_path = wh.stage_path(run_id, "cross_rates")
     n_cross = _write_counted(cross, cross_path)
     staged = wh.spark.read.parquet(cross_path)
@@ -123,15 +144,19 @@ def transform(wh: Warehouse, run_id: str, legs: DataFrame, codes: DataFrame, piv
     return n_cross + n_ytd
 
 
-def stage_load(wh: Warehouse, run_id: str, batch: DataFrame, codes: DataFrame, now: dt.datetime) -> int:
-    """Check a cross-rate batch, merge it into the touched years of both facts, stage.
+def stage_load(wh: Warehouse, run_id: str, batch: DataFrame, codes: DataFrame, now: dt.datetime) -> LoadCounts:
+    """Check a cross-rate batch and stage its merge; any row-check violation refuses it whole."""
+    require_clean(batch, codes)
+    return stage_merge(wh, run_id, batch, now)
+
+
+def stage_merge(wh: Warehouse, run_id: str, batch: DataFrame, now: dt.datetime) -> LoadCounts:
+    """Merge a cross-rate batch into the touched years of both facts and stage them.
 
-    The batch is refused whole on any row-check violation. The daily fact is upserted
+    The daily fact is upserted
     (only rows on batch dates join); YTD is recomputed over the merged year from each
     year's earliest batch date, and the year's earlier YTD rows are kept as stored.
-    Returns the daily rows upserted plus the YTD rows recomputed.
     """
-    require_clean(batch, codes)
     years = sorted(r[0] for r in batch.select(F.year("rate_date")).distinct().collect())
     existing = wh.daily().where(F.col("rate_year").isin(years))
     merged = upsert_daily(existing, batch.select(*KEY, "exchange_rate"), now)
@@ -142,9 +167,9 @@ def stage_load(wh: Warehouse, run_id: str, batch: DataFrame, codes: DataFrame, n
         F.count_if(F.col("_action") == "update").alias("updated"),
     )
     wh.stage(counted.drop("_action"), run_id, "fx_rates_daily")
-    upserted = int(obs.get["inserted"]) + int(obs.get["updated"])
     staged_daily = wh.spark.read.schema(FX_RATES_DAILY).parquet(wh.stage_path(run_id, "fx_rates_daily"))
-    return upserted + wh.stage_ytd(run_id, staged_daily, batch, now)
+    ytd = wh.stage_ytd(run_id, staged_daily, batch, now)
+    return LoadCounts(int(obs.get["inserted"]), int(obs.get["updated"]), ytd)
 
 
 def publish(wh: Warehouse, run_id: str, stop_after_daily: bool = False) -> None:
@@ -158,14 +183,17 @@ def publish(wh: Warehouse, run_id: str, stop_after_daily: bool = False) -> None:
 
 
 def load(wh: Warehouse, run_id: str, codes: DataFrame, now: dt.datetime, stop_after_daily: bool = False) -> int:
-    """Stage (unless already staged) and publish the cross-rate stage of a run."""
+    """Stage (unless already staged) and publish the cross-rate stage of a run, then log a
+    summary. Returns the daily rows upserted plus the YTD rows recomputed."""
     if not wh.marked(run_id, "staged_load"):
         batch = wh.spark.read.parquet(wh.stage_path(run_id, "cross_rates"))
-        rows = stage_load(wh, run_id, batch, codes, now)
-        wh.mark(run_id, "staged_load", str(rows))
-    rows = int(wh.marker_value(run_id, "staged_load"))
+        staged = stage_load(wh, run_id, batch, codes, now)
+        wh.mark(run_id, "staged_load", " ".join(map(str, staged)))
+    counts = LoadCounts(*map(int, wh.marker_value(run_id, "staged_load").split()))
     publish(wh, run_id, stop_after_daily)
-    return rows
+    summary = load_summary(wh.daily(), wh.ytd()).first().asDict()
+    log.info("load %s: %s; warehouse: %s", run_id, counts._asdict(), summary)
+    return sum(counts)
 
 
 def rates_job(
@@ -197,15 +225,40 @@ def rates_job(
 
 
 def rebuild(wh: Warehouse, run_id: str, payloads: DataFrame, codes: DataFrame, now: dt.datetime | str) -> None:
-    """Rebuild both facts from the whole archive, replacing them only once both are staged."""
-    clock = Clock(now)
-    extract(wh, run_id, payloads, codes)
-    legs = read_raw_stage(wh, wh.stage_path(run_id, "raw_legs"))
-    cross = cross_rates(clean_legs(legs, codes), PIVOT, salt_buckets(codes.count()))
-    wh.stage(conform_daily(cross, clock.start), run_id, "fx_rates_daily")
-    staged = wh.spark.read.schema(FX_RATES_DAILY).parquet(wh.stage_path(run_id, "fx_rates_daily"))
-    wh.stage(with_audit(ytd_rows(staged), clock.start), run_id, "fx_rates_ytd")
-    for name, schema in (("fx_rates_daily", FX_RATES_DAILY), ("fx_rates_ytd", FX_RATES_YTD)):
-        staged = wh.spark.read.schema(schema).parquet(wh.stage_path(run_id, name))
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rate_year").parquet(wh.path(name))
+    """Rebuild both facts from the whole archive, replacing them only once both are staged.
 
+    A run stopped between the two replacements finishes when started again with its run_id.
+    """
+    facts = (("fx_rates_daily", FX_RATES_DAILY), ("fx_rates_ytd", FX_RATES_YTD))
+    if not wh.marked(run_id, "staged_rebuild"):
+        clock = Clock(now)
+        extract(wh, run_id, payloads, codes)
+        transform(wh, run_id, read_raw_stage(wh, wh.stage_path(run_id, "raw_legs")), codes)
+        cross, ytd = (wh.spark.read.parquet(wh.stage_path(run_id, name)) for name in ("cross_rates", "ytd_metrics"))
+        require_clean(cross, codes)
+        wh.stage(conform_daily(cross, clock.start), run_id, "fx_rates_daily")
+        wh.stage(with_audit(ytd, clock.start), run_id, "fx_rates_ytd")
+        wh.mark(run_id, "staged_rebuild")
+    for name, schema in facts:
+        if not wh.marked(run_id, f"publish_{name}"):
+            staged = wh.spark.read.schema(schema).parquet(wh.stage_path(run_id, name))
+            staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rate_year").parquet(wh.path(name))
+            wh.mark(run_id, f"publish_{name}")
+
+
+def load_new_dates(wh: Warehouse, run_id: str, payloads: DataFrame, codes: DataFrame, now: dt.datetime | str) -> DataFrame:
+    """Load only dates of which the daily fact has no row at all; stored rates stay as they are.
+
+    The YTD fact is brought up to date from each year's first new date on. Returns the rows
+    that were added; a second run on the same archive adds none.
+    """
+    clock, runs = Clock(now), RunLog(wh)
+    run_step(runs, clock, "extract", lambda: extract(wh, run_id, payloads, codes))
+    legs = read_raw_stage(wh, wh.stage_path(run_id, "raw_legs"))
+    fresh = legs.join(wh.daily().select("rate_date").distinct(), "rate_date", "left_anti")
+    cross = cross_rates(clean_legs(fresh, codes), PIVOT, salt_buckets(codes.count()))
+    path = wh.stage_path(run_id, "cross_rates")
+    found = run_step(runs, clock, "transform", lambda: _write_counted(cross, path))
+    added = wh.spark.read.parquet(path)
+    run_step(runs, clock, "load", lambda: wh.append_daily(added, clock.start) if found else 0)
+    return added

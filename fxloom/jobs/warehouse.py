@@ -21,9 +21,9 @@ from fxloom.functions.codes import SEED_CURRENCIES
 from fxloom.functions.dates import ts_literal
 from fxloom.operators.lookups import latest_rates, latest_ytd
 from fxloom.operators.quality import require_clean
-from fxloom.operators.warehouse import KeyExists, conform_daily, key_collisions
+from fxloom.operators.warehouse import KeyExists, conform_daily, key_collisions, replace_by_date
 from fxloom.operators.ytd import refresh_ytd, ytd_rows
-from fxloom.sources.schemas import CURRENCY_CODES, EXECUTION_LOG, FX_RATES_DAILY, FX_RATES_YTD
+from fxloom.sources.schemas import CURRENCY_CODES, EXECUTION_LOG, FX_RATES_DAILY, FX_RATES_YTD, RATE_PAYLOADS
 
 log = logging.getLogger(__name__)
 
@@ -135,6 +135,25 @@ class Warehouse:
         self.stage(kept.unionByName(fresh.select(*kept.columns)), run_id, "fx_rates_ytd")
         return int(counted.get["rows"])
 
+    def replace_ytd_dates(self, run_id: str, batch: DataFrame, now: dt.datetime | str) -> None:
+        """Replace all YTD rows on the dates that `batch` holds by its rows.
+
+        The touched years are staged whole before any stored row goes."""
+        rows = with_audit(batch, now)
+        years = F.broadcast(rows.select("rate_year").distinct())
+        touched = self.ytd().join(years, "rate_year", "left_semi")
+        self.stage(replace_by_date(touched, rows.select(*touched.columns)), run_id, "fx_rates_ytd")
+        self.publish(run_id, "fx_rates_ytd", FX_RATES_YTD)
+
+    def archive_payloads(self, responses: DataFrame) -> None:
+        """Append API responses to the warehouse's archive, each under an id of its own."""
+        new_id = F.xxhash64("request_url", F.unix_micros("fetched_at"), F.lit(uuid.uuid4().hex))
+        rows = responses.withColumn("payload_id", new_id).select(*RATE_PAYLOADS.fieldNames())
+        rows.write.mode("append").parquet(self.path("rate_payloads"))
+
+    def payloads(self) -> DataFrame:
+        return self._read(self.path("rate_payloads"), RATE_PAYLOADS)
+
     def create(self, codes: DataFrame, replace: bool = False) -> None:
         """Create the dimension and empty facts and log. Re-running keeps existing data;
         `replace=True` starts the facts and the log afresh."""
@@ -225,4 +244,4 @@ def register_views(wh: Warehouse, codes: DataFrame | None = None) -> None:
     if codes is not None:
         codes.createOrReplaceTempView("currency_codes")
     latest_rates(daily).createOrReplaceTempView("vw_latest_fx_rates")
-    latest_ytd(daily).createOrReplaceTempView("vw_latest_ytd")
+    latest_ytd(wh.ytd()).createOrReplaceTempView("vw_latest_ytd")

@@ -1,19 +1,20 @@
-"""Next-day rate forecasts per pair from recent history.
+"""Next-day rate forecasts per pair from its whole history.
 
-Two forecasts per pair, both computed by Spark aggregates over the pair's newest
-`window` rows (a per-pair top-k, so no pair's full history is ever gathered):
+Two forecasts per pair:
 
 - `naive_rate`: the last observed rate (a random walk's best guess);
-- `trend_rate`: an ordinary least-squares line through log rates against the row
-  index (`regr_slope`, `regr_intercept`), extended one step.
+- `trend_rate`: a least-squares line through the log rates against the row number, extended
+  one step. A row counts half as much as one that is `half_life` rows newer.
 
-`forecast_date` is the next weekday after the last observed date. `backtest_mae_*` is
-the mean absolute error each method would have made predicting every row of the
-window from the rows before it, which says how far to trust the trend on that pair.
+`forecast_date` is the next weekday after the last observed date. `backtest_mae_*` is the
+mean absolute error each method would have made predicting every row of the history from
+the rows before it, which says how far to trust the trend on that pair.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,44 +27,44 @@ def next_weekday(col):
     return F.when(dow == 4, F.date_add(col, 3)).when(dow == 5, F.date_add(col, 2)).otherwise(F.date_add(col, 1))
 
 
-def rate_forecast(daily: DataFrame, window: int = 30) -> DataFrame:
-    """One row per pair: last date and rate, next weekday, naive and trend forecasts."""
-    newest_first = Window.partitionBy("base_currency", "quote_currency").orderBy(F.desc("rate_date"))
-    oldest_first = Window.partitionBy("base_currency", "quote_currency").orderBy("rate_date")
-    recent = (
-        daily.select("rate_date", "base_currency", "quote_currency", F.col("exchange_rate").cast("double").alias("r"))
-        .withColumn("_k", F.row_number().over(newest_first))
-        .where(F.col("_k") <= window)
-        .withColumn("_i", F.row_number().over(oldest_first).cast("double"))
-        .withColumn("_y", F.log("r"))
-    )
-    # Backtest: predict each row from its predecessors inside the window.
-    prior = oldest_first.rowsBetween(Window.unboundedPreceding, -1)
-    bt = recent.select(
-        "*",
-        F.lag("r").over(oldest_first).alias("_naive"),
-        F.regr_slope("_y", "_i").over(prior).alias("_bs"),
-        F.regr_intercept("_y", "_i").over(prior).alias("_bi"),
-    ).withColumn("_trend", F.exp(F.col("_bi") + F.col("_bs") * F.col("_i")))
-    agg = bt.groupBy("base_currency", "quote_currency").agg(
+def rate_forecast(daily: DataFrame, half_life: int = 60) -> DataFrame:
+    """One row per pair: last date and rate, next weekday, naive and trend forecasts.
+
+    One window per pair keeps the running sums of the line's fit. Weights double every
+    `half_life` rows instead of shrinking, so a sum never has to be rescaled; they stay
+    within a double for 1000 half-lives.
+    """
+    by_date = Window.partitionBy("base_currency", "quote_currency").orderBy("rate_date")
+    rows = daily.select("rate_date", "base_currency", "quote_currency", F.col("exchange_rate").cast("double").alias("r"))
+    rows = rows.where("r > 0").withColumn("_i", F.row_number().over(by_date).cast("double"))
+    rows = rows.withColumn("_w", F.exp(F.col("_i") * F.lit(math.log(2) / half_life))).withColumn("_y", F.log("r"))
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def mean(col):
+        return F.sum(F.col("_w") * col).over(so_far) / F.sum("_w").over(so_far)
+
+    i, y = F.col("_i"), F.col("_y")
+    fit = rows.select("*", mean(i).alias("_mi"), mean(y).alias("_my"), mean(i * i).alias("_mii"), mean(i * y).alias("_miy"))
+    spread = F.col("_mii") - F.col("_mi") * F.col("_mi")
+    slope = (F.col("_miy") - F.col("_mi") * F.col("_my")) / F.when(i > 1, spread)
+    ahead = fit.withColumn("_next", F.exp(F.col("_my") + slope * (i + 1 - F.col("_mi"))))
+    tested = ahead.select("*", F.lag("r").over(by_date).alias("_naive"), F.lag("_next").over(by_date).alias("_trend"))
+    pairs = tested.groupBy("base_currency", "quote_currency").agg(
         F.max("rate_date").alias("last_date"),
-        F.max_by("r", "rate_date").alias("_last"),
+        F.max_by("r", "_i").alias("_last"),
+        F.max_by("_next", "_i").alias("_ahead"),
         F.count(F.lit(1)).alias("history_rows"),
-        F.regr_slope("_y", "_i").alias("_s"),
-        F.regr_intercept("_y", "_i").alias("_c"),
-        F.max("_i").alias("_n"),
         F.avg(F.abs(F.col("r") - F.col("_naive"))).alias("backtest_mae_naive"),
         F.avg(F.abs(F.col("r") - F.col("_trend"))).alias("backtest_mae_trend"),
     )
-    trend = F.exp(F.col("_c") + F.col("_s") * (F.col("_n") + 1))
-    return agg.select(
+    return pairs.select(
         "base_currency",
         "quote_currency",
         "last_date",
         F.col("_last").cast(RATE).alias("last_rate"),
         next_weekday(F.col("last_date")).alias("forecast_date"),
         F.col("_last").cast(RATE).alias("naive_rate"),
-        F.coalesce(trend, F.col("_last")).cast(RATE).alias("trend_rate"),
+        F.coalesce("_ahead", "_last").try_cast(RATE).alias("trend_rate"),
         "history_rows",
         "backtest_mae_naive",
         "backtest_mae_trend",

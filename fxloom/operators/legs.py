@@ -78,32 +78,26 @@ def quarantine_legs(legs: DataFrame, codes: DataFrame, pivot: str = PIVOT) -> Da
     """Stored legs that may not enter the cross-rate step, with the first failing reason.
 
     Reasons in order: 'bad_base', 'pivot_quote', 'unknown_quote', 'null_rate',
-    'bad_rate' (NaN or at most 0), 'out_of_range'. A leg superseded by a higher seq for
-    its (date, quote) is not quarantined: the newer delivery decides. Rows keep their
-    stored spelling and appear as often as they are stored.
+    'bad_rate' (NaN or at most 0), 'out_of_range'. Each row is judged by itself, whatever
+    was delivered later. Rows keep their stored spelling and appear as often as they are
+    stored.
     """
     tagged = legs.select(
         "*",
         norm_code("base_currency").alias("_base"),
         norm_code("quote_currency").alias("_quote"),
     )
-    newest = tagged.groupBy("rate_date", "_quote").agg(F.max("seq").alias("_max_seq"))
     tagged = with_known(tagged, codes, "_quote", "_known")
     rate = F.col("exchange_rate")
     reason = (
-        F.when(F.col("_base") != F.lit(pivot), "bad_base")
+        F.when(~F.col("_base").eqNullSafe(pivot), "bad_base")
         .when(F.col("_quote") == F.lit(pivot), "pivot_quote")
         .when(~F.col("_known"), "unknown_quote")
         .when(rate.isNull(), "null_rate")
         .when(F.isnan(rate) | (rate <= 0), "bad_rate")
         .when(rate >= MAX_RATE, "out_of_range")
     )
-    out = (
-        tagged.join(newest, ["rate_date", "_quote"], "inner")
-        .where(F.col("seq") >= F.col("_max_seq"))
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-    )
+    out = tagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
     return out.select("rate_date", "base_currency", "quote_currency", "exchange_rate", "seq", "reason")
 
 

@@ -2,7 +2,8 @@
 
 Single-pair queries filter before anything else, so the Parquet scan reads only that
 pair's row groups (and only the needed `rate_year` partitions when the table is
-partitioned). "Latest per pair" is an aggregate (`max_by`), not a self-join.
+partitioned). YTD reports take the daily fact, from which they compute the metrics, or
+the stored YTD fact.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from fxloom.functions.codes import norm_arg, pair_label
 from fxloom.functions.dates import date_literal
 from fxloom.functions.numeric import from_ticks, round_div
 from fxloom.operators.ytd import ytd_metrics, ytd_snapshot
+from fxloom.sources.schemas import YTD_COLUMNS
 
 
 def _code_filter(col: str, codes: str | Sequence[str] | None) -> Column:
@@ -59,15 +61,32 @@ def rates_between(
     ).select("rate_date", "base_currency", "quote_currency", "exchange_rate")
 
 
+def newest_rows(fact: DataFrame, *keys: str) -> DataFrame:
+    """The row of each pair, or of each pair and further keys, with the greatest rate_date."""
+    keys = ["base_currency", "quote_currency", *keys]
+    # A hash aggregate of dates and a join: taking whole rows by their date would sort the fact.
+    newest = fact.groupBy(*keys).agg(F.max("rate_date").alias("rate_date"))
+    return fact.join(newest, [*keys, "rate_date"]).dropDuplicates(keys)
+
+
+def running_ytd(fact: DataFrame) -> DataFrame:
+    """Running YTD metrics of each row: as stored when `fact` is the YTD fact, else computed."""
+    return fact if "ytd_avg_rate" in fact.columns else ytd_metrics(fact)
+
+
+def year_snapshot(fact: DataFrame) -> DataFrame:
+    """YTD metrics on each pair's last date of each year, from the daily or the YTD fact."""
+    if "ytd_avg_rate" not in fact.columns:
+        return ytd_snapshot(fact)
+    return newest_rows(fact, "rate_year").select("rate_year", *YTD_COLUMNS)
+
+
 def latest_rates(
     daily: DataFrame, base: str | Sequence[str] | None = None, quote: str | Sequence[str] | None = None
 ) -> DataFrame:
     """Each pair's newest stored row: date, pair, rate, source and the pair label."""
     rows = daily.where(pair_filter(base, quote))
-    # A hash aggregate of dates and a join: taking whole rows by their date would sort the fact.
-    newest = rows.groupBy("base_currency", "quote_currency").agg(F.max("rate_date").alias("rate_date"))
-    latest = rows.join(newest, ["base_currency", "quote_currency", "rate_date"]).dropDuplicates(["base_currency", "quote_currency"])
-    return latest.select("rate_date", "base_currency", "quote_currency", "exchange_rate", "source", pair_label().alias("currency_pair"))
+    return newest_rows(rows).select("rate_date", "base_currency", "quote_currency", "exchange_rate", "source", pair_label().alias("currency_pair"))
 
 
 def latest_rates_for(
@@ -84,7 +103,7 @@ def latest_rates_for(
 
 def latest_ytd_snapshots(daily: DataFrame, base: str | None = None, quote: str | None = None) -> DataFrame:
     """Each pair's YTD metrics as of its newest row (its latest year's last row)."""
-    snap = ytd_snapshot(daily.where(pair_filter(base, quote)))
+    snap = year_snapshot(daily.where(pair_filter(base, quote)))
     cols = [c for c in snap.columns if c not in ("base_currency", "quote_currency")]
     latest = snap.groupBy("base_currency", "quote_currency").agg(
         F.max_by(F.struct(*cols), "rate_year").alias("s")
@@ -146,7 +165,7 @@ def snapshot_on_latest_date(daily: DataFrame, base: str | None = None) -> DataFr
     year_rows = daily.where(
         (F.col("rate_year") == F.year(newest)) & pair_filter(base, None) & (F.col("rate_date") <= newest)
     )
-    return ytd_snapshot(year_rows).where(F.col("rate_date") == newest)
+    return year_snapshot(year_rows).where(F.col("rate_date") == newest)
 
 
 def ytd_leaderboard(daily: DataFrame, base: str = "EUR") -> DataFrame:
@@ -192,7 +211,7 @@ def month_end_ytd(daily: DataFrame, base: str = "EUR", quote: str = "NOK", as_of
     """The pair's YTD average, change and count on calendar month-ends of the as-of year."""
     year = (dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of).year
     rows = daily.where(pair_filter(base, quote) & (F.col("rate_year") == F.lit(year)))
-    y = ytd_metrics(rows)
+    y = running_ytd(rows)
     return (
         y.where((F.year("rate_date") == F.lit(year)) & (F.col("rate_date") == F.last_day("rate_date")))
         .select(F.col("rate_date").alias("month_end"), "ytd_avg_rate", "ytd_change_pct", "ytd_days_count")
@@ -206,7 +225,7 @@ def month_end_last_observed(
     """The pair's YTD average, change and count on each month's last observed date."""
     year = (dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of).year
     rows = daily.where(pair_filter(base, quote) & (F.col("rate_year") == F.lit(year)))
-    y = ytd_metrics(rows).where(F.year("rate_date") == F.lit(year))
+    y = running_ytd(rows).where(F.year("rate_date") == F.lit(year))
     last = y.groupBy(F.trunc("rate_date", "month").alias("_m")).agg(
         F.max_by(F.struct("rate_date", "ytd_avg_rate", "ytd_change_pct", "ytd_days_count"), "rate_date").alias("r")
     )
@@ -217,7 +236,7 @@ def month_end_last_observed(
 
 def ytd_year_end(daily: DataFrame) -> DataFrame:
     """Each pair's YTD metrics on its last observed date of every calendar year."""
-    return ytd_snapshot(daily).select(
+    return year_snapshot(daily).select(
         "rate_year",
         "base_currency",
         "quote_currency",

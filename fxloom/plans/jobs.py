@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from fxloom.jobs import steps
 from fxloom.jobs.clock import Clock
-from fxloom.jobs.warehouse import RunLog, Warehouse
+from fxloom.jobs.warehouse import RunLog, Warehouse, register_views
 from fxloom.operators.cross import cross_rates as derive_cross_rates
 from fxloom.operators.cross import salt_buckets
 from fxloom.operators.legs import clean_legs
 from fxloom.session import new_run_dir
 from fxloom.sources import stage
-from fxloom.sources.schemas import CROSS_RATES
+from fxloom.sources.recordings import replay_requests
+from fxloom.sources.schemas import CROSS_RATES, YTD_COLUMNS
 from fxloom.sources.tables import read_table
 
 # The instant the standard runs start at.
@@ -136,3 +137,54 @@ def stage_round_trip(spark: SparkSession, root: str) -> DataFrame:
     stage.write_stage(cross, path)
     return stage.read_stage(spark, path, CROSS_RATES)
 
+
+def quarantine_bad_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the clean raw legs and, apart from them, the rejected ones; return the latter."""
+    wh = _fresh(spark, root, "split", seed=False)
+    steps.split_legs(wh, "run", read_table(spark, root, "rate_legs"), read_table(spark, root, "currency_codes"))
+    return spark.read.parquet(wh.stage_path("run", "rejected_legs"))
+
+
+def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Create a warehouse, fill it from the stored rates and read each pair's newest figures from its views."""
+    wh = _fresh(spark, root, "create", seed=False)
+    codes = read_table(spark, root, "currency_codes")
+    wh.create(codes, replace=True)
+    known = codes.select("currency_code").distinct()
+    daily = read_table(spark, root, "fx_rates_daily").where("exchange_rate > 0 AND base_currency <> quote_currency")
+    for side in ("base_currency", "quote_currency"):
+        daily = daily.join(known.withColumnRenamed("currency_code", side), side, "left_semi")
+    wh.seed(daily, NOW)
+    register_views(wh, wh.codes())
+    return spark.sql("""
+        SELECT r.base_currency, b.currency_name AS base_name, r.quote_currency, q.currency_name AS quote_name, r.rate_date,
+               r.exchange_rate, y.ytd_avg_rate, y.ytd_min_rate, y.ytd_max_rate, y.ytd_change_pct, y.ytd_days_count
+        FROM vw_latest_fx_rates r
+        JOIN vw_latest_ytd y ON y.base_currency = r.base_currency AND y.quote_currency = r.quote_currency
+        JOIN currency_codes b ON b.currency_code = r.base_currency
+        JOIN currency_codes q ON q.currency_code = r.quote_currency
+    """)
+
+
+def load_new_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Load the archive's dates that the warehouse lacks; return the YTD fact, new rows marked."""
+    wh = _fresh(spark, root, "new-dates", seed=False)
+    payloads, codes = _inputs(spark, root)
+    wh.create(codes)
+    wh.seed(read_table(spark, root, "fx_rates_daily"), NOW)
+    dates = steps.load_new_dates(wh, "run", payloads, codes, NOW).select("rate_date", F.lit(True).alias("_new")).distinct()
+    y = wh.ytd().join(F.broadcast(dates), "rate_date", "left")
+    return y.select(
+        "rate_date", "base_currency", "quote_currency", F.col("ytd_last_rate").alias("exchange_rate"), F.coalesce("_new", F.lit(False)).alias("added"), *YTD_COLUMNS[3:]
+    )
+
+
+def fetch_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch 2024 to today month by month from recorded responses and archive every answer."""
+    wh = _fresh(spark, root, "fetch", seed=False)
+    answers = replay_requests(read_table(spark, root, "rate_payloads"), "2024-01-01", NOW.date(), NOW)
+    wh.archive_payloads(answers)
+    request = F.split(F.col("request_url"), r"\.\.|\?symbols=", 3)
+    return wh.payloads().select(
+        request[0].cast("date").alias("start_date"), request[1].cast("date").alias("end_date"), request[2].alias("symbols"), "fetched_at", "http_status", "body"
+    )

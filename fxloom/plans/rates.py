@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fxloom.operators.cross import cross_rates as derive_cross_rates
 from fxloom.operators.cross import salt_buckets
 from fxloom.operators.warehouse import conform_daily as conform
-from fxloom.operators.legs import clean_legs, flag_legs, pivot_legs as gather_legs, quarantine_legs
+from fxloom.operators.legs import clean_legs, flag_legs, pivot_legs as gather_legs
 from fxloom.operators.ytd import ytd_rows
 from fxloom.sources.tables import read_table
 
@@ -41,12 +40,6 @@ def read_raw_legs(spark: SparkSession, root: str) -> DataFrame:
     return flag_legs(legs, codes)
 
 
-def quarantine_bad_legs(spark: SparkSession, root: str) -> DataFrame:
-    """Raw legs that may not enter the cross-rate step, with their first failing reason."""
-    legs, codes = _legs_and_codes(spark, root)
-    return quarantine_legs(legs, codes)
-
-
 def ytd_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Running YTD metrics of every row of the daily fact."""
     return ytd_rows(read_table(spark, root, "fx_rates_daily"))
@@ -62,10 +55,3 @@ def conform_daily(spark: SparkSession, root: str, now: str = "2027-01-01T00:00:0
     """Cross rates from the raw legs shaped as daily-fact rows with audit columns."""
     legs, codes = _legs_and_codes(spark, root)
     return conform(cross_rates_of(legs, codes), now)
-
-
-
-def with_ytd(cross: DataFrame) -> DataFrame:
-    """Cross rates with the running YTD metrics of each key (its rate is ytd_last_rate)."""
-    y = ytd_rows(cross)
-    return y.select("rate_date", "base_currency", "quote_currency", F.col("ytd_last_rate").alias("exchange_rate"), *y.columns[3:])

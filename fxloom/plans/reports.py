@@ -194,7 +194,7 @@ def run_step_durations(spark: SparkSession, root: str) -> DataFrame:
 
 def rate_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-day forecasts of every pair from its 30 newest rows."""
-    return forecast.rate_forecast(_daily(spark, root), 30)
+    return forecast.rate_forecast(_daily(spark, root))
 
 
 def rate_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:

@@ -28,10 +28,10 @@ def _weekdays(n, start=dt.date(2024, 1, 1)):
 def test_trend_forecast_extends_an_exact_exponential_trend(spark):
     days = _weekdays(40)
     rows = [(d, "EUR", "NOK", Decimal(str(round(10 * math.exp(0.001 * i), 8))), "s", T0, T0, d.year) for i, d in enumerate(days)]
-    f = rate_forecast(spark.createDataFrame(rows, FX_RATES_DAILY), 30).first()
+    f = rate_forecast(spark.createDataFrame(rows, FX_RATES_DAILY)).first()
     assert f.last_date == days[-1] and f.forecast_date == days[-1] + dt.timedelta(days=3 if days[-1].weekday() == 4 else 1)
     assert abs(float(f.trend_rate) - 10 * math.exp(0.001 * 40)) < 1e-6
-    assert f.naive_rate == rows[-1][3] and f.history_rows == 30
+    assert f.naive_rate == rows[-1][3] and f.history_rows == 40
     assert f.backtest_mae_trend < f.backtest_mae_naive
 
 
