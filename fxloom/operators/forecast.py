@@ -3,8 +3,8 @@
 Two forecasts per pair:
 
 - `naive_rate`: the last observed rate (a random walk's best guess);
-- `trend_rate`: a least-squares line through the log rates against the row number, extended
-  one step. A row counts half as much as one that is `half_life` rows newer.
+- `trend_rate`: the last rate moved on by the slope of a least-squares line through the log
+  rates against the row number. A row counts half as much as one `half_life` rows newer.
 
 `forecast_date` is the next weekday after the last observed date. `backtest_mae_*` is the
 mean absolute error each method would have made predicting every row of the history from
@@ -47,7 +47,7 @@ def rate_forecast(daily: DataFrame, half_life: int = 60) -> DataFrame:
     fit = rows.select("*", mean(i).alias("_mi"), mean(y).alias("_my"), mean(i * i).alias("_mii"), mean(i * y).alias("_miy"))
     spread = F.col("_mii") - F.col("_mi") * F.col("_mi")
     slope = (F.col("_miy") - F.col("_mi") * F.col("_my")) / F.when(i > 1, spread)
-    ahead = fit.withColumn("_next", F.exp(F.col("_my") + slope * (i + 1 - F.col("_mi"))))
+    ahead = fit.withColumn("_next", F.col("r") * F.exp(slope))
     tested = ahead.select("*", F.lag("r").over(by_date).alias("_naive"), F.lag("_next").over(by_date).alias("_trend"))
     pairs = tested.groupBy("base_currency", "quote_currency").agg(
         F.max("rate_date").alias("last_date"),
