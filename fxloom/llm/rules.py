@@ -3,7 +3,8 @@
 A document passes when it is long enough, does not repeat itself, and its character classes
 and common words are distributed like those of some language of the corpus. The distance is
 Jensen-Shannon's (base 2, from 0 to 1), against references summed over all documents of a
-language that pass the base rules.
+language that pass the base rules. How far a text may be follows from how far the language's
+own documents of about its length are.
 """
 
 from __future__ import annotations
@@ -38,6 +39,14 @@ N_CLASSES = 8
 _WORDS = sorted(set(COMMON_WORDS))
 _FORMS = [(w.encode(), w.capitalize().encode()) for w in _WORDS]
 
+#: Of both histograms, how many widths of the middle half a distance may lie above it. One
+#: number or key in a text moves its character classes far, so their fence is the wider one.
+FENCES = {"classes": 7.0, "common": 1.5}
+#: Documents from which the spread of distances is known.
+LEAST = 30
+#: Length classes, two for each doubling from 50 words on; the last has all longer texts.
+LENGTHS = 24
+
 SIGNALS = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, classes array<double>, common array<double>"
 
 
@@ -105,17 +114,19 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.where(p.any(axis=1), np.sqrt(np.clip(gain / 2, 0, 1)), 1.0)
 
 
+def _length_class(n_words: np.ndarray) -> np.ndarray:
+    return np.clip(2 * np.log2(np.maximum(n_words, 1) / 50), 0, LENGTHS - 1).astype(np.int64)
+
+
 def language_references(signals: DataFrame) -> dict[str, dict[str, np.ndarray]]:
     """The summed histograms of each language's documents that pass the base rules.
 
-    The sums take one row for each language and bin to the driver. A corpus without
-    languages, or whose documents all fail, has no references, and then nothing is rejected
-    by distance.
+    The sums take one row for each language and bin to the driver. Equal documents count once.
     """
-    good = signals.where(~base_failed() & F.col("lang").isNotNull())
+    good = signals.where(~base_failed() & F.col("lang").isNotNull()).select("lang", "classes", "common").distinct()
     sums = [
         good.select("lang", F.lit(kind).alias("kind"), F.posexplode(F.transform(kind, lambda n: n / F.aggregate(kind, F.lit(0.0), lambda a, b: a + b))))
-        for kind in ("classes", "common")
+        for kind in FENCES
     ]
     out: dict[str, dict[str, np.ndarray]] = defaultdict(lambda: {"classes": np.zeros(N_CLASSES), "common": np.zeros(len(_WORDS) + 1)})
     for r in sums[0].unionByName(sums[1]).groupBy("lang", "kind", "pos").agg(F.sum("col").alias("n")).collect():
@@ -123,26 +134,84 @@ def language_references(signals: DataFrame) -> dict[str, dict[str, np.ndarray]]:
     return {lang: {k: v / v.sum() for k, v in x.items()} for lang, x in out.items()}
 
 
-def judge(signals: DataFrame, classes_most: float = 0.25, common_most: float = 0.3, common_from: int = 100) -> DataFrame:
-    """Signals with `base_failed`, both distances and `kept`.
+def _histograms(batch: pa.RecordBatch, kind: str) -> np.ndarray:
+    return batch.column(kind).flatten().to_numpy().reshape(batch.num_rows, -1)
 
-    `signals` must be staged: it is read twice. Each distance is the one from the nearest
-    language. Common words count from `common_from` words on, as few words say little about
-    their distribution.
+
+def distance_limits(signals: DataFrame, references: dict[str, dict[str, np.ndarray]]) -> dict[str, dict[str, np.ndarray]]:
+    """How far a text of each length (`_length_class`) may be from its language.
+
+    A limit lies `FENCES` times the middle half's width above the third quartile of the
+    distances of the language's own documents of that length. Equal documents count once.
+    Lengths of fewer than `LEAST` documents take the limit of the next shorter one or, below
+    the shortest, of the next longer one, widened as chance does: by the root of the ratio of
+    lengths. A language without any length of `LEAST` documents has no limits.
     """
-    references = language_references(signals)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            far = []
-            for kind in ("classes", "common"):
-                p = np.array(batch.column(kind).to_pylist(), float).reshape(batch.num_rows, -1)
-                each = [js_distance(p, r[kind]) for r in references.values()] if batch.num_rows else []
-                far.append(np.min(each, axis=0) if each else np.zeros(batch.num_rows))
-            names = [n for n in batch.schema.names if n not in ("classes", "common", "lang")]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *map(pa.array, far)], [*names, "class_distance", "common_distance"])
-
-    kept = SIGNALS.replace("lang string, ", "").split(", classes")[0]
-    near = (F.col("class_distance") <= classes_most) & ((F.col("n_words") < common_from) | (F.col("common_distance") <= common_most))
-    judged = signals.mapInArrow(run, f"{kept}, class_distance double, common_distance double")
-    return judged.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & near)
+            if batch.num_rows:
+                langs, far = np.array(batch.column("lang").to_pylist(), object), np.zeros((2, batch.num_rows))
+                for row, kind in zip(far, FENCES, strict=True):
+                    h = _histograms(batch, kind)
+                    for lang in set(langs):
+                        row[langs == lang] = js_distance(h[langs == lang], references[lang][kind])
+                yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(_length_class(batch.column("n_words").to_numpy())), *map(pa.array, far)], ["lang", "length", *FENCES])
+
+    own = signals.where(~base_failed() & F.col("lang").isin(*references)).select("lang", "n_words", *FENCES)
+    # Rounded, the different distances of a group are few, so its exact quartiles need little memory.
+    quartiles = [F.percentile(F.round(kind, 3), F.array(F.lit(0.25), F.lit(0.75))).alias(kind) for kind in FENCES]
+    spread = own.mapInArrow(run, "lang string, length long, classes double, common double").distinct().groupBy("lang", "length").agg(F.count("*").alias("n"), *quartiles)
+    known: dict[str, dict[int, dict[str, list[float]]]] = defaultdict(dict)
+    for r in spread.where(F.col("n") >= LEAST).collect():
+        known[r["lang"]][r["length"]] = r.asDict()
+    out = {}
+    for lang, lengths in known.items():
+        first = min(lengths)
+        out[lang] = {kind: np.empty(LENGTHS) for kind in FENCES}
+        for kind, fence in FENCES.items():
+            for k in range(LENGTHS):
+                low, high = lengths[max((x for x in lengths if x <= k), default=first)][kind]
+                out[lang][kind][k] = (high + fence * (high - low) + 0.001) * 2 ** (max(0, first - k) / 4)
+    return out
+
+
+def compare(signals: DataFrame, references: dict[str, dict[str, np.ndarray]], limits: dict[str, dict[str, np.ndarray]]) -> DataFrame:
+    """Signals with both distances from the language that a text fits best, and whether it is `near` it.
+
+    Documents of a language without limits are not judged by distance, nor are any when no
+    language has limits.
+    """
+    langs = list(limits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            far, near = np.zeros((2, batch.num_rows)), np.ones(batch.num_rows, bool)
+            if langs:
+                length = _length_class(batch.column("n_words").to_numpy())
+                each = np.array([[js_distance(_histograms(batch, kind), references[x][kind]) for x in langs] for kind in FENCES])
+                excess = (each / [[limits[x][kind][length] for x in langs] for kind in FENCES]).max(axis=0)
+                best, rows = excess.argmin(axis=0), np.arange(batch.num_rows)
+                unknown = [x is not None and x not in limits for x in batch.column("lang").to_pylist()]
+                far, near = each[:, best, rows], (excess[best, rows] <= 1) | unknown
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, far), pa.array(near)], [*batch.schema.names, "class_distance", "common_distance", "near"])
+
+    return signals.select(*(c.split()[0] for c in SIGNALS.split(", "))).mapInArrow(run, f"{SIGNALS}, class_distance double, common_distance double, near boolean")
+
+
+def judge(signals: DataFrame) -> DataFrame:
+    """Signals with `base_failed`, both distances and `kept`.
+
+    `signals` must be staged: it is read several times. References and limits are taken
+    twice, the second time without the documents that the first rejects, as those draw
+    their language's reference towards them.
+    """
+    references = language_references(signals)
+    limits = distance_limits(signals, references)
+    if limits:
+        references = references | language_references(compare(signals, references, limits).where("near"))
+        limits = distance_limits(signals, references)
+    judged = compare(signals, references, limits).withColumn("base_failed", base_failed())
+    return judged.withColumn("kept", ~F.col("base_failed") & F.col("near")).drop("lang", "classes", "common", "near")

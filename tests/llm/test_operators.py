@@ -112,6 +112,18 @@ def test_languages_rules_and_quality_take_odd_rows(spark, docs):
     assert len(scored) == n and all(0 < r["score"] < 1 for r in scored)
 
 
+def test_texts_without_normal_word_use_are_rejected(spark):
+    # Made-up texts: every sixth word is a common one, but none in the odd text.
+    r = random.Random(5)
+    texts = [" ".join(r.choice(rules.COMMON_WORDS[:20] if r.random() < 1 / 6 else WORDS) for _ in range(r.randint(300, 390))) for _ in range(80)]
+    odd = " ".join(r.choice(WORDS) for _ in range(350))
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate([*texts, odd])], "doc_id long, text string, lang string")
+    folder = new_run_dir(spark, "t")
+    rules.text_signals(docs).write.parquet(f"{folder}/s")
+    kept = {r["doc_id"] for r in rules.judge(spark.read.parquet(f"{folder}/s")).where("kept").collect()}
+    assert 80 not in kept and len(kept) >= 76
+
+
 def test_held_out_languages_and_leaks_on_sample_tables(spark, sf001):
     from fxloom.llm import queries
 
