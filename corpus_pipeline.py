@@ -2,6 +2,7 @@
 
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame, which is written
 and read again before the next stage. All but the last return the columns of `documents`.
+A doc_id may be null or repeated, so stages tell rows apart by their place in the files.
 """
 
 from __future__ import annotations
@@ -14,6 +15,15 @@ from fxloom.session import new_run_dir
 from fxloom.sources.tables import table_path
 
 
+#: Columns that together differ in every row: a hash of its file's path, and its number there.
+ROW = ("_file", "_row")
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Documents as read from Parquet files, with the columns `ROW`, which are the same at every reading."""
+    return docs.withColumns(dict(zip(ROW, (F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")), strict=True)))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language (null texts, texts without letters); name the others' language."""
     found = queries.language_of_table(docs, keep=tuple(docs.columns))
@@ -21,9 +31,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest doc_id."""
-    found = simhash.near_duplicates(docs, new_run_dir(spark, "simhash"))
-    return docs.join(found.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicates, keep one row, with the smallest doc_id."""
+    rows = with_row_key(docs)
+    return rows.join(simhash.one_of_each(rows, new_run_dir(spark, "simhash"), ROW), [*ROW], "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

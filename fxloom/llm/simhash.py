@@ -14,7 +14,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxloom.llm.components import connected_components
@@ -47,15 +47,16 @@ def fingerprint(text: str | None, width: int = 4, seed: int = 42) -> int:
     return int.from_bytes(bits.tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
-    """doc_id and the fingerprint of every whole text, as a signed long."""
+def fingerprints(docs: DataFrame, width: int = 4, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the long columns `keep` and the fingerprint of every whole text, as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), width) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "bits"])
+            found = np.array([fingerprint(t.as_py(), width) for t in batch.column(batch.num_columns - 1)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found.view(np.int64))], [*names, "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, bits long")
+    names = ["doc_id", *keep]
+    return docs.select(*(F.col(c).cast("long") for c in names), F.col("text").cast("string")).mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "bits"]))
 
 
 def block_masks(distance: int, blocks: int) -> list[int]:
@@ -115,6 +116,15 @@ def close_links(distinct: DataFrame, distance: int = 4, blocks: int = 7) -> Data
     return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct()
 
 
+def _rooted(rows: DataFrame, least: Column, folder: str, distance: int) -> DataFrame:
+    """Each fingerprint (bits) of `rows` with its least row, their number n and, if it has links, its component's root."""
+    nodes = rows.groupBy("bits").agg(F.min(least).alias("least"), F.count("*").alias("n"))
+    linked = connected_components(close_links(nodes.select("bits"), distance), folder)
+    ends = linked.select(F.col("a").alias("bits"), F.col("b").alias("root"))
+    roots = ends.unionByName(linked.select(F.col("b").alias("bits"), F.col("b").alias("root")).distinct())
+    return nodes.join(roots, "bits", "left")
+
+
 def near_duplicates(docs: DataFrame, folder: str, distance: int = 4, width: int = 4) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every document.
 
@@ -126,13 +136,21 @@ def near_duplicates(docs: DataFrame, folder: str, distance: int = 4, width: int
     spark = docs.sparkSession
     fingerprints(docs, width).write.parquet(f"{folder}/bits")
     rows = spark.read.parquet(f"{folder}/bits")
-    nodes = rows.groupBy("bits").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
-    linked = connected_components(close_links(nodes.select("bits"), distance), folder)
-    ends = linked.select(F.col("a").alias("bits"), F.col("b").alias("root"))
-    roots = ends.unionByName(linked.select(F.col("b").alias("bits"), F.col("b").alias("root")).distinct())
-    known = nodes.join(roots, "bits", "left").where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "bits"))
+    known = _rooted(rows, F.col("doc_id"), folder, distance).where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "bits"))
     known.select("bits", "root", "least").write.parquet(f"{folder}/known")
     known = spark.read.parquet(f"{folder}/known")
     named = spread_join(known, known.groupBy("root").agg(F.min("least").alias("component_id")), ["root"], "inner")
     out = spread_join(rows, named.select("bits", "component_id"), ["bits"])
     return out.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, folder: str, key: tuple[str, ...], distance: int = 4, width: int = 4) -> DataFrame:
+    """The `key` of one row of every component of near-duplicates.
+
+    `key` names long columns that together differ in every row; doc_id need not. The row
+    with the smallest doc_id stays, one without doc_id only if no other has any.
+    """
+    fingerprints(docs, width, key).write.parquet(f"{folder}/bits")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *key)
+    rooted = _rooted(docs.sparkSession.read.parquet(f"{folder}/bits"), order, folder, distance)
+    return rooted.groupBy(F.coalesce("root", "bits")).agg(F.min("least").alias("least")).select(*(F.col(f"least.{c}").alias(c) for c in key))

@@ -10,6 +10,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fxloom.llm import chat, decontaminate, language, packing, quality, rules, simhash, substrings, token_files, warc
 from fxloom.llm.tokens import tokenizer_path, word_ids
 from fxloom.session import new_run_dir
@@ -150,3 +151,29 @@ def test_chats_end_up_legal_across_tasks(spark):
         assert order == ["user", "assistant"] * (len(order) // 2) and text.count("<|im_end|>\n") == text.count("<|im_start|>")
         assert [r["text"] for r in rows if "insert" not in r["repair"]] == [t[3] or "" for t in turns if t[0] == conv]
     assert chat.repair(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+@pytest.fixture
+def corpus(spark, tmp_path):
+    """Runs the pipeline over 40 made-up documents and others; gives the doc_ids and numbers of tokens that are left."""
+    r = random.Random(3)
+    texts = [" ".join(r.choice(WORDS) for _ in range(200)) for _ in range(43)]
+
+    def run(others):
+        rows = [(k, t, "en", "x", len(t)) for k, t in [*enumerate(texts[:40]), *others]]
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+        spark.createDataFrame([(1, texts[42])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+        left = Counter()
+        for row in corpus_pipeline.run(spark, str(tmp_path)).collect():
+            left[row["doc_id"]] += row["length"]
+        return left
+
+    encode = word_ids(tokenizer_path()).encode
+    return texts, run, lambda *found: sum(len(encode(t)) // 4 + 1 for t in found)
+
+
+def test_pipeline_keeps_one_of_repeated_rows_and_copies_without_id(corpus):
+    texts, run, tokens = corpus
+    # Row 0 is delivered twice, text 1 again without an id, text 40 twice without any; text 41 shares the id of a copy.
+    left = run([(0, texts[0]), (None, texts[1]), (None, texts[40]), (None, texts[40]), (50, texts[2]), (50, texts[41])])
+    assert left == {k: tokens(texts[k]) for k in range(40)} | {None: tokens(texts[40]), 50: tokens(texts[41])}
