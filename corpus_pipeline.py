@@ -43,9 +43,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop the rows that hold a benchmark item."""
+    rows = with_row_key(docs)
+    leaks = decontaminate.find_leaks(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), keep=ROW)
+    return rows.join(leaks.select(*ROW).distinct(), [*ROW], "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -99,7 +99,11 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, list[str]]]
         yield held
 
 
-def _find(docs: DataFrame, block: list[tuple[int | None, list[str]]], least: float) -> DataFrame:
+def _columns(keep: tuple[str, ...]) -> str:
+    return ", ".join([ROWS, *(f"{c} long" for c in keep)])
+
+
+def _find(docs: DataFrame, block: list[tuple[int | None, list[str]]], least: float, keep: tuple[str, ...]) -> DataFrame:
     vocabulary = {w: i for i, w in enumerate(sorted({w for _, words in block for w in words}))}
     items = [np.array([vocabulary[w] for w in words], np.int64) for _, words in block]
     counts = word_counts(docs, vocabulary)
@@ -128,21 +132,25 @@ def _find(docs: DataFrame, block: list[tuple[int | None, list[str]]], least: flo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc.as_py(), *m) for doc, text in zip(batch.column(0), batch.column(1), strict=True) for m in matches(text.as_py())]
+            rows = [(k, *m) for k, text in enumerate(batch.column(batch.num_columns - 1)) for m in matches(text.as_py())]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], [c.split()[0] for c in ROWS.split(", ")])
+                of, *found = (pa.array(c) for c in zip(*rows, strict=True))
+                doc, *kept = (c.take(of) for c in batch.columns[:-1])
+                yield pa.RecordBatch.from_arrays([doc, *found, *kept], columns)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ROWS)
+    columns = [*(c.split()[0] for c in ROWS.split(", ")), *keep]
+    return docs.select(*(F.col(c).cast("long") for c in ("doc_id", *keep)), F.col("text").cast("string")).mapInArrow(run, _columns(keep))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, keep: tuple[str, ...] = ()) -> DataFrame:
     """Documents that hold a benchmark item, with the best alignment's score and words.
 
     The score is the alignment's share of a perfect copy's. Null and empty texts match
-    nothing, nor do items of fewer than three words.
+    nothing, nor do items of fewer than three words. The long columns `keep` of the documents
+    come along.
     """
-    found = [_find(docs, block, least) for block in _blocks(benchmark)]
-    out = docs.sparkSession.createDataFrame([], ROWS)
+    found = [_find(docs, block, least, keep) for block in _blocks(benchmark)]
+    out = docs.sparkSession.createDataFrame([], _columns(keep))
     for x in found:
         out = x if out is None or len(found) == 1 else out.unionByName(x)
     return out

@@ -157,12 +157,12 @@ def test_chats_end_up_legal_across_tasks(spark):
 def corpus(spark, tmp_path):
     """Runs the pipeline over 40 made-up documents and others; gives the doc_ids and numbers of tokens that are left."""
     r = random.Random(3)
-    texts = [" ".join(r.choice(WORDS) for _ in range(200)) for _ in range(43)]
+    texts = [" ".join(r.choice(WORDS) for _ in range(200)) for _ in range(44)]
 
     def run(others):
         rows = [(k, t, "en", "x", len(t)) for k, t in [*enumerate(texts[:40]), *others]]
         spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
-        spark.createDataFrame([(1, texts[42])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+        spark.createDataFrame([(1, texts[42]), (2, texts[43])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
         left = Counter()
         for row in corpus_pipeline.run(spark, str(tmp_path)).collect():
             left[row["doc_id"]] += row["length"]
@@ -177,3 +177,10 @@ def test_pipeline_keeps_one_of_repeated_rows_and_copies_without_id(corpus):
     # Row 0 is delivered twice, text 1 again without an id, text 40 twice without any; text 41 shares the id of a copy.
     left = run([(0, texts[0]), (None, texts[1]), (None, texts[40]), (None, texts[40]), (50, texts[2]), (50, texts[41])])
     assert left == {k: tokens(texts[k]) for k in range(40)} | {None: tokens(texts[40]), 50: tokens(texts[41])}
+
+
+def test_pipeline_drops_leaks_without_id_and_no_others(corpus):
+    texts, run, tokens = corpus
+    # Texts 42 and 43 are the benchmark's: one leaked without an id, one under the id of row 0.
+    left = run([(None, texts[40] + " " + texts[42]), (0, texts[43] + " " + texts[41])])
+    assert left == {k: tokens(texts[k]) for k in range(40)}
