@@ -36,7 +36,7 @@ def features(text: str | None) -> set[str]:
     size = max(1, len(text))
     out.add(f" words {len(words).bit_length()}")
     out.add(f" different {10 * len(out) // max(1, len(words))}")
-    out.add(f" upper {10 * sum(map(str.isupper, text[:: max(1, size // 400)])) // min(size, 400)}")
+    out.add(f" upper {10 * sum(map(str.isupper, text)) // size}")
     out.add(f" symbols {min(9, 50 * sum(map(text.count, '#*$%&|!')) // size)}")
     return out
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from fxloom.llm import chat, decontaminate, huffman, packing, rules, simhash, substrings, suffixes
+from fxloom.llm import chat, decontaminate, huffman, packing, quality, rules, simhash, substrings, suffixes
 from fxloom.llm.tokens import WordIds, tokenizer_path
 
 
@@ -141,3 +141,8 @@ def test_cheapest_roles_equal_trying_all_ways():
         cost = lambda path: sum(chat._table(x)[a, b] for x, a, b in zip(roles, path, path[1:], strict=False)) + chat.END[path[-1]]
         best = min(cost((0, *p)) for p in product((1, 2, 3), repeat=len(roles)))
         assert cost(chat.cheapest_roles(roles)) == best
+
+
+def test_share_of_capitals_is_the_whole_texts():
+    for text in ("aB" * 399, "a" * 900 + "B" * 100, "aB" * 1000):
+        assert f" upper {10 * text.count('B') // len(text)}" in quality.features(text)
