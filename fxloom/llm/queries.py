@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxloom.llm import chat, decontaminate, language, packing, quality, rules, simhash, substrings, token_files, warc
+from fxloom.llm import chat, decontaminate, language, lines, packing, periods, quality, resample, rules, simhash, substrings, token_files, warc
 from fxloom.llm.tokens import tokenizer_path
 from fxloom.session import new_run_dir
 from fxloom.sources.tables import table_path
@@ -96,3 +96,33 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur elsewhere too."""
     return substrings.remove_repeats(_documents(spark, root).select("doc_id", "text"), new_run_dir(spark, "repeats"))
+
+
+def without_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines every document loses because 10 or more documents have them, and a digest of the rest."""
+    left = lines.drop_common_lines(_documents(spark, root), min_docs=10)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts, with every document's score."""
+    target = spark.read.parquet(table_path(root, "benchmark"))
+    return resample.resample(_documents(spark, root), target, new_run_dir(spark, "resample"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """For every text its number of periodic runs, the longest one, and digests of all runs and of the text without repeats."""
+    found = periods.collapse_repeats(docs)
+    # The greatest length wins, then the smallest start, then the smallest period.
+    top = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return found.withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("top.start")).alias("start"),
+        F.col("top.length").alias("length"),
+        (-F.col("top.period")).alias("period"),
+        F.expr("1000 * top.length div -top.period").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(listed, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
