@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BITS = 13
 UNKNOWN = "und"
@@ -71,8 +72,8 @@ def mixture(grams: np.ndarray, model: np.ndarray, rounds: int = 12) -> tuple[np.
 def infer(text: str | None, langs: list[str], model: np.ndarray, penalty: float = 4.0) -> tuple[str, float, dict[str, float]]:
     """The main language of a text, its proportion, and the proportions of all chosen ones.
 
-    Languages leave the full mixture, the smallest first, for as long as the penalised
-    likelihood grows. The penalty of a language is `penalty` times the log of the text's
+    From the language with the greatest share in the full mixture on, the next ones join for
+    as long as the penalised likelihood grows. The penalty of a language is `penalty` times the log of the text's
     trigrams. Without letters or languages the answer is `und`, 0 and no proportions.
     """
     if not langs or not has_letters(text):
@@ -102,6 +103,6 @@ def identify(docs: DataFrame, langs: list[str], model: np.ndarray, keep: tuple[s
             columns.append(pa.array([list(x[2].items()) for x in found], pa.map_(pa.string(), pa.float64())))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*batch.schema.names[:-1], "lang_pred", "score", "mixture"])
 
-    rows = docs.select(*keep, F.col("text").cast("string").alias("_text"))
-    schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
-    return rows.mapInArrow(run, f"{schema}, lang_pred string, score double, mixture map<string,double>")
+    rows = docs.select(*keep, F.col("text").cast("string"))
+    found = StructType.fromDDL("lang_pred string, score double, mixture map<string,double>")
+    return rows.mapInArrow(run, StructType([*docs.select(*keep).schema.fields, *found.fields]))

@@ -1,8 +1,8 @@
 """Remove long strings that occur more than once anywhere in a corpus.
 
 Suffix arrays decide which strings repeat, and anchors bring together what they have to
-sort. Among the sub-strings of `GRAM` bytes in a string of `width` bytes, the one with the
-least hash is its anchor, so equal strings have equal anchors. Neighbouring strings mostly
+sort. Among the grams (sub-strings of about half the width) in a string of `width` bytes, the
+one with the least hash is its anchor, so equal strings have equal anchors. Neighbouring strings mostly
 share theirs, and the stretch that such a run covers is a context. A context whose anchor is
 unique holds no repeat. Equal contexts are counted, not gathered. Only different contexts
 around one anchor go to a suffix array.
@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 
 from fxloom.llm.suffixes import repeated_runs
 
+#: Bytes of a gram, at most.
 GRAM = 192
 #: Bytes of one text, and of several small ones, that are hashed at once.
 SEGMENT, BLOCK = 1 << 20, 1 << 17
 #: Bytes that one suffix array sorts.
 BUCKET = 1 << 18
+#: Columns that tell what happened to a text.
+RESULT = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
 #: Different contexts of one anchor beyond which their strings are counted by hash.
 CROWD = 1000
 
@@ -42,13 +45,18 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return h
 
 
-def gram_hashes(raw: bytes) -> np.ndarray:
-    """A 64-bit hash of each sub-string of GRAM bytes, by doubling."""
+def gram_size(width: int) -> int:
+    """Longer grams repeat less often by chance, but leave fewer places for an anchor."""
+    return min(GRAM, 12 * width // 25)
+
+
+def gram_hashes(raw: bytes, gram: int = GRAM) -> np.ndarray:
+    """A 64-bit hash of each sub-string of `gram` bytes, at least 8, by doubling."""
     h = np.ndarray((max(0, len(raw) - 7),), "<u8", raw, strides=(1,)).astype(np.uint64)
     h = _mix(h, h >> np.uint64(32))
     size = 8
-    while size < GRAM:
-        step = min(size, GRAM - size)
+    while size < gram:
+        step = min(size, gram - size)
         h = _mix(h[: len(h) - step], h[step:])
         size += step
     return h
@@ -77,8 +85,8 @@ def _runs(parts: list[tuple[int, int, bytes]], width: int) -> tuple[np.ndarray,
     texts, lows, raws = zip(*parts, strict=True)
     joined, size = b"".join(raws), np.array([len(r) for r in raws])
     begin = np.cumsum(size) - size
-    h = gram_hashes(joined)
-    span = width - GRAM + 1
+    h = gram_hashes(joined, gram_size(width))
+    span = width - gram_size(width) + 1
     n = len(h) - span + 1
     # The place in the low bits makes the least number the first place with the least hash.
     packed = (h & ~np.uint64(0x3FFFFF)) | np.arange(len(h), dtype=np.uint64)
@@ -200,7 +208,7 @@ def _count_strings(needed: DataFrame, width: int) -> DataFrame:
                 both = [pa.array([x] * len(k), pa.int64()) for x in (anchor, ctx)]
                 yield pa.RecordBatch.from_arrays([*both, pa.array(k, pa.int64()), pa.array([xxhash.xxh3_128_digest(raw[i : i + width]) for i in k], pa.binary())], ["anchor", "ctx", "start", "string"])
 
-    each = needed.dropDuplicates(["anchor", "ctx"]).mapInArrow(_joined(run), "anchor long, ctx long, start long, string binary")
+    each = needed.mapInArrow(_joined(run), "anchor long, ctx long, start long, string binary")
     counts = each.groupBy("string").agg(F.count("*").alias("times")).where("times > 1")
     # Neighbouring starts differ from their rank in the context by the same number.
     rank = F.row_number().over(Window.partitionBy("anchor", "ctx").orderBy("start"))
@@ -208,31 +216,48 @@ def _count_strings(needed: DataFrame, width: int) -> DataFrame:
     return runs.agg(F.min("start").alias("first"), F.count("*").alias("many")).drop("run")
 
 
-def remove_repeats(docs: DataFrame, folder: str, width: int = 400, with_text: bool = False) -> DataFrame:
+def spare_short_runs(raw: bytes, gone: np.ndarray, min_words: int) -> None:
+    """Unmark those runs of bytes to remove that hold fewer than `min_words` whole words."""
+
+    def in_word(at: int) -> bool:
+        return 0 < at < len(raw) and not any(c in b" \t\n\x0b\x0c\r" for c in raw[at - 1 : at + 1])
+
+    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).tolist()
+    for a, b in zip(edges[::2], edges[1::2], strict=True):
+        if len(raw[a:b].split()) - in_word(a) - in_word(b) < min_words:
+            gone[a:b] = False
+
+
+def remove_repeats(docs: DataFrame, folder: str, width: int = 400, with_text: bool = False, min_words: int = 0) -> DataFrame:
     """Remove each byte of a string of `width` bytes that also starts anywhere else in the corpus.
 
     Texts are UTF-8, a null text is empty, and no string crosses texts. Strings are judged
     on the input. Every row of `docs` stays, with all of its columns but `text`, and gets
-    n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256; `with_text` adds the
-    remaining text, without letters that lost some of their bytes. Rows with equal texts
-    count as repeats of each other. Work tables are kept in `folder`.
+    n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256, in place of any
+    columns that have these names already; `with_text` adds the remaining text, without letters that lost some of their bytes. Rows with equal texts
+    count as repeats of each other. Runs of fewer than `min_words` whole words stay. `width`
+    is at least 17. Work tables are kept in `folder`.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # A text is known by its hash and its size.
-    named = docs.withColumns({"text": text, "tid": F.xxhash64(text), "size": F.octet_length(text).cast("long")})
+    rest = F.struct(*(docs[f"`{c}`"] for c in docs.columns if c not in (*RESULT, "text")))
+    named = docs.select(rest.alias("rest"), text.alias("text"), F.xxhash64(text).alias("tid"), F.octet_length(text).cast("long").alias("size"))
 
     def staged(df: DataFrame, name: str) -> DataFrame:
         df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     listed = staged(_list_contexts(named, width), "contexts")
-    by_context = listed.groupBy("anchor", "ctx").agg(F.count("*").alias("times"))
+    # One place stands for all that have the same context: only it is read for the suffix arrays.
+    place = F.xxhash64("tid", "size", "at")
+    by_context = listed.groupBy("anchor", "ctx").agg(F.count("*").alias("times"), F.min(place).alias("home"))
     by_anchor = by_context.groupBy("anchor").agg(F.sum("times").alias("all"), F.count("*").alias("kinds")).where("all > 1")
     repeated = staged(by_context.join(by_anchor.drop("all"), "anchor"), "repeated")
     found = staged(listed.dropDuplicates(["tid", "size", "at"]).join(repeated, ["anchor", "ctx"]), "found")
 
-    lists = found.groupBy("tid", "size").agg(F.collect_list(F.struct("at", "n", "anchor", "ctx", "off", "kinds")).alias("contexts"))
+    needed_at = found.withColumn("kinds", F.when(place == F.col("home"), F.col("kinds")).otherwise(0))
+    lists = needed_at.groupBy("tid", "size").agg(F.collect_list(F.struct("at", "n", "anchor", "ctx", "off", "kinds")).alias("contexts"))
     texts = staged(named.select("tid", "size", "text").join(lists, ["tid", "size"]).dropDuplicates(["tid", "size"]), "texts")
 
     def needed(crowded: bool) -> DataFrame:
@@ -256,12 +281,15 @@ def remove_repeats(docs: DataFrame, folder: str, width: int = 400, with_text: bo
         for batch in batches:
             rows = []
             for text, parts in zip(batch.column(2), batch.column(3), strict=True):
-                raw = np.frombuffer(text.as_py().encode(), np.uint8)
+                text = text.as_py().encode()
+                raw = np.frombuffer(text, np.uint8)
                 edge = np.zeros(len(raw) + 1, np.int64)
                 at, n = (c.to_numpy() for c in parts.values.flatten())
                 np.add.at(edge, at, 1)
                 np.subtract.at(edge, at + n + width - 1, 1)
                 gone = np.cumsum(edge[:-1]) > 0
+                if min_words:
+                    spare_short_runs(text, gone, min_words)
                 left = raw[~gone].tobytes()
                 rows.append((int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), sha256(left).hexdigest(), left.decode(errors="ignore") if with_text else None))
             if rows:
@@ -271,12 +299,8 @@ def remove_repeats(docs: DataFrame, folder: str, width: int = 400, with_text: bo
     results = staged(
         texts.select("tid", "size", "text").join(spans, ["tid", "size"]).mapInArrow(cut, "tid long, size long, n_removed long, n_spans long, kept_sha256 string, kept string"), "results"
     )
-    plain = named.withColumn("_sha", F.sha2("text", 256))
-    plain = plain if with_text else plain.drop("text")
-    out = plain.join(results, ["tid", "size"], "left").withColumns({
-        "n_bytes": F.col("size"), "n_removed": F.coalesce("n_removed", F.lit(0).cast("long")), "n_spans": F.coalesce("n_spans", F.lit(0).cast("long")),
-        "kept_sha256": F.coalesce("kept_sha256", "_sha"),
-    })
-    if with_text:
-        out = out.withColumn("text", F.coalesce("kept", "text"))
-    return out.drop("tid", "size", "_sha", "kept")
+    plain = named.withColumn("whole_sha256", F.sha2("text", 256))
+    out = (plain if with_text else plain.drop("text")).join(results, ["tid", "size"], "left")
+    columns = [F.col("size").alias("n_bytes"), *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_removed", "n_spans"))]
+    columns.append(F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
+    return out.select("rest.*", *columns, *([F.coalesce("kept", "text").alias("text")] if with_text else []))

@@ -1,6 +1,6 @@
 """Compressed token-id files: written in document order, read back by block.
 
-Each task writes one file, and a file holds one range of doc_id. A file is a series of
+Each task writes one file, and a file holds one range of the documents. A file is a series of
 sections, each a little-endian header (mark, documents, ids, 32-bit words), the documents'
 ids and lengths, the bit offset of each block of ids, and the Huffman-coded ids. The code
 comes from the counts of the whole corpus and lies once in the folder.
@@ -81,7 +81,8 @@ def count_ids(encoded: DataFrame) -> np.ndarray:
 def write_files(encoded: DataFrame, folder: str) -> list[tuple[str, int]]:
     """Write the ids of all documents in ascending doc_id order; the files and their id counts.
 
-    A null doc_id comes first. Rows that share a doc_id stay next to each other.
+    A null doc_id comes first. Rows that share a doc_id stay next to each other, in the order
+    of a hash of their ids (column tie), so that several tasks can share them.
     """
     lengths = huffman.code_lengths(count_ids(encoded))
     with finished_file(folder, CODE) as out:
@@ -112,7 +113,7 @@ def write_files(encoded: DataFrame, folder: str) -> list[tuple[str, int]]:
                 out.write(b"".join(section(held, codes)))
         yield pa.RecordBatch.from_pydict({"part": [part], "name": [name], "n": [total + size]})
 
-    files = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, "part long, name string, n long")
+    files = encoded.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").mapInArrow(run, "part long, name string, n long")
     return [(r["name"], r["n"]) for r in sorted(files.collect(), key=lambda r: r["part"])]  # a row for each file
 
 
@@ -175,5 +176,5 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     them and tokenizing is the dearest step. An empty table gives files without documents.
     """
     staged = f"{folder}/ids"
-    encode_documents(docs, tokenizer, end_id).write.option("compression", "zstd").parquet(staged)
+    encode_documents(docs, tokenizer, end_id).withColumn("tie", F.xxhash64("ids")).write.option("compression", "zstd").parquet(staged)
     return write_files(docs.sparkSession.read.parquet(staged), folder)

@@ -184,3 +184,53 @@ def test_pipeline_drops_leaks_without_id_and_no_others(corpus):
     # Texts 42 and 43 are the benchmark's: one leaked without an id, one under the id of row 0.
     left = run([(None, texts[40] + " " + texts[42]), (0, texts[43] + " " + texts[41])])
     assert left == {k: tokens(texts[k]) for k in range(40)}
+
+
+CLASHING = ("score", "mixture", "lang_pred", "_text", "size", "tid", "kept", "n_removed", "_sha", "rest", "row", "doc", "_file", "_row", "bits", "at")
+
+
+def test_stages_take_columns_of_any_name(spark, tmp_path):
+    rows = [(k, " ".join(R.choice(WORDS) for _ in range(90)), "en", "x", 5, *range(len(CLASHING))) for k in range(12)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{c}` int" for c in CLASHING)
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{k}")
+        docs = spark.read.parquet(f"{tmp_path}/{k}")
+        assert docs.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"]
+        assert {tuple(r)[5:] for r in docs.collect()} == {tuple(range(len(CLASHING)))} and docs.count() == 12
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == 12
+
+
+def test_passages_of_over_50_words_are_cut_and_shorter_ones_stay(spark, tmp_path):
+    r = random.Random(8)
+    prose = lambda n: " ".join(r.choice(WORDS) for _ in range(n))
+    long, short = prose(52), prose(40)
+    texts = [f"{prose(60)} {long} {prose(60)}", f"{prose(30)} {long} {prose(30)}", f"{prose(60)} {short} {prose(60)}", f"{short} {prose(60)}", prose(80)]
+    docs = spark.createDataFrame([(k, t, "en", "x", len(t)) for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    left = {d["doc_id"]: d for d in corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect()}
+    assert all(long[20:-20] not in left[k]["text"] and len(left[k]["text"].split()) <= len(texts[k].split()) - 50 for k in (0, 1))
+    assert [left[k]["text"] for k in (2, 3, 4)] == texts[2:] and left[0]["n_chars"] == len(left[0]["text"])
+
+
+@pytest.mark.parametrize("width", [17, 60, 200])
+def test_shorter_strings_are_removed_as_by_counting(spark, width):
+    r = random.Random(width)
+    part = "".join(r.choice("abcdefgh ") for _ in range(2 * width))
+    texts = [part, part[: width + 3] + "é!", "zz" + part[5 : width + 5], "y" * (3 * width), part[:width], "q" + part[: width - 1]]
+    n = Counter(t.encode()[i : i + width] for t in texts for i in range(len(t.encode()) - width + 1))
+    got = {x["k"]: x for x in substrings.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "k int, text string"), new_run_dir(spark, "t"), width).collect()}
+    for k, t in enumerate(texts):
+        gone = np.zeros(len(t.encode()), bool)
+        for i in range(len(gone) - width + 1):
+            gone[i : i + width] |= n[t.encode()[i : i + width]] > 1
+        assert got[k]["n_removed"] == gone.sum()
+
+
+def test_store_addresses():
+    from fxloom.llm.files import arrow_uri
+
+    assert arrow_uri("s3a://bucket/a") == "s3://bucket/a" and arrow_uri("/tmp/a") == "/tmp/a" and arrow_uri("file:/tmp/a") == "file:/tmp/a"
+    with pytest.raises(ValueError, match="dbfs"):
+        arrow_uri("dbfs:/a")
