@@ -18,35 +18,47 @@ from fxloom.sources.tables import table_path
 #: Columns that together differ in every row: a hash of its file's path, and its number there.
 ROW = ("_file", "_row")
 
+#: A repeated passage has at least this many bytes and words.
+PASSAGE_BYTES, PASSAGE_WORDS = 200, 51
+
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Documents as read from Parquet files, with the columns `ROW`, which are the same at every reading."""
-    return docs.withColumns(dict(zip(ROW, (F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")), strict=True)))
+    """doc_id, text, all columns as one (doc) and `ROW`, which is the same at every reading of the Parquet files."""
+    place = (F.xxhash64("_metadata.file_path").alias(ROW[0]), F.col("_metadata.row_index").alias(ROW[1]))
+    return docs.select("doc_id", "text", F.struct("*").alias("doc"), *place)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language (null texts, texts without letters); name the others' language."""
-    found = queries.language_of_table(docs, keep=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    whole = docs.select("doc_id", "text", "lang", F.struct("*").alias("doc"))
+    found = queries.language_of_table(whole, keep=("doc",)).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep one row, with the smallest doc_id."""
     rows = with_row_key(docs)
-    return rows.join(simhash.one_of_each(rows, new_run_dir(spark, "simhash"), ROW), [*ROW], "left_semi").select(*docs.columns)
+    return rows.join(simhash.one_of_each(rows, new_run_dir(spark, "simhash"), ROW), [*ROW], "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur more than once; drop documents of which nothing is left."""
-    cut = substrings.remove_repeats(docs, new_run_dir(spark, "repeats"), with_text=True)
-    return cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Cut passages of over 50 words that occur more than once; drop documents of which nothing is left.
+
+    A passage is a run of bytes of which each lies in a string of 200 bytes that starts
+    elsewhere too. 51 words with their spaces nearly always have that many bytes, as words
+    of three letters do; runs of fewer words, such as notices of a line, stay.
+    """
+    whole = docs.select("text", F.struct("*").alias("doc"))
+    cut = substrings.remove_repeats(whole, new_run_dir(spark, "repeats"), PASSAGE_BYTES, with_text=True, min_words=PASSAGE_WORDS)
+    left = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return left.select(F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long")).alias("doc")).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold a benchmark item."""
     rows = with_row_key(docs)
     leaks = decontaminate.find_leaks(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), keep=ROW)
-    return rows.join(leaks.select(*ROW).distinct(), [*ROW], "left_anti").select(*docs.columns)
+    return rows.join(leaks.select(*ROW).distinct(), [*ROW], "left_anti").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
