@@ -142,10 +142,11 @@ def _find(docs: DataFrame, block: list[tuple[int | None, list[str]]], least: flo
     return docs.select(*(F.col(c).cast("long") for c in ("doc_id", *keep)), F.col("text").cast("string")).mapInArrow(run, _columns(keep))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, keep: tuple[str, ...] = ()) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.4, keep: tuple[str, ...] = ()) -> DataFrame:
     """Documents that hold a benchmark item, with the best alignment's score and words.
 
-    The score is the alignment's share of a perfect copy's. Null and empty texts match
+    The score is the alignment's share of a perfect copy's. A copy with three words in ten
+    replaced scores 0.55 on average; unrelated texts reach 0.35 at most. Null and empty texts match
     nothing, nor do items of fewer than three words. The long columns `keep` of the documents
     come along.
     """

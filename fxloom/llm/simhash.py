@@ -4,12 +4,15 @@ By the pigeonhole principle, fingerprints of 64 bits in 7 blocks that differ in
 bits share at least 3 whole blocks. So each fingerprint goes to one group for every choice
 of 3 blocks, and only members of a group are compared. Equal fingerprints are compared
 once, and a group gives at most one link for each member, not all its pairs.
+
+Members of a crowded group are dealt once more, by the same principle over the bits that the
+group leaves open. No more than 2^21 different fingerprints can share a group then.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,9 @@ from fxloom.llm.components import connected_components
 from fxloom.llm.skew import spread_join
 
 _FOLD = bytes(c | 32 if 65 <= c <= 90 else c for c in range(256))
+#: Fingerprints of one group beyond which it is split.
+CROWD = 1 << 17
+
 _LANES = np.uint64(0x0101010101010101)
 
 
@@ -59,10 +65,14 @@ def fingerprints(docs: DataFrame, width: int = 4, keep: tuple[str, ...] = ()) ->
     return docs.select(*(F.col(c).cast("long") for c in names), F.col("text").cast("string")).mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "bits"]))
 
 
-def block_masks(distance: int, blocks: int) -> list[int]:
-    """Masks, as signed longs, of all choices of the blocks that close fingerprints must share."""
-    edges = [64 * k // blocks for k in range(blocks + 1)]
-    each = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:], strict=False)]
+def block_masks(distance: int, blocks: int, shared: int = 0) -> list[int]:
+    """Masks, as signed longs, of all choices of the blocks that close fingerprints must share.
+
+    The blocks part the bits that are not in the mask `shared`.
+    """
+    places = [b for b in range(64) if not shared >> b & 1]
+    edges = [len(places) * k // blocks for k in range(blocks + 1)]
+    each = [sum(1 << b for b in places[a:b]) for a, b in pairwise(edges)]
     masks = [sum(c) for c in combinations(each, blocks - distance)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
@@ -88,38 +98,75 @@ def group_links(members: np.ndarray, distance: int) -> Iterator[tuple[int, int]]
         yield from ((member, least) for member in reached if member != least)
 
 
-def close_links(distinct: DataFrame, distance: int = 4, blocks: int = 7) -> DataFrame:
-    """Links (a, b) between different fingerprints (column bits) that join the same ones as all close pairs."""
-    keys = F.array(*(F.xxhash64(F.lit(k), F.col("bits").bitwiseAND(F.lit(m))) for k, m in enumerate(block_masks(distance, blocks))))
-    dealt = distinct.select(F.explode(keys).alias("key"), "bits")
+def _links_in_groups(dealt: DataFrame, distance: int, crowd: int | None) -> DataFrame:
+    """Links (a, b) within the groups of `dealt` (key, bits); members (a) of groups of over `crowd` come with their key instead."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest_key, rest = np.empty(0, np.int64), np.empty(0, np.int64)
+        rest_key, rest, crowded = np.empty(0, np.int64), np.empty(0, np.int64), None
         for batch in batches:
-            if not batch.num_rows:
+            key, bits = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            if crowded is not None:
+                more = int(np.searchsorted(key, crowded, "right"))
+                yield rows(bits[:more], None, key[:more])
+                key, bits = key[more:], bits[more:]
+            if not len(key):
                 continue
-            key = np.concatenate([rest_key, batch.column(0).to_numpy()])
-            bits = np.concatenate([rest, batch.column(1).to_numpy()])
+            key, bits, crowded = np.concatenate([rest_key, key]), np.concatenate([rest, bits]), None
             last = int(np.searchsorted(key, key[-1]))  # the last group may go on in the next batch
-            yield from links(key[:last], bits[:last])
+            yield links(key[:last], bits[:last])
             rest_key, rest = key[last:], bits[last:]
-        yield from links(rest_key, rest)
+            if crowd is not None and len(rest) > crowd:
+                yield rows(rest, None, rest_key)
+                crowded, rest_key, rest = rest_key[0], rest_key[:0], rest[:0]
+        yield links(rest_key, rest)
 
-    def links(key: np.ndarray, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def links(key: np.ndarray, bits: np.ndarray) -> pa.RecordBatch:
         edges = np.flatnonzero(np.diff(key, prepend=key[:1] - 1, append=key[-1:] + 1)) if len(key) else np.empty(0, int)
         wide = np.flatnonzero(np.diff(edges) > 1)
         found = {pair for a, b in zip(edges[wide].tolist(), edges[wide + 1].tolist(), strict=True) for pair in group_links(bits[a:b], distance)}
-        if found:
-            a, b = zip(*found, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        return rows(*(zip(*found, strict=True) if found else ((), ())), None)
+
+    def rows(a, b, key) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.nulls(len(a), pa.int64()) if x is None else pa.array(x, pa.int64()) for x in (a, b, key)], ["a", "b", "key"])
+
+    return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long, key long")
+
+
+def _dealt_again(crowded: DataFrame, distance: int, blocks: int) -> DataFrame:
+    """Members (a) of crowded groups (key) in groups that share further blocks."""
+    finer = np.array([block_masks(distance, blocks, m) for m in block_masks(distance, blocks)])
 
-    return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits, key = (c.to_numpy() for c in batch.columns)
+            masked = (bits[:, None] & finer[key & 63]).view(np.uint64)
+            parts = (masked ^ masked >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + key[:, None].view(np.uint64) + np.arange(finer.shape[1], dtype=np.uint64)
+            parts = (parts ^ parts >> np.uint64(29)) * np.uint64(0xC2B2AE3D27D4EB4F)
+            yield pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64).ravel()), pa.array(np.repeat(bits, finer.shape[1]))], ["key", "bits"])
+
+    return crowded.select("a", "key").mapInArrow(run, "key long, bits long")
+
+
+def close_links(distinct: DataFrame, folder: str, distance: int = 4, blocks: int = 7, crowd: int = CROWD) -> DataFrame:
+    """Links (a, b) between different fingerprints (column bits) that join the same ones as all close pairs.
+
+    There may be 64 choices of shared blocks at most. Links are kept in `folder`.
+    """
+    # The low bits of a key tell which blocks its group shares.
+    masks = enumerate(block_masks(distance, blocks))
+    keys = F.array(*(F.xxhash64(F.col("bits").bitwiseAND(F.lit(m))).bitwiseAND(F.lit(-64)).bitwiseOR(F.lit(k)) for k, m in masks))
+    _links_in_groups(distinct.select(F.explode(keys).alias("key"), "bits"), distance, crowd).write.parquet(f"{folder}/links")
+    staged = distinct.sparkSession.read.parquet(f"{folder}/links")
+    links, crowded = staged.where("key is null"), staged.where("key is not null")
+    if not crowded.isEmpty():
+        links = links.unionByName(_links_in_groups(_dealt_again(crowded, distance, blocks), distance, None))
+    return links.select("a", "b").distinct()
 
 
 def _rooted(rows: DataFrame, least: Column, folder: str, distance: int) -> DataFrame:
     """Each fingerprint (bits) of `rows` with its least row, their number n and, if it has links, its component's root."""
     nodes = rows.groupBy("bits").agg(F.min(least).alias("least"), F.count("*").alias("n"))
-    linked = connected_components(close_links(nodes.select("bits"), distance), folder)
+    linked = connected_components(close_links(nodes.select("bits"), folder, distance), folder)
     ends = linked.select(F.col("a").alias("bits"), F.col("b").alias("root"))
     roots = ends.unionByName(linked.select(F.col("b").alias("bits"), F.col("b").alias("root")).distinct())
     return nodes.join(roots, "bits", "left")

@@ -234,3 +234,47 @@ def test_store_addresses():
     assert arrow_uri("s3a://bucket/a") == "s3://bucket/a" and arrow_uri("/tmp/a") == "/tmp/a" and arrow_uri("file:/tmp/a") == "file:/tmp/a"
     with pytest.raises(ValueError, match="dbfs"):
         arrow_uri("dbfs:/a")
+
+
+@pytest.mark.parametrize("crowd", [2, 50, 1 << 17])
+def test_crowded_groups_are_split_without_losing_a_link(spark, crowd):
+    # Made-up fingerprints: close ones around a few centres, which share most of their blocks.
+    r = random.Random(1)
+    centres = [r.getrandbits(64) for _ in range(6)] + [0]
+    bits = {c ^ sum(1 << b for b in r.sample(range(64), r.randrange(9))) for c in centres for _ in range(60)}
+    group = {b: b for b in bits}
+
+    def top(b):
+        while group[b] != b:
+            b = group[b]
+        return b
+
+    for a in bits:
+        for b in bits:
+            if (a ^ b).bit_count() <= 4:
+                group[top(a)] = top(b)
+    signed = {b: b - (1 << 64) if b >> 63 else b for b in bits}
+    links = simhash.close_links(spark.createDataFrame([(s,) for s in signed.values()], "bits long"), new_run_dir(spark, "t"), crowd=crowd).collect()
+    back = {s: b for b, s in signed.items()}
+    assert all(top(back[x["a"]]) == top(back[x["b"]]) for x in links)
+    found = {b: b for b in bits}
+    for _ in range(len(bits)):
+        before = dict(found)
+        for x in links:
+            a, b = back[x["a"]], back[x["b"]]
+            found[a] = found[b] = min(found[a], found[b])
+        if found == before:
+            break
+    assert len(set(found.values())) == len({top(b) for b in bits})
+
+
+def test_edited_copies_of_benchmark_items_are_found(spark):
+    # Made-up items and texts; three words in ten of each copy are replaced.
+    r = random.Random(6)
+    prose = lambda n: [r.choice(WORDS) for _ in range(n)]
+    items = [prose(r.randint(25, 60)) for _ in range(100)]
+    rows = [(k, " ".join(prose(80) + [r.choice(WORDS) if r.random() < 0.3 else w for w in words] + prose(80))) for k, words in enumerate(items)]
+    rows += [(1000 + k, " ".join(prose(200))) for k in range(300)]
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
+    got = [(x["doc_id"], x["item_id"]) for x in decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()]
+    assert all(d == k for d, k in got) and len(got) >= 90
