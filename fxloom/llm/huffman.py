@@ -1,7 +1,7 @@
 """Canonical length-limited Huffman codes over token ids, as arrays.
 
-Codes hold at most 16 bits, so one table of 65,536 entries decodes any of them and every
-32-bit word of a stream holds the start of a code.
+Codes hold at most 16 bits, so one table of 65,536 entries decodes any of them. Only where
+more ids than that occur are codes and table as much larger as they must be.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ BLOCK = 512
 def code_lengths(counts: np.ndarray) -> np.ndarray:
     """Bits of each id's code by package-merge: the shortest code with at most 16 bits.
 
-    Ids that never occur get 0 bits. At most 65,536 ids may occur.
+    Ids that never occur get 0 bits. More than 65,536 ids take one bit more than their
+    numbers have.
     """
     used = np.flatnonzero(counts)
-    if len(used) > 1 << MAX_BITS:
-        raise ValueError(f"{len(used)} different ids do not fit codes of {MAX_BITS} bits")
+    limit = MAX_BITS if len(used) <= 1 << MAX_BITS else len(used).bit_length() + 1
     lengths = np.zeros(len(counts), np.uint8)
     if len(used) < 2:
         lengths[used] = 1
@@ -28,7 +28,7 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     used = used[np.argsort(counts[used], kind="stable")]
     single = counts[used].astype(np.int64)
     levels, packages = [], np.empty(0, np.int64)
-    for _ in range(MAX_BITS):
+    for _ in range(limit):
         merged = np.concatenate([single, packages])
         order = np.argsort(merged, kind="stable")
         levels.append(order)
@@ -43,15 +43,20 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     return lengths
 
 
+def _longest(lengths: np.ndarray) -> int:
+    return int(lengths.max(initial=1))
+
+
 def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     """The code of each id, in the order of lengths and then ids."""
     codes = np.zeros(len(lengths), np.uint64)
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
     bits = lengths[order].astype(np.uint64)
-    # Each code spans 2^(16 - bits) of the table, so a code is the sum of the spans before it.
-    spans = np.uint64(1) << (np.uint64(MAX_BITS) - bits)
-    codes[order] = (np.cumsum(spans) - spans) >> (np.uint64(MAX_BITS) - bits)
+    # The fewer bits a code has, the more of the table it spans; it is the sum of the spans before it.
+    free = np.uint64(_longest(lengths)) - bits
+    spans = np.uint64(1) << free
+    codes[order] = (np.cumsum(spans) - spans) >> free
     return codes
 
 
@@ -73,11 +78,12 @@ def encode(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[np.
 
 
 def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every 16 bits that may come next: the id they start with, and its bits."""
+    """For all bits that may come next, as many as the longest code has: the id they start with, and its bits."""
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
-    spans = 1 << (MAX_BITS - lengths[order].astype(np.int64))
-    ids, bits = np.zeros(1 << MAX_BITS, "<u4"), np.ones(1 << MAX_BITS, np.int64)
+    size = _longest(lengths)
+    spans = 1 << (size - lengths[order].astype(np.int64))
+    ids, bits = np.zeros(1 << size, "<u4"), np.ones(1 << size, np.int64)
     ids[: spans.sum()] = np.repeat(order, spans)
     bits[: spans.sum()] = np.repeat(lengths[order], spans)
     return ids, bits
@@ -86,6 +92,7 @@ def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def decode(words: np.ndarray, starts: np.ndarray, n: int, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The n ids of a stream: all blocks advance together, one id of each at a time."""
     ids, bits = table
+    size, mask = len(ids).bit_length() - 1, len(ids) - 1
     stream = np.concatenate([words.astype(np.uint64), np.zeros(1, np.uint64)])
     pairs = (stream[:-1] << np.uint64(32)) | stream[1:]
     at = starts.astype(np.int64)
@@ -93,7 +100,7 @@ def decode(words: np.ndarray, starts: np.ndarray, n: int, table: tuple[np.ndarra
     for i in range(min(BLOCK, n)):
         if i and i == n - (len(at) - 1) * BLOCK:
             at = at[:-1]  # the last block is over
-        ahead = (pairs[at >> 5] >> (48 - (at & 31)).astype(np.uint64)).astype(np.int64) & 0xFFFF
+        ahead = (pairs[at >> 5] >> (64 - size - (at & 31)).astype(np.uint64)).astype(np.int64) & mask
         out[i, : len(at)] = ids[ahead]
         at = at + bits[ahead]
     return out.T.reshape(-1)[:n]

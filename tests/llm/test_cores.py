@@ -51,12 +51,13 @@ def test_contexts_do_not_depend_on_other_texts():
     assert together == alone
 
 
-@pytest.mark.parametrize("n,vocabulary", [(0, 3), (1, 3), (5, 1), (511, 7), (512, 7), (513, 400), (60_000, 49_408)])
+@pytest.mark.parametrize("n,vocabulary", [(0, 3), (1, 3), (5, 1), (511, 7), (512, 7), (513, 400), (60_000, 49_408), (400_000, 90_000)])
 def test_huffman_round_trip(n, vocabulary):
     ids = np.minimum((np.random.default_rng(n).pareto(1, n) * 50).astype(np.int64), vocabulary - 1)
+    ids[: n // 2] = np.arange(n // 2) % vocabulary
     lengths = huffman.code_lengths(np.bincount(ids, minlength=vocabulary))
     words, starts = huffman.encode(ids, lengths, huffman.canonical_codes(lengths))
-    assert lengths.max(initial=0) <= huffman.MAX_BITS
+    assert lengths.max(initial=0) <= (huffman.MAX_BITS if vocabulary < 65_536 else 18)
     assert (huffman.decode(words, starts, n, huffman.decoding_table(lengths)) == ids).all()
 
 
