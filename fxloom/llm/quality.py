@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from fxloom.llm.skew import spread_join
 
-#: The features with the clearest difference that the classifier keeps.
-MOST_FEATURES = 20_000
 #: Labelled documents that the classifier is fitted on, chosen by a hash of their doc_id.
 MOST_LABELLED = 20_000
 #: Names, unlike any word, that count all documents and hold the constant weight.
@@ -92,7 +90,7 @@ def learn(labelled: DataFrame, least_docs: int = 5, clear: float = 3.0) -> tuple
     odds = F.log((F.col("g") + 0.5) / (good + 1)) - F.log((F.col("b") + 0.5) / (poor + 1))
     error = F.sqrt(1 / (F.col("g") + 0.5) + 1 / (F.col("b") + 0.5))
     told = table.where((F.col("g") + F.col("b") >= least_docs) & (F.col("f") != EVERY)).select("f", odds.alias("odds"), F.abs(odds / error).alias("z"))
-    kept = told.where(F.col("z") >= clear).orderBy(F.desc("z"), "f").limit(MOST_FEATURES).collect()
+    kept = told.where(F.col("z") >= clear).orderBy("f").collect()  # no more than the sample's words
     place = {r["f"]: k for k, r in enumerate(kept)}
     share = (good + 1) / (good + poor + 2)
     if not (good and poor and place):

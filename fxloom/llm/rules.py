@@ -145,7 +145,8 @@ def distance_limits(signals: DataFrame, references: dict[str, dict[str, np.ndarr
     distances of the language's own documents of that length. Equal documents count once.
     Lengths of fewer than `LEAST` documents take the limit of the next shorter one or, below
     the shortest, of the next longer one, widened as chance does: by the root of the ratio of
-    lengths. A language without any length of `LEAST` documents has no limits.
+    lengths. A language without any length of `LEAST` documents takes the limits of all
+    languages' documents together, from as many as there are.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,12 +162,15 @@ def distance_limits(signals: DataFrame, references: dict[str, dict[str, np.ndarr
     own = signals.where(~base_failed() & F.col("lang").isin(*references)).select("lang", "n_words", *FENCES)
     # Rounded, the different distances of a group are few, so its exact quartiles need little memory.
     quartiles = [F.percentile(F.round(kind, 3), F.array(F.lit(0.25), F.lit(0.75))).alias(kind) for kind in FENCES]
-    spread = own.mapInArrow(run, "lang string, length long, classes double, common double").distinct().groupBy("lang", "length").agg(F.count("*").alias("n"), *quartiles)
-    known: dict[str, dict[int, dict[str, list[float]]]] = defaultdict(dict)
-    for r in spread.where(F.col("n") >= LEAST).collect():
+    far = own.mapInArrow(run, "lang string, length long, classes double, common double").distinct()
+    far = far.unionByName(far.withColumn("lang", F.lit(None).cast("string")))
+    known: dict[str | None, dict[int, dict[str, list[float]]]] = defaultdict(dict)
+    for r in far.groupBy("lang", "length").agg(F.count("*").alias("n"), *quartiles).collect():
         known[r["lang"]][r["length"]] = r.asDict()
+    enough = {lang: {k: r for k, r in lengths.items() if r["n"] >= LEAST} for lang, lengths in known.items()}
     out = {}
-    for lang, lengths in known.items():
+    for lang in references:
+        lengths = enough.get(lang) or enough[None] or known[None]
         first = min(lengths)
         out[lang] = {kind: np.empty(LENGTHS) for kind in FENCES}
         for kind, fence in FENCES.items():
@@ -179,8 +183,7 @@ def distance_limits(signals: DataFrame, references: dict[str, dict[str, np.ndarr
 def compare(signals: DataFrame, references: dict[str, dict[str, np.ndarray]], limits: dict[str, dict[str, np.ndarray]]) -> DataFrame:
     """Signals with both distances from the language that a text fits best, and whether it is `near` it.
 
-    Documents of a language without limits are not judged by distance, nor are any when no
-    language has limits.
+    When no document of any language passes the base rules, none is judged by distance.
     """
     langs = list(limits)
 
@@ -194,8 +197,7 @@ def compare(signals: DataFrame, references: dict[str, dict[str, np.ndarray]], li
                 each = np.array([[js_distance(_histograms(batch, kind), references[x][kind]) for x in langs] for kind in FENCES])
                 excess = (each / [[limits[x][kind][length] for x in langs] for kind in FENCES]).max(axis=0)
                 best, rows = excess.argmin(axis=0), np.arange(batch.num_rows)
-                unknown = [x is not None and x not in limits for x in batch.column("lang").to_pylist()]
-                far, near = each[:, best, rows], (excess[best, rows] <= 1) | unknown
+                far, near = each[:, best, rows], excess[best, rows] <= 1
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, far), pa.array(near)], [*batch.schema.names, "class_distance", "common_distance", "near"])
 
     return signals.select(*(c.split()[0] for c in SIGNALS.split(", "))).mapInArrow(run, f"{SIGNALS}, class_distance double, common_distance double, near boolean")

@@ -278,3 +278,15 @@ def test_edited_copies_of_benchmark_items_are_found(spark):
     benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
     got = [(x["doc_id"], x["item_id"]) for x in decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()]
     assert all(d == k for d, k in got) and len(got) >= 90
+
+
+def test_a_rare_language_is_judged_by_distance_too(spark):
+    # Made-up texts: 80 in one language, 5 in another, and one of symbols that claims the rare language.
+    r = random.Random(5)
+    prose = lambda words: " ".join(r.choice(words) for _ in range(r.randint(300, 390)))
+    rows = [(k, prose(WORDS[:300]), "en") for k in range(80)] + [(100 + k, prose([w.upper() for w in WORDS[300:]]), "xx") for k in range(5)]
+    rows.append((200, " ".join(f"{r.randrange(10**6)}=%{r.randrange(99)}" for _ in range(350)), None))
+    folder = new_run_dir(spark, "t")
+    rules.text_signals(spark.createDataFrame(rows, "doc_id long, text string, lang string")).write.parquet(f"{folder}/s")
+    kept = {x["doc_id"] for x in rules.judge(spark.read.parquet(f"{folder}/s")).where("kept").collect()}
+    assert 200 not in kept and {100 + k for k in range(5)} <= kept and len(kept) >= 81
