@@ -1,7 +1,7 @@
 """Remove long strings that occur more than once anywhere in a corpus.
 
 Suffix arrays decide which strings repeat, and anchors bring together what they have to
-sort. Among the grams (sub-strings of about half the width) in a string of `width` bytes, the
+sort. Among the grams (sub-strings of a quarter to half of the width) in a string of `width` bytes, the
 one with the least hash is its anchor, so equal strings have equal anchors. Neighbouring strings mostly
 share theirs, and the stretch that such a run covers is a context. A context whose anchor is
 unique holds no repeat. Equal contexts are counted, not gathered. Only different contexts
@@ -46,8 +46,8 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def gram_size(width: int) -> int:
-    """Longer grams repeat less often by chance, but leave fewer places for an anchor."""
-    return min(GRAM, 12 * width // 25)
+    """Longer grams repeat less often by chance, but the fewer of them a string has, the more contexts there are."""
+    return min(GRAM, max(8, width // 4, width - 208))
 
 
 def gram_hashes(raw: bytes, gram: int = GRAM) -> np.ndarray:
