@@ -19,7 +19,7 @@ from fxloom.sources.tables import table_path
 ROW = ("_file", "_row")
 
 #: A repeated passage has at least this many bytes and words.
-PASSAGE_BYTES, PASSAGE_WORDS = 200, 51
+PASSAGE_BYTES, PASSAGE_WORDS = 250, 51
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -44,9 +44,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of over 50 words that occur more than once; drop documents of which nothing is left.
 
-    A passage is a run of bytes of which each lies in a string of 200 bytes that starts
-    elsewhere too. 51 words with their spaces nearly always have that many bytes, as words
-    of three letters do; runs of fewer words, such as notices of a line, stay.
+    A passage is a run of bytes of which each lies in a string of 250 bytes that starts
+    elsewhere too. 51 words of prose with their spaces nearly always have that many bytes, as
+    words of four letters do; runs of fewer words, such as notices of a line, stay.
     """
     whole = docs.select("text", F.struct("*").alias("doc"))
     cut = substrings.remove_repeats(whole, new_run_dir(spark, "repeats"), PASSAGE_BYTES, with_text=True, min_words=PASSAGE_WORDS)
