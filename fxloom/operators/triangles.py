@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,36 +52,45 @@ def triangulation_check(daily: DataFrame, base: str = "EUR", via: str = "SEK", q
     )
 
 
+_PATHS = "rate_date date, base_currency string, via_currency string, quote_currency string, " + ", ".join(f"{c} decimal(18,8)" for c in ("stored_rate", "_a", "_b"))
+
+
+def _doubtful_paths(date: pa.Table, limit: float) -> pa.Table:
+    """The two-leg paths of one date that are off by at least `limit` of the stored rate, as far as doubles can tell."""
+    codes = [date.column(c).to_numpy() for c in ("base_currency", "quote_currency")]
+    names, ids = np.unique(np.concatenate(codes).astype(str), return_inverse=True)
+    base, quote = ids.reshape(2, -1)
+    row, rate = np.zeros((len(names), len(names)), np.int64), np.full((len(names), len(names)), np.nan)
+    row[base, quote], rate[base, quote] = np.arange(len(base)), date.column("rate").to_numpy()
+    np.fill_diagonal(rate, np.nan)  # missing rates compare as false
+    found = [np.empty((0, 3), np.int64)]
+    for a, stored in enumerate(rate):
+        via, to = np.nonzero(np.abs(stored - stored[:, None] * rate) >= stored * limit)
+        found.append(np.stack([np.full(len(via), a), via, to], axis=1))
+    a, v, b = np.concatenate(found).T
+    currencies, stored = pa.array(names.tolist(), pa.string()), date.column("exchange_rate").combine_chunks()
+    dates = date.column("rate_date").combine_chunks().take(pa.array(np.zeros(len(a), np.int64)))
+    columns = [dates, *(currencies.take(pa.array(x)) for x in (a, v, b)), *(stored.take(pa.array(row[x])) for x in ((a, b), (a, v), (v, b)))]
+    return pa.Table.from_arrays(columns, [c.split()[0] for c in _PATHS.split(", ")])
+
+
 def triangles_all(daily: DataFrame, tolerance_pct: float = 0.001) -> DataFrame:
     """Every stored a/b against every path a/v * v/b on the same date, off by >= tolerance.
 
-    Joins: a/v with v/b on (date, v) gives each date's two-leg paths, then the stored
-    a/b is matched on (date, a, b). Work per date grows with the number of paths, which
-    the check is defined over; every join is an equi-join on the date and codes.
+    The fact is shuffled once, by date. A date's rates form a matrix, and one row of it at a
+    time is compared with its paths in doubles, which settle all but the doubtful ones. Only
+    those become rows, for the exact test. Rates of 0 or less are left out.
     """
-    av = daily.select(
-        "rate_date", F.col("base_currency").alias("a"), F.col("quote_currency").alias("v"), ticks(F.col("exchange_rate")).alias("_ta")
-    )
-    vb = daily.select(
-        "rate_date", F.col("base_currency").alias("v"), F.col("quote_currency").alias("b"), ticks(F.col("exchange_rate")).alias("_tb")
-    )
-    ab = daily.select(
-        "rate_date", F.col("base_currency").alias("a"), F.col("quote_currency").alias("b"), F.col("exchange_rate").alias("stored_rate"),
-        ticks(F.col("exchange_rate")).alias("_ts"),
-    )
-    paths = av.join(vb, ["rate_date", "v"]).where(F.col("a") != F.col("b"))
-    j = _with_gap(paths.join(ab, ["rate_date", "a", "b"]), "_ts", "_ta", "_tb")
-    j = j.withColumn("_units", _difference_units("_ts"))
     # The tolerance test is on the rounded value, in exact 1e-6 units.
     tol_units = int((Decimal(str(tolerance_pct)) * 10**6).to_integral_value(rounding="ROUND_CEILING"))
-    diff = from_ticks(F.col("_units"), 6, 38)
+    # A millionth of the limit covers the error of doubles.
+    limit = (tol_units - 0.5) * 1e-8 * (1 - 1e-6 if tol_units else 1)
+    rows = daily.where(F.col("exchange_rate") > 0).select("rate_date", "base_currency", "quote_currency", "exchange_rate", F.col("exchange_rate").cast("double").alias("rate"))
+    doubtful = rows.groupBy("rate_date").applyInArrow(lambda date: _doubtful_paths(date, limit), _PATHS)
+    j = doubtful.withColumns({"_ts": ticks(F.col("stored_rate")), "_ta": ticks(F.col("_a")), "_tb": ticks(F.col("_b"))})
+    j = _with_gap(j, "_ts", "_ta", "_tb").withColumn("_units", _difference_units("_ts"))
     return j.where(F.col("_units") >= F.lit(tol_units)).select(
-        "rate_date",
-        F.col("a").alias("base_currency"),
-        F.col("v").alias("via_currency"),
-        F.col("b").alias("quote_currency"),
-        "stored_rate",
-        diff.alias("difference_pct"),
+        "rate_date", "base_currency", "via_currency", "quote_currency", "stored_rate", from_ticks(F.col("_units"), 6, 38).alias("difference_pct")
     )
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxloom.jobs import steps
+from fxloom.jobs import restate, steps
 from fxloom.jobs.clock import Clock
 from fxloom.jobs.warehouse import RunLog, Warehouse, register_views
 from fxloom.operators.cross import cross_rates as derive_cross_rates
@@ -20,7 +20,8 @@ from fxloom.operators.cross import salt_buckets
 from fxloom.operators.legs import clean_legs
 from fxloom.session import new_run_dir
 from fxloom.sources import stage
-from fxloom.sources.recordings import replay_requests
+from fxloom.sources.api import replay_api
+from fxloom.sources.recordings import REQUEST
 from fxloom.sources.schemas import CROSS_RATES, YTD_COLUMNS
 from fxloom.sources.tables import read_table
 
@@ -180,11 +181,26 @@ def load_new_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch 2024 to today month by month from recorded responses and archive every answer."""
+    """Fetch 2024 to today through the API source, month by month, and add every answer to the archive.
+
+    The newest archived response to each request answers in place of the network. Returns
+    the answers as the archive holds them.
+    """
     wh = _fresh(spark, root, "fetch", seed=False)
-    answers = replay_requests(read_table(spark, root, "rate_payloads"), "2024-01-01", NOW.date(), NOW)
-    wh.archive_payloads(answers)
-    request = F.split(F.col("request_url"), r"\.\.|\?symbols=", 3)
-    return wh.payloads().select(
-        request[0].cast("date").alias("start_date"), request[1].cast("date").alias("end_date"), request[2].alias("symbols"), "fetched_at", "http_status", "body"
+    archived = read_table(spark, root, "rate_payloads")
+    archived.write.parquet(wh.path("rate_payloads"))
+    wh.archive_payloads(replay_api(spark, archived, "2024-01-01", NOW.date().isoformat(), new_run_dir(spark, "recorded"), NOW))
+    part = [F.regexp_extract("request_url", REQUEST, k) for k in (1, 2, 3)]
+    return wh.payloads().join(archived.select("payload_id"), "payload_id", "left_anti").select(
+        part[0].cast("date").alias("start_date"), part[1].cast("date").alias("end_date"), part[2].alias("symbols"), "fetched_at", "http_status", "body"
     )
+
+
+def restate_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Run the rates job, restate the stored conversions whose rate it changed, and report what changed."""
+    wh = _fresh(spark, root, "restate")
+    restate.store_conversions(wh, read_table(spark, root, "sale_records"))
+    before = restate.keep_rates(wh, "run")
+    payloads, codes = _inputs(spark, root)
+    steps.rates_job(wh, "run", payloads, codes, NOW)
+    return restate.restate_sales(wh, "run", before)

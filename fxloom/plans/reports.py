@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxloom.operators import anomalies, coverage, forecast, lookups, runlog, series, triangles
+from fxloom.operators import anomalies, comovement, consistency, coverage, falls, forecast, lookups, regimes, runlog, series, triangles
 from fxloom.operators.ytd import ytd_rows
+from fxloom.session import new_run_dir
 from fxloom.sources.tables import read_table
 
 
@@ -200,3 +201,23 @@ def rate_forecast(spark: SparkSession, root: str) -> DataFrame:
 def rate_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     """Stored and incoming rates that spike away from their neighbours."""
     return anomalies.rate_anomaly_flags(_daily(spark, root), read_table(spark, root, "rate_legs"), read_table(spark, root, "currency_codes"))
+
+
+def deepest_falls(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair's deepest fall and its recovery."""
+    return falls.deepest_falls(_daily(spark, root))
+
+
+def rate_regimes(spark: SparkSession, root: str) -> DataFrame:
+    """Calm and restless periods of every pair, of 20 moves or more."""
+    return regimes.rate_regimes(_daily(spark, root), 20)
+
+
+def reconcile_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored rate beside one that contradicts no other of its date."""
+    return consistency.reconcile_rates(_daily(spark, root))
+
+
+def currency_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest links between currencies that move together."""
+    return comovement.currency_tree(_daily(spark, root), new_run_dir(spark, "tree"))

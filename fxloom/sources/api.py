@@ -8,10 +8,12 @@ request_url, http_status, body), ready for the same validation and flattening.
 
 Options:
 - `start`, `end`: inclusive ISO dates (`end` defaults to today);
-- `symbols`: comma-separated quote codes;
+- `symbols`: comma-separated quote codes; several lists, parted by `|`, are requested one by one;
 - `base_url`: the API root, requests go to `{base_url}/{start}..{end}?symbols=...`;
 - `mirror`: a folder of recorded responses `{start}..{end}.json` read instead of
   the network (an absent file reads as HTTP 404);
+- `recorded`: a folder written by `record_responses` that answers instead of the network, errors included;
+- `now`: the ISO time that responses are marked with (default: the time of each response);
 - `timeout`: seconds per request (default 30).
 
 An HTTP error is kept as a row with its status, so the extract step quarantines it
@@ -26,6 +28,8 @@ import os
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from fxloom.sources.recordings import newest_responses, record_responses, recorded_response
+
 SCHEMA = "payload_id bigint, fetched_at timestamp, request_url string, http_status int, body string"
 
 
@@ -55,12 +59,16 @@ class RatesApiReader(DataSourceReader):
         self.symbols = options.get("symbols", "")
         self.base_url = options.get("base_url", "").rstrip("/")
         self.mirror = options.get("mirror")
+        self.recorded = options.get("recorded")
+        self.now = options.get("now")
         self.timeout = float(options.get("timeout", "30"))
 
     def partitions(self):
         return [RangePartition(a.isoformat(), b.isoformat()) for a, b in month_ranges(self.start, self.end)]
 
-    def _fetch(self, url: str, key: str) -> tuple[int, str]:
+    def _fetch(self, url: str, key: str, symbols: str) -> tuple[int, str | None]:
+        if self.recorded:
+            return recorded_response(self.recorded, f"{key}?symbols={symbols}")
         if self.mirror:
             path = os.path.join(self.mirror, f"{key}.json")
             if not os.path.exists(path):
@@ -78,12 +86,13 @@ class RatesApiReader(DataSourceReader):
 
     def read(self, partition: RangePartition):
         key = f"{partition.start}..{partition.end}"
-        url = f"{self.base_url}/{key}?symbols={self.symbols}"
-        status, body = self._fetch(url, key)
-        fetched = dt.datetime.now(dt.timezone.utc)
-        digest = hashlib.blake2b(f"{url}|{fetched.isoformat()}".encode(), digest_size=8).digest()
-        payload_id = int.from_bytes(digest, "big", signed=True)
-        yield (payload_id, fetched, url, status, body)
+        for symbols in self.symbols.split("|"):
+            url = f"{self.base_url}/{key}?symbols={symbols}".lstrip("/")
+            status, body = self._fetch(url, key, symbols)
+            fetched = dt.datetime.fromisoformat(self.now) if self.now else dt.datetime.now(dt.timezone.utc)
+            digest = hashlib.blake2b(f"{url}|{fetched.isoformat()}".encode(), digest_size=8).digest()
+            payload_id = int.from_bytes(digest, "big", signed=True)
+            yield (payload_id, fetched, url, status, body)
 
 
 class RatesApiDataSource(DataSource):
@@ -100,12 +109,25 @@ class RatesApiDataSource(DataSource):
         return RatesApiReader(self.options)
 
 
-def read_api(spark, start: str, end: str, symbols: list[str], base_url: str = "", mirror: str | None = None):
-    """Fetch a date range from the API (or a mirror) as payload rows."""
+def read_api(spark, start: str, end: str, symbols: list[str], base_url: str = "", mirror: str | None = None, **options: str):
+    """Fetch a date range from the API (or a mirror) as payload rows; `options` are the source's further ones."""
     spark.dataSource.register(RatesApiDataSource)
-    r = spark.read.format("fxrates_api").option("start", start).option("end", end).option("symbols", ",".join(symbols))
+    r = spark.read.format("fxrates_api").options(**options).option("start", start).option("end", end).option("symbols", ",".join(symbols))
     if base_url:
         r = r.option("base_url", base_url)
     if mirror:
         r = r.option("mirror", mirror)
     return r.load()
+
+
+def replay_api(spark, archived, start: str, end: str, folder: str, now: dt.datetime):
+    """Fetch a date range for every list of symbols in `archived`, whose newest responses answer.
+
+    They are written to `folder`, which must exist. Each month of the range and list gives one row.
+    """
+    recorded = newest_responses(archived)
+    record_responses(recorded, folder)
+    lists = [r[0] for r in recorded.select("symbols").distinct().collect()]
+    if not lists:
+        return spark.createDataFrame([], SCHEMA)
+    return read_api(spark, start, end, ["|".join(lists)], recorded=folder, now=now.isoformat())

@@ -1,40 +1,55 @@
-"""Answer API requests from recorded responses."""
+"""Recorded API responses, one file for each request, which answer in place of the network."""
 
 from __future__ import annotations
 
-import datetime as dt
+import json
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxloom.functions.dates import date_literal, ts_literal
+#: A request as it ends a URL: START..END?symbols=LIST.
+REQUEST = r"(\d{4}-\d{2}-\d{2})\.\.(\d{4}-\d{2}-\d{2})\?symbols=(.*)$"
 
-_REQUEST = r"(\d{4}-\d{2}-\d{2})\.\.(\d{4}-\d{2}-\d{2})\?symbols=(.*)$"
 
+def _file(folder: str, request: str) -> tuple[fs.FileSystem, str]:
+    store, root = fs.FileSystem.from_uri(folder)
+    return store, f"{root}/{sha256(request.encode()).hexdigest()}"
 
-def replay_requests(recorded: DataFrame, start: dt.date | str, end: dt.date | str, now: dt.datetime | str) -> DataFrame:
-    """A response to each request of a date range: one per calendar month and recorded list of symbols.
 
-    The newest recording of the same dates and symbols answers, with its status and body as
-    they are. A request that was never recorded gets status 404 and an empty body.
-    """
-    part = [F.regexp_extract("request_url", _REQUEST, k) for k in (1, 2, 3)]
-    known = recorded.where(F.col("request_url").rlike(_REQUEST)).select(
-        part[0].try_cast("date").alias("start_date"), part[1].try_cast("date").alias("end_date"), part[2].alias("symbols"), "fetched_at", "payload_id", "http_status", "body"
-    )
-    low, high = date_literal(start), date_literal(end)
-    months = F.explode(F.sequence(F.trunc(low, "month"), high, F.expr("interval 1 month"))).alias("_month")
-    requests = known.select("symbols").distinct().select("symbols", months).select(
-        F.greatest("_month", low).alias("start_date"), F.least(F.last_day("_month"), high).alias("end_date"), "symbols"
-    )
-    keys = ["start_date", "end_date", "symbols"]
-    # The newest recording is chosen without its body, which only the chosen rows need.
-    newest = known.groupBy(*keys).agg(F.max(F.struct("fetched_at", "payload_id")).alias("_top")).select(*keys, "_top.*")
-    answers = known.join(newest, [*keys, "fetched_at", "payload_id"]).dropDuplicates(keys).drop("payload_id", "fetched_at")
-    return requests.join(answers, keys, "left").select(
-        *keys,
-        ts_literal(now).alias("fetched_at"),
-        F.coalesce("http_status", F.lit(404)).alias("http_status"),
-        F.when(F.col("http_status").isNull(), "").otherwise(F.col("body")).alias("body"),
-        F.concat(F.col("start_date").cast("string"), F.lit(".."), F.col("end_date").cast("string"), F.lit("?symbols="), "symbols").alias("request_url"),
+def newest_responses(archived: DataFrame) -> DataFrame:
+    """The newest archived response to each request (request, symbols, http_status, body): by fetched_at, then payload_id."""
+    known = archived.where(F.col("request_url").rlike(REQUEST)).select(
+        F.regexp_extract("request_url", REQUEST, 0).alias("request"), F.regexp_extract("request_url", REQUEST, 3).alias("symbols"), "fetched_at", "payload_id", "http_status", "body"
     )
+    # The newest one is chosen without its body, which only the chosen rows need.
+    newest = known.groupBy("request").agg(F.max(F.struct("fetched_at", "payload_id")).alias("_top")).select("request", "_top.*")
+    return known.join(newest, ["request", "fetched_at", "payload_id"]).dropDuplicates(["request"]).drop("payload_id", "fetched_at")
+
+
+def record_responses(responses: DataFrame, folder: str) -> int:
+    """Write each response (request, http_status, body) to a file of `folder`; their number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for request, status, body in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                store, path = _file(folder, request)
+                with store.open_output_stream(path) as out:
+                    out.write(json.dumps([status, body]).encode())
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+
+    written = responses.select("request", "http_status", "body").mapInArrow(run, "n long")
+    return written.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
+def recorded_response(folder: str, request: str) -> tuple[int, str | None]:
+    """Status and body of a recorded response; 404 and an empty body for a request without one."""
+    store, path = _file(folder, request)
+    if store.get_file_info(path).type != fs.FileType.File:
+        return 404, ""
+    with store.open_input_stream(path) as f:
+        status, body = json.loads(f.read())
+    return status, body

@@ -135,3 +135,36 @@ def test_create_is_rerunnable_and_append_checks(spark, inputs):
         wh.append_daily(batch, NOW)
     wh.create(currency_dimension(spark, NOW), replace=True)
     assert wh.daily().count() == 0
+
+
+def test_restated_sales_equal_a_full_conversion(spark, sf0001):
+    from fxloom.jobs import restate
+    from fxloom.operators.conversion import convert_sales_identity
+    from fxloom.plans import jobs
+    from fxloom.sources.tables import read_table
+
+    sales, daily = read_table(spark, sf0001, "sale_records"), read_table(spark, sf0001, "fx_rates_daily")
+    wh = jobs._fresh(spark, sf0001, "t-restate")
+    restate.store_conversions(wh, sales)
+    before = restate.keep_rates(wh, "run")
+    steps.rates_job(wh, "run", *jobs._inputs(spark, sf0001), jobs.NOW)
+    report = {(r["month"], r["local_currency"]): tuple(r)[2:] for r in restate.restate_sales(wh, "run", before).collect()}
+    old = {r["sale_id"]: r for r in convert_sales_identity(sales, daily).collect()}
+    new = {r["sale_id"]: r for r in convert_sales_identity(sales, wh.daily()).collect()}
+    assert {r["sale_id"]: r["amount_eur"] for r in restate.conversions(wh).collect()} == {k: r["amount_eur"] for k, r in new.items()}
+    want = {}
+    for k, a in old.items():
+        key = (a["sale_date"].replace(day=1), (a["local_currency"] or "").strip().upper() or None)
+        n, changed, x, y = want.get(key, (0, 0, 0, 0))
+        b = new[k]["amount_eur"]
+        want[key] = (n + 1, changed + (a["amount_eur"] != b), x + (a["amount_eur"] or 0), y + (b or 0))
+    assert report and report == {k: (*v, v[3] - v[2]) for k, v in want.items() if v[1]}
+
+
+def test_fetched_answers_join_the_archive(spark, sf0001):
+    from fxloom.plans import jobs
+
+    rows = jobs.fetch_payloads(spark, sf0001).collect()
+    lists = {r["symbols"] for r in rows}
+    assert len(rows) == 37 * len(lists) and {r["fetched_at"].replace(tzinfo=None).year for r in rows} <= {2026, 2027}
+    assert {r["http_status"] for r in rows} >= {200, 404} and all(r["body"] == "" for r in rows if r["http_status"] == 404)

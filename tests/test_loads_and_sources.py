@@ -13,7 +13,7 @@ from fxloom.operators.consensus import consensus_rates
 from fxloom.operators.conversion import constant_currency_revenue
 from fxloom.operators.ytd import ytd_rows
 from fxloom.session import new_run_dir
-from fxloom.sources.recordings import replay_requests
+from fxloom.sources.api import replay_api
 from fxloom.sources.schemas import RATE_LEGS, RATE_PAYLOADS, SALE_RECORDS
 from tests.compare import rows_of
 from tests.helpers import T0, codes_df, d, daily_df, legs_df
@@ -60,8 +60,8 @@ def test_requests_are_answered_archived_and_loadable(spark):
         spark, (1, "2024-01-01..2024-01-31?symbols=NOK", 500, "down"), (2, "2024-01-01..2024-01-31?symbols=NOK", 200, body), (3, "2024-02-01..2024-02-10?symbols=NOK", 503, None)
     )
     wh, codes = Warehouse(spark, new_run_dir(spark, "t-fetch")), codes_df(spark)
-    wh.archive_payloads(replay_requests(recorded.unionByName(recorded), "2024-01-01", "2024-02-10", NOW))
-    wh.archive_payloads(replay_requests(recorded, "2024-03-05", "2024-03-06", NOW))
+    wh.archive_payloads(replay_api(spark, recorded.unionByName(recorded), "2024-01-01", "2024-02-10", new_run_dir(spark, "t-replay"), NOW))
+    wh.archive_payloads(replay_api(spark, recorded, "2024-03-05", "2024-03-06", new_run_dir(spark, "t-replay"), NOW))
     got = {(r.request_url, r.http_status, r.body) for r in wh.payloads().collect()}
     assert got == {("2024-01-01..2024-01-31?symbols=NOK", 200, body), ("2024-02-01..2024-02-10?symbols=NOK", 503, None), ("2024-03-05..2024-03-06?symbols=NOK", 404, "")}
     assert wh.payloads().select("payload_id").distinct().count() == 3

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ from fxloom.streaming import events, rates
 from tests.compare import rows_of
 
 
+def _local(path):
+    """A path as Python opens it; Spark's may begin with file:."""
+    return re.sub("^file:/+", "/", path)
+
+
 def _split(df, folder, parts):
     """Write `df` as `parts` files in arrival order, returning their folders."""
     paths = []
@@ -30,8 +36,9 @@ def _split(df, folder, parts):
 
 def _arrive(spark, paths, inbox):
     """Move each written part into the stream's source folder, in order."""
+    inbox = _local(inbox)
     os.makedirs(inbox, exist_ok=True)
-    for p in paths:
+    for p in map(_local, paths):
         for f in os.listdir(p):
             if f.endswith(".parquet"):
                 os.link(os.path.join(p, f), os.path.join(inbox, f"{os.path.basename(p)}-{f}"))
