@@ -50,7 +50,7 @@ class StepFailed(RuntimeError):
     """A step failed; its 'failed' event has been logged and later steps did not run."""
 
 
-def _write_counted(df: DataFrame, path: str, partition: str | None = None) -> int:
+def write_counted(df: DataFrame, path: str, partition: str | None = None) -> int:
     """Write `df` (overwriting `path`) and return its row count from observed metrics."""
     obs = Observation()
     w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
@@ -112,7 +112,7 @@ def _stage_latest(wh: Warehouse, run_id: str, usable: DataFrame, pivot: str) ->
         F.col("w.exchange_rate").alias("exchange_rate"),
         F.unix_micros(F.col("w.fetched_at")).alias("seq"),
     )
-    return _write_counted(legs, wh.stage_path(run_id, "raw_legs"))
+    return write_counted(legs, wh.stage_path(run_id, "raw_legs"))
 
 
 def read_raw_stage(wh: Warehouse, path: str) -> DataFrame:
@@ -138,9 +138,9 @@ def transform(wh: Warehouse, run_id: str, legs: DataFrame, codes: DataFrame, piv
     """
     cross = cross_rates(split_legs(wh, run_id, legs, codes, pivot), pivot, salt_buckets(codes.count()))
     cross_path = wh.stage_path(run_id, "cross_rates")
-    n_cross = _write_counted(cross, cross_path)
+    n_cross = write_counted(cross, cross_path)
     staged = wh.spark.read.parquet(cross_path)
-    n_ytd = _write_counted(ytd_rows(staged), wh.stage_path(run_id, "ytd_metrics"))
+    n_ytd = write_counted(ytd_rows(staged), wh.stage_path(run_id, "ytd_metrics"))
     return n_cross + n_ytd
 
 
@@ -254,11 +254,16 @@ def load_new_dates(wh: Warehouse, run_id: str, payloads: DataFrame, codes: DataF
     """
     clock, runs = Clock(now), RunLog(wh)
     run_step(runs, clock, "extract", lambda: extract(wh, run_id, payloads, codes))
+    return append_new_dates(wh, run_id, codes, clock, runs)
+
+
+def append_new_dates(wh: Warehouse, run_id: str, codes: DataFrame, clock: Clock, runs: RunLog) -> DataFrame:
+    """Derive and append the cross rates of a run's extracted legs on dates without any stored row."""
     legs = read_raw_stage(wh, wh.stage_path(run_id, "raw_legs"))
     fresh = legs.join(wh.daily().select("rate_date").distinct(), "rate_date", "left_anti")
     cross = cross_rates(clean_legs(fresh, codes), PIVOT, salt_buckets(codes.count()))
     path = wh.stage_path(run_id, "cross_rates")
-    found = run_step(runs, clock, "transform", lambda: _write_counted(cross, path))
+    found = run_step(runs, clock, "transform", lambda: write_counted(cross, path))
     added = wh.spark.read.parquet(path)
     run_step(runs, clock, "load", lambda: wh.append_daily(added, clock.start) if found else 0)
     return added

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fxloom.functions.codes import SEED_CURRENCIES
+from fxloom.functions.codes import SEED_CURRENCIES, norm_code
 from fxloom.functions.dates import ts_literal
 from fxloom.operators.lookups import latest_rates, latest_ytd
 from fxloom.operators.quality import require_clean
@@ -167,7 +167,25 @@ class Warehouse:
             w.parquet(path)
 
     def codes(self) -> DataFrame:
-        return self._read(self.path("currency_codes"), CURRENCY_CODES)
+        """The currency dimension: each code's newest row."""
+        stored = self._read(self.path("currency_codes"), CURRENCY_CODES)
+        newest = F.max_by(F.struct(*stored.columns), F.struct("updated_at", "is_active")).alias("_row")
+        return stored.groupBy(F.col("currency_code").alias("_code")).agg(newest).select("_row.*")
+
+    def activate_currency(self, code: str, now: dt.datetime | str, name: str | None = None) -> None:
+        """Have a currency active in the dimension; a change is appended as the code's newer row."""
+        stored = self.codes().where(norm_code("currency_code") == code)
+        if stored.isEmpty():
+            row = currency_dimension(self.spark, now, [(code, name or code)])
+        else:
+            row = stored.where(~F.coalesce("is_active", F.lit(False)))
+            row = row.withColumns({"is_active": F.lit(True), "updated_at": F.greatest("updated_at", ts_literal(now))})
+        if not row.isEmpty():
+            row.coalesce(1).write.mode("append").parquet(self.path("currency_codes"))
+
+    def append_years(self, rows: DataFrame, path: str) -> None:
+        """Append rows to a fact, with one new file for each year; stored files stay as they are."""
+        _clustered(rows.repartition("rate_year")).write.mode("append").partitionBy("rate_year").parquet(path)
 
     def append_daily(self, batch: DataFrame, now: dt.datetime | str) -> int:
         """Append new cross rates to the daily fact after the row checks; refuse the whole

@@ -82,8 +82,31 @@ def cross_rates(clean: DataFrame, pivot: str = PIVOT, buckets: int = 1) -> DataF
         .where(F.col("base_currency") != F.col("quote_currency"))
         .drop("_bucket")
     )
-    pairs = via_pivot.unionByName(between)
-    # A leg below the resolution has no inverse; its pairs come out null too.
+    return _divided(via_pivot.unionByName(between))
+
+
+def pairs_of_currency(daily: DataFrame, clean: DataFrame, code: str, pivot: str = PIVOT) -> DataFrame:
+    """Both directed pairs of one currency with every currency stored on a date.
+
+    Its own legs come from `clean`, those of the others from the pivot's stored rates. Dates
+    that `daily` lacks are not added. A date has one leg of the currency at most, so its
+    legs are bounded by the calendar and broadcast; the fact is not shuffled for them.
+    """
+    one = F.lit(10**_LEG_SCALE).cast(INT)
+    own = clean.where(F.col("quote_currency") == code).select("rate_date", _units(F.col("exchange_rate")).alias("units"))
+    others = daily.where((F.col("base_currency") == pivot) & ~F.col("quote_currency").isin(pivot, code) & (F.col("exchange_rate") > 0))
+    others = others.select("rate_date", F.col("quote_currency").alias("other"), _units(F.col("exchange_rate")).alias("other_units"))
+    dates = daily.select("rate_date").distinct().select("rate_date", F.lit(pivot).alias("other"), one.alias("other_units"))
+    ways = [
+        F.struct(F.col(b).alias("base_currency"), F.col(q).alias("quote_currency"), F.col(bu).alias("base_units"), F.col(qu).alias("quote_units"))
+        for b, q, bu, qu in (("other", "code", "other_units", "units"), ("code", "other", "units", "other_units"))
+    ]
+    both = dates.unionByName(others).join(F.broadcast(own), "rate_date").withColumn("code", F.lit(code))
+    return _divided(both.select("rate_date", F.explode(F.array(*ways)).alias("p")).select("rate_date", "p.*"))
+
+
+def _divided(pairs: DataFrame) -> DataFrame:
+    """Pairs with the rate of their units. A leg below the resolution has no inverse; its pairs come out null."""
     rate = round_div(F.col("quote_units") * F.lit(10**8), F.nullif(F.col("base_units"), F.lit(0).cast(INT)))
     return pairs.select(
         "rate_date",

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxloom.jobs import restate, steps
+from fxloom.jobs import backfill, restate, steps
 from fxloom.jobs.clock import Clock
 from fxloom.jobs.warehouse import RunLog, Warehouse, register_views
 from fxloom.operators.cross import cross_rates as derive_cross_rates
@@ -21,7 +21,7 @@ from fxloom.operators.legs import clean_legs
 from fxloom.session import new_run_dir
 from fxloom.sources import stage
 from fxloom.sources.api import replay_api
-from fxloom.sources.recordings import REQUEST
+from fxloom.sources.recordings import REQUEST, archived_requests, record_responses, responses_in_order
 from fxloom.sources.schemas import CROSS_RATES, YTD_COLUMNS
 from fxloom.sources.tables import read_table
 
@@ -204,3 +204,18 @@ def restate_sales(spark: SparkSession, root: str) -> DataFrame:
     payloads, codes = _inputs(spark, root)
     steps.rates_job(wh, "run", payloads, codes, NOW)
     return restate.restate_sales(wh, "run", before)
+
+
+def catch_up_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Request again whatever may hold dates that the warehouse lacks, load them, and report each request.
+
+    The archived responses answer in place of the network, each further try with the next one.
+    """
+    wh = _fresh(spark, root, "catch-up", seed=False)
+    archived, codes = _inputs(spark, root)
+    wh.create(codes)
+    wh.seed(read_table(spark, root, "fx_rates_daily"), NOW)
+    archived.write.parquet(wh.path("rate_payloads"))
+    recorded = new_run_dir(spark, "recorded")
+    record_responses(responses_in_order(archived, tries=3), recorded)
+    return backfill.catch_up(wh, "run", archived_requests(archived), codes, NOW, tries=3, recorded=recorded)

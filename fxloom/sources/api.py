@@ -9,11 +9,15 @@ request_url, http_status, body), ready for the same validation and flattening.
 Options:
 - `start`, `end`: inclusive ISO dates (`end` defaults to today);
 - `symbols`: comma-separated quote codes; several lists, parted by `|`, are requested one by one;
+- `requests`: lines of `START..END?symbols=LIST`, requested as they are instead of the months of a range;
 - `base_url`: the API root, requests go to `{base_url}/{start}..{end}?symbols=...`;
 - `mirror`: a folder of recorded responses `{start}..{end}.json` read instead of
   the network (an absent file reads as HTTP 404);
 - `recorded`: a folder written by `record_responses` that answers instead of the network, errors included;
-- `now`: the ISO time that responses are marked with (default: the time of each response);
+- `now`: the ISO time that responses are marked with, each further try a second later (default: the time
+  of each response);
+- `tries`: how often a request is made until it succeeds (default 1); every response gives a row;
+- `wait`: seconds before another try (default 1);
 - `timeout`: seconds per request (default 30).
 
 An HTTP error is kept as a row with its status, so the extract step quarantines it
@@ -25,6 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import time
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -43,34 +48,39 @@ def month_ranges(start: dt.date, end: dt.date) -> list[tuple[dt.date, dt.date]]:
     return out
 
 
-class RangePartition(InputPartition):
-    def __init__(self, start: str, end: str):
-        super().__init__((start, end))
-        self.start = start
-        self.end = end
+class RequestPartition(InputPartition):
+    """Requests (START..END?symbols=LIST) that one task makes in turn."""
+
+    def __init__(self, requests: list[str]):
+        super().__init__(tuple(requests))
+        self.requests = requests
 
 
 class RatesApiReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.options = options
-        self.start = dt.date.fromisoformat(options["start"])
-        end = options.get("end")
-        self.end = dt.date.fromisoformat(end) if end else dt.date.today()
-        self.symbols = options.get("symbols", "")
+        self.requests = options.get("requests", "").splitlines()
         self.base_url = options.get("base_url", "").rstrip("/")
         self.mirror = options.get("mirror")
         self.recorded = options.get("recorded")
         self.now = options.get("now")
         self.timeout = float(options.get("timeout", "30"))
+        self.tries = int(options.get("tries", "1"))
+        self.wait = float(options.get("wait", "1"))
 
     def partitions(self):
-        return [RangePartition(a.isoformat(), b.isoformat()) for a, b in month_ranges(self.start, self.end)]
-
-    def _fetch(self, url: str, key: str, symbols: str) -> tuple[int, str | None]:
+        if "requests" in self.options:
+            return [RequestPartition([r]) for r in self.requests]
+        end = self.options.get("end")
+        months = month_ranges(dt.date.fromisoformat(self.options["start"]), dt.date.fromisoformat(end) if end else dt.date.today())
+        lists = self.options.get("symbols", "").split("|")
+        return [RequestPartition([f"{a}..{b}?symbols={symbols}" for symbols in lists]) for a, b in months]
+
+    def _fetch(self, url: str, request: str, attempt: int) -> tuple[int, str | None]:
         if self.recorded:
-            return recorded_response(self.recorded, f"{key}?symbols={symbols}")
+            return recorded_response(self.recorded, request, attempt)
         if self.mirror:
-            path = os.path.join(self.mirror, f"{key}.json")
+            path = os.path.join(self.mirror, f"{request.partition('?')[0]}.json")
             if not os.path.exists(path):
                 return 404, '{"message": "not found"}'
             with open(path, encoding="utf-8") as f:
@@ -78,21 +88,26 @@ class RatesApiReader(DataSourceReader):
         import urllib.error
         import urllib.request
 
+        if attempt > 1:
+            time.sleep(self.wait)
         try:
             with urllib.request.urlopen(url, timeout=self.timeout) as r:
                 return r.status, r.read().decode("utf-8")
         except urllib.error.HTTPError as e:
             return e.code, e.read().decode("utf-8", "replace")
 
-    def read(self, partition: RangePartition):
-        key = f"{partition.start}..{partition.end}"
-        for symbols in self.symbols.split("|"):
-            url = f"{self.base_url}/{key}?symbols={symbols}".lstrip("/")
-            status, body = self._fetch(url, key, symbols)
-            fetched = dt.datetime.fromisoformat(self.now) if self.now else dt.datetime.now(dt.timezone.utc)
-            digest = hashlib.blake2b(f"{url}|{fetched.isoformat()}".encode(), digest_size=8).digest()
-            payload_id = int.from_bytes(digest, "big", signed=True)
-            yield (payload_id, fetched, url, status, body)
+    def read(self, partition: RequestPartition):
+        for request in partition.requests:
+            url = f"{self.base_url}/{request}".lstrip("/")
+            for attempt in range(1, self.tries + 1):
+                status, body = self._fetch(url, request, attempt)
+                fetched = dt.datetime.now(dt.timezone.utc)
+                if self.now:
+                    fetched = dt.datetime.fromisoformat(self.now) + dt.timedelta(seconds=attempt - 1)
+                digest = hashlib.blake2b(f"{url}|{fetched.isoformat()}".encode(), digest_size=8).digest()
+                yield (int.from_bytes(digest, "big", signed=True), fetched, url, status, body)
+                if status == 200:
+                    break
 
 
 class RatesApiDataSource(DataSource):
@@ -120,6 +135,14 @@ def read_api(spark, start: str, end: str, symbols: list[str], base_url: str = ""
     return r.load()
 
 
+def request_api(spark, requests: list[str], **options: str):
+    """Make requests (START..END?symbols=LIST), one a task, and return every response as a payload row."""
+    if not requests:
+        return spark.createDataFrame([], SCHEMA)
+    spark.dataSource.register(RatesApiDataSource)
+    return spark.read.format("fxrates_api").options(**options).option("requests", "\n".join(requests)).load()
+
+
 def replay_api(spark, archived, start: str, end: str, folder: str, now: dt.datetime):
     """Fetch a date range for every list of symbols in `archived`, whose newest responses answer.
 
