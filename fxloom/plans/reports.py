@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxloom.operators import anomalies, comovement, consistency, coverage, falls, forecast, lookups, regimes, runlog, series, triangles
+from fxloom.operators import anomalies, comovement, consistency, coverage, falls, forecast, lookups, regimes, runlog, series, sketches, triangles
 from fxloom.operators.ytd import ytd_rows
 from fxloom.session import new_run_dir
 from fxloom.sources.tables import read_table
@@ -221,3 +221,13 @@ def reconcile_rates(spark: SparkSession, root: str) -> DataFrame:
 def currency_tree(spark: SparkSession, root: str) -> DataFrame:
     """The strongest links between currencies that move together."""
     return comovement.currency_tree(_daily(spark, root), new_run_dir(spark, "tree"))
+
+
+def rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """The middle and the outer twentieths of every pair's rates from 2024-02-15 to 2026-09-10.
+
+    Monthly sketches are stored first; the report then reads them and the days outside whole months.
+    """
+    daily, stored, pair = _daily(spark, root), new_run_dir(spark, "rate-sketches") + "/sketches", ["base_currency", "quote_currency"]
+    sketches.monthly_sketches(daily, pair, "rate_date", "exchange_rate").write.parquet(stored)
+    return sketches.quantiles_between(spark.read.parquet(stored), daily, pair, "rate_date", "exchange_rate", "2024-02-15", "2026-09-10")
