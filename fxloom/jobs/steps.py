@@ -28,7 +28,7 @@ from fxloom.operators.quality import require_clean
 from fxloom.operators.warehouse import conform_daily, upsert_daily
 from fxloom.operators.ytd import ytd_rows
 from fxloom.sources import payloads as archive
-from fxloom.sources.schemas import FX_RATES_DAILY, FX_RATES_YTD, KEY, RATE_LEGS
+from fxloom.sources.schemas import FX_RATES_DAILY, KEY, RATE_LEGS
 from fxloom.sources.tables import check_schema
 
 log = logging.getLogger(__name__)
@@ -160,26 +160,25 @@ def stage_merge(wh: Warehouse, run_id: str, batch: DataFrame, now: dt.datetime)
     years = sorted(r[0] for r in batch.select(F.year("rate_date")).distinct().collect())
     existing = wh.daily().where(F.col("rate_year").isin(years))
     merged = upsert_daily(existing, batch.select(*KEY, "exchange_rate"), now)
-    obs = Observation()
-    counted = merged.observe(
-        obs,
-        F.count_if(F.col("_action") == "insert").alias("inserted"),
-        F.count_if(F.col("_action") == "update").alias("updated"),
+    counts = wh.stage(
+        merged,
+        run_id,
+        "fx_rates_daily",
+        inserted=F.count_if(F.col("_action") == "insert"),
+        updated=F.count_if(F.col("_action") == "update"),
     )
-    wh.stage(counted.drop("_action"), run_id, "fx_rates_daily")
     staged_daily = wh.spark.read.schema(FX_RATES_DAILY).parquet(wh.stage_path(run_id, "fx_rates_daily"))
-    ytd = wh.stage_ytd(run_id, staged_daily, batch, now)
-    return LoadCounts(int(obs.get["inserted"]), int(obs.get["updated"]), ytd)
+    return LoadCounts(**counts, ytd_rows=wh.stage_ytd(run_id, staged_daily, batch, now))
 
 
 def publish(wh: Warehouse, run_id: str, stop_after_daily: bool = False) -> None:
     """Publish staged facts: daily first, then YTD. Already published facts are skipped."""
     if not wh.marked(run_id, "publish_fx_rates_daily"):
-        wh.publish(run_id, "fx_rates_daily", FX_RATES_DAILY)
+        wh.publish(run_id, "fx_rates_daily")
     if stop_after_daily:
         raise StepFailed("stopped after publishing the daily fact")
     if not wh.marked(run_id, "publish_fx_rates_ytd"):
-        wh.publish(run_id, "fx_rates_ytd", FX_RATES_YTD)
+        wh.publish(run_id, "fx_rates_ytd")
 
 
 def load(wh: Warehouse, run_id: str, codes: DataFrame, now: dt.datetime, stop_after_daily: bool = False) -> int:
@@ -229,7 +228,6 @@ def rebuild(wh: Warehouse, run_id: str, payloads: DataFrame, codes: DataFrame, n
 
     A run stopped between the two replacements finishes when started again with its run_id.
     """
-    facts = (("fx_rates_daily", FX_RATES_DAILY), ("fx_rates_ytd", FX_RATES_YTD))
     if not wh.marked(run_id, "staged_rebuild"):
         clock = Clock(now)
         extract(wh, run_id, payloads, codes)
@@ -239,11 +237,9 @@ def rebuild(wh: Warehouse, run_id: str, payloads: DataFrame, codes: DataFrame, n
         wh.stage(conform_daily(cross, clock.start), run_id, "fx_rates_daily")
         wh.stage(with_audit(ytd, clock.start), run_id, "fx_rates_ytd")
         wh.mark(run_id, "staged_rebuild")
-    for name, schema in facts:
+    for name in ("fx_rates_daily", "fx_rates_ytd"):
         if not wh.marked(run_id, f"publish_{name}"):
-            staged = wh.spark.read.schema(schema).parquet(wh.stage_path(run_id, name))
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rate_year").parquet(wh.path(name))
-            wh.mark(run_id, f"publish_{name}")
+            wh.publish(run_id, name, whole=True)
 
 
 def load_new_dates(wh: Warehouse, run_id: str, payloads: DataFrame, codes: DataFrame, now: dt.datetime | str) -> DataFrame:

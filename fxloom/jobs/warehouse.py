@@ -1,10 +1,10 @@
 """A warehouse folder: facts partitioned by rate_year, a run log and quarantines.
 
 Writes never read and overwrite the same files in one job. A load stages each fact's
-touched partitions under the run's stage folder first, then publishes them with
-dynamic partition overwrite, which replaces exactly the staged `rate_year` partitions.
-Daily is published before YTD; markers record what was published, so a restarted run
-publishes what is still missing from the same staged files.
+touched years whole under the run's stage folder first, then publishes them by moving
+their folders into the fact; the years that they replace are kept in the run's stage
+folder. Daily is published before YTD; markers record what was published, so a restarted
+run publishes what is still missing from the same staged files.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ import datetime as dt
 import logging
 import os
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom.functions.codes import SEED_CURRENCIES, norm_code
@@ -96,32 +97,53 @@ class Warehouse:
             stream.close()
 
     def write_partitions(self, df: DataFrame, path: str) -> None:
-        """Replace exactly the rate_year partitions present in `df` under `path`.
+        """Replace exactly the `rate_year` partitions present in `df` under `path`."""
+        _write_years(df, path, "overwrite", years="dynamic")
 
-        Rows are sorted within each task by year, pair and date (no shuffle), so every
-        file holds long runs of one pair and Parquet statistics let pair and date
-        filters skip row groups.
+    def stage(self, df: DataFrame, run_id: str, name: str, **counts: Column) -> dict[str, int]:
+        """Write whole years of a fact to the run's stage folder; returns `counts` of the rows.
+
+        Columns whose names start with an underscore serve the counts and are not stored.
+        """
+        return _write_years(df, self.stage_path(run_id, name), "overwrite", counts)
+
+    def publish(self, run_id: str, name: str, whole: bool = False) -> None:
+        """Put a fact's staged years in place of the stored ones; with `whole`, no other year stays.
+
+        Folders are moved, so no row is written again (a store without renames copies the
+        files). Replaced years go to `_replaced` in the run's stage folder. What is still staged
+        is not published yet, so a run stopped at any point finishes when it publishes again.
         """
-        (
-            _clustered(df)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("rate_year")
-            .parquet(path)
-        )
-
-    def stage(self, df: DataFrame, run_id: str, name: str) -> str:
-        """Write a result to the run's stage folder (partitioned by year) and return it."""
-        path = self.stage_path(run_id, name)
-        _clustered(df).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rate_year").parquet(path)
-        return path
-
-    def publish(self, run_id: str, name: str, schema) -> None:
-        """Copy a staged fact into the warehouse, replacing the staged years only."""
-        staged = self.spark.read.schema(schema).parquet(self.stage_path(run_id, name))
-        self.write_partitions(staged, self.path(name))
+        staged, stored = self.stage_path(run_id, name), self.path(name)
+        if whole and not self.marked(run_id, f"cleared_{name}"):
+            self._set_aside(run_id, name, self._years(stored))
+            self.mark(run_id, f"cleared_{name}")
+        years = self._years(staged)
+        self._set_aside(run_id, name, sorted(set(years) & set(self._years(stored))))
+        for year in years:
+            self._move(os.path.join(staged, year), os.path.join(stored, year))
+        self.spark.catalog.refreshByPath(stored)
         self.mark(run_id, f"publish_{name}")
 
+    def _years(self, path: str) -> list[str]:
+        """The names of a fact's year folders."""
+        p, fs = self._fs_path(path)
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(n for n in names if n.startswith("rate_year="))
+
+    def _set_aside(self, run_id: str, name: str, years: Iterable[str]) -> None:
+        """Move stored years to a folder of their own among the run's replaced ones."""
+        kept = self.stage_path(run_id, os.path.join("_replaced", name, uuid.uuid4().hex[:12]))
+        for year in years:
+            self._move(self.path(name, year), os.path.join(kept, year))
+
+    def _move(self, source: str, target: str) -> None:
+        src, fs = self._fs_path(source)
+        dst, _ = self._fs_path(target)
+        fs.mkdirs(dst.getParent())
+        if not fs.rename(src, dst):
+            raise OSError(f"could not move {source} to {target}")
+
     def stage_ytd(self, run_id: str, daily: DataFrame, changed: DataFrame, now: dt.datetime | str) -> int:
         """Stage the YTD fact of the years in which `changed` has dates; the rows recomputed.
 
@@ -130,10 +152,9 @@ class Warehouse:
         """
         starts = changed.groupBy(F.year("rate_date").alias("rate_year")).agg(F.min("rate_date").alias("_from"))
         kept = self.ytd().join(F.broadcast(starts), "rate_year").where(F.col("rate_date") < F.col("_from")).drop("_from")
-        counted = Observation()
-        fresh = with_audit(refresh_ytd(daily, changed.select("rate_date")), now).observe(counted, F.count(F.lit(1)).alias("rows"))
-        self.stage(kept.unionByName(fresh.select(*kept.columns)), run_id, "fx_rates_ytd")
-        return int(counted.get["rows"])
+        fresh = with_audit(refresh_ytd(daily, changed.select("rate_date")), now).select(*kept.columns, F.lit(True).alias("_fresh"))
+        rows = kept.withColumn("_fresh", F.lit(False)).unionByName(fresh)
+        return self.stage(rows, run_id, "fx_rates_ytd", rows=F.count_if("_fresh"))["rows"]
 
     def replace_ytd_dates(self, run_id: str, batch: DataFrame, now: dt.datetime | str) -> None:
         """Replace all YTD rows on the dates that `batch` holds by its rows.
@@ -143,7 +164,7 @@ class Warehouse:
         years = F.broadcast(rows.select("rate_year").distinct())
         touched = self.ytd().join(years, "rate_year", "left_semi")
         self.stage(replace_by_date(touched, rows.select(*touched.columns)), run_id, "fx_rates_ytd")
-        self.publish(run_id, "fx_rates_ytd", FX_RATES_YTD)
+        self.publish(run_id, "fx_rates_ytd")
 
     def archive_payloads(self, responses: DataFrame) -> None:
         """Append API responses to the warehouse's archive, each under an id of its own."""
@@ -183,9 +204,10 @@ class Warehouse:
         if not row.isEmpty():
             row.coalesce(1).write.mode("append").parquet(self.path("currency_codes"))
 
-    def append_years(self, rows: DataFrame, path: str) -> None:
-        """Append rows to a fact, with one new file for each year; stored files stay as they are."""
-        _clustered(rows.repartition("rate_year")).write.mode("append").partitionBy("rate_year").parquet(path)
+    def append_years(self, rows: DataFrame, path: str) -> int:
+        """Append rows to a fact, in few new files for each year; stored files stay as they are.
+        Returns the rows appended."""
+        return _write_years(rows, path, "append", {"rows": F.count(F.lit(1))})["rows"]
 
     def append_daily(self, batch: DataFrame, now: dt.datetime | str) -> int:
         """Append new cross rates to the daily fact after the row checks; refuse the whole
@@ -194,23 +216,35 @@ class Warehouse:
         require_clean(batch, self.codes())
         if key_collisions(self.daily(), batch).limit(1).count():
             raise KeyExists("append refused: the batch holds keys that already exist")
-        rows = conform_daily(batch, now)
-        n = rows.count()
-        rows.write.mode("append").partitionBy("rate_year").parquet(self.daily_path)
+        n = self.append_years(conform_daily(batch, now), self.daily_path)
         run_id = f"append-{uuid.uuid4().hex[:12]}"
         self.stage_ytd(run_id, self.daily(), batch, now)
-        self.publish(run_id, "fx_rates_ytd", FX_RATES_YTD)
+        self.publish(run_id, "fx_rates_ytd")
         return n
 
     def seed(self, daily: DataFrame, now: dt.datetime | str) -> None:
         """Initialise the facts from an existing daily table; YTD is derived from it."""
-        self.write_partitions(daily.select(*[f.name for f in FX_RATES_DAILY.fields]), self.daily_path)
+        self.write_partitions(daily.select(*FX_RATES_DAILY.fieldNames()), self.daily_path)
         self.write_partitions(with_audit(ytd_rows(self.daily()), now), self.ytd_path)
 
 
-def _clustered(df: DataFrame) -> DataFrame:
-    keys = [c for c in ("rate_year", "base_currency", "quote_currency", "rate_date") if c in df.columns]
-    return df.sortWithinPartitions(*keys)
+def _write_years(df: DataFrame, path: str, mode: str, counts: dict[str, Column] | None = None, years: str = "static") -> dict[str, int]:
+    """Write a fact's rows partitioned by year; returns `counts` of them.
+
+    With `years` "dynamic", an overwrite replaces only the years that `df` holds.
+
+    Rows meet by year first, so that a year has few files however many tasks made its rows;
+    Spark splits a large year over several tasks and joins small ones. Within a file rows are
+    sorted by pair and date, so that filters on these skip row groups. Rows are counted after
+    that shuffle: a task that runs again then counts once.
+    """
+    rows, found = df.hint("rebalance", F.col("rate_year")), Observation()
+    if counts:
+        rows = rows.observe(found, *(c.alias(name) for name, c in counts.items()))
+    rows = rows.select(*(c for c in df.columns if not c.startswith("_")))
+    rows = rows.sortWithinPartitions("rate_year", "base_currency", "quote_currency", "rate_date")
+    rows.write.mode(mode).option("partitionOverwriteMode", years).partitionBy("rate_year").parquet(path)
+    return {name: int(n) for name, n in found.get.items()} if counts else {}
 
 
 def with_audit(ytd: DataFrame, now: dt.datetime | str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fxloom.jobs import steps
 from fxloom.jobs.warehouse import Warehouse
 from fxloom.operators.quality import BatchRefused
-from fxloom.operators.warehouse import KeyExists, append_daily
+from fxloom.operators.warehouse import KeyExists, append_daily, conform_daily
 from fxloom.operators.ytd import ytd_rows
 from fxloom.session import new_run_dir
 from fxloom.sources import stage
@@ -64,6 +64,36 @@ def test_resume_equals_uninterrupted_run(spark, inputs):
     assert log.count(("extract", "success")) == 1 and log.count(("transform", "success")) == 1
 
 
+@pytest.mark.parametrize("whole", [False, True])
+@pytest.mark.parametrize("moves", [0, 1, 2, 3])
+def test_a_publish_stopped_between_moves_is_finished(spark, monkeypatch, whole, moves):
+    def rates(rate, *years):
+        rows = [(dt.date(y, 3, 1), "EUR", "NOK", Decimal(rate)) for y in years]
+        return conform_daily(spark.createDataFrame(rows, CROSS_RATES), NOW)
+
+    wh = Warehouse(spark, new_run_dir(spark, "t-moves"))
+    wh.write_partitions(rates(10, 2020, 2021, 2022), wh.daily_path)
+    assert wh.stage(rates(11, 2021, 2022, 2023), "run", "fx_rates_daily", n=F.count("rate_year")) == {"n": 3}
+    move, done = Warehouse._move, []
+
+    def stop(self, source, target):
+        if len(done) == moves:
+            raise OSError("stopped")
+        done.append(source)
+        move(self, source, target)
+
+    monkeypatch.setattr(Warehouse, "_move", stop)
+    with pytest.raises(OSError):
+        wh.publish("run", "fx_rates_daily", whole)
+    assert not wh.marked("run", "publish_fx_rates_daily")
+    monkeypatch.undo()
+    wh.publish("run", "fx_rates_daily", whole)
+    found = {r.rate_year: int(r.exchange_rate) for r in wh.daily().collect()}
+    assert found == ({} if whole else {2020: 10}) | {2021: 11, 2022: 11, 2023: 11}
+    replaced = spark.read.parquet(wh.stage_path("run", "_replaced/fx_rates_daily/*/*"))
+    assert replaced.count() == (3 if whole else 2) and {int(r.exchange_rate) for r in replaced.collect()} == {10}
+
+
 def test_failed_extract_stops_the_run(spark, inputs):
     _, codes, daily = inputs
     # Made-up archive whose only response is truncated JSON.
