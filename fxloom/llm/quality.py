@@ -40,11 +40,15 @@ def features(text: str | None) -> set[str]:
 
 
 def fit(rows: list[np.ndarray], good: np.ndarray, n: int, rounds: int = 200, ridge: float = 0.3) -> np.ndarray:
-    """Weights of n features and, last, the constant, by logistic regression with Nesterov steps."""
+    """Weights of n features and, last, the constant, by logistic regression with Nesterov steps.
+
+    The loss bends along all features at once no more than a quarter of each one's documents times
+    the most features in a document; steps that keep to this bound cannot overshoot.
+    """
     of = np.repeat(np.arange(len(rows)), [len(r) + 1 for r in rows])
     which = np.concatenate([np.append(r, n) for r in rows]).astype(np.int64)
     size = np.bincount(of, minlength=len(rows)).max()
-    weights, ahead, step = np.zeros(n + 1), np.zeros(n + 1), 4 / (size * np.sqrt(len(rows)) + ridge)
+    weights, ahead, step = np.zeros(n + 1), np.zeros(n + 1), 1 / (size * np.bincount(which, minlength=n + 1) / 4 + ridge)
     for k in range(rounds):
         off = good - 1 / (1 + np.exp(-np.clip(np.bincount(of, ahead[which]), -30, 30)))
         moved = ahead + step * (np.bincount(which, off[of], n + 1) - ridge * ahead)

@@ -14,16 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: The commonest function words of English, French, German and Spanish.
-COMMON_WORDS = (
-    "the of and to in is it that was for on with as by at "
-    "le la les des du et un une que qui dans pour sur pas est "
-    "der die das und den von zu mit ist nicht ein eine auf sich dem "
-    "el los las del y que una por con no para su es al como"
-).split()
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\v\f\r"
 
@@ -36,9 +30,8 @@ for _k, _chars in enumerate(_CLASSES):
 _CLASS_OF[128:192], _CLASS_OF[192:] = 8, 7
 N_CLASSES = 8
 
-_WORDS = sorted(set(COMMON_WORDS))
-_FORMS = [(w.encode(), w.capitalize().encode()) for w in _WORDS]
-
+#: Words of each language whose share its texts are compared by.
+COMMON_WORDS = 20
 #: Of both histograms, how many widths of the middle half a distance may lie above it. One
 #: number or key in a text moves its character classes far, so their fence is the wider one.
 FENCES = {"classes": 7.0, "common": 1.5}
@@ -66,7 +59,35 @@ def repeated_words(ids: np.ndarray) -> int:
     return int(covered.sum())
 
 
-def _signals(text: str | None) -> tuple:
+def common_words(docs: DataFrame, each: int = COMMON_WORDS) -> list[str]:
+    """The words that most documents of each language hold, `each` of them, in lower case.
+
+    All documents with a language count, each once for a word, so that one text full of a word
+    does not make it common. Ties go to the word that sorts first. Tasks count their own
+    documents first, and the driver gets `each` words for a language.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = batch.column(0).dictionary_encode()
+            for code, lang in enumerate(langs.dictionary):
+                words = pc.ascii_split_whitespace(pc.utf8_lower(batch.column(1).filter(pc.equal(langs.indices, code))))
+                spelled = words.flatten().dictionary_encode()
+                n = len(spelled.dictionary)
+                if n:
+                    held = np.unique(pc.list_parent_indices(words).to_numpy().astype(np.int64) * n + spelled.indices.to_numpy())
+                    counts = np.bincount(held % n, minlength=n)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * n), spelled.dictionary, pa.array(counts)], ["lang", "word", "n"])
+
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    counted = known.mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    # Spark keeps the first rows of each language in every task before they meet.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    best = counted.where(F.col("word").rlike(r"\p{L}")).withColumn("place", place).where(F.col("place") <= each)
+    return sorted({r["word"] for r in best.select("word").collect()})
+
+
+def _signals(text: str | None, common_forms: list[set[bytes]]) -> tuple:
     text = text or ""
     raw = text.encode()
     words = raw.split()
@@ -75,7 +96,7 @@ def _signals(text: str | None) -> tuple:
     lines = [x for x in text.split("\n") if x.strip(WHITE)]
     classes = np.bincount(_CLASS_OF, np.bincount(np.frombuffer(raw, np.uint8), minlength=256), 9)[:N_CLASSES]
     times = np.bincount(ids, minlength=1)
-    common = [sum(int(times[seen[f]]) for f in forms if f in seen) for forms in _FORMS]
+    common = [sum(int(times[seen[f]]) for f in forms if f in seen) for forms in common_forms]
     return (
         len(words),
         len(text) - sum(map(text.count, WHITE)),
@@ -89,11 +110,12 @@ def _signals(text: str | None) -> tuple:
 
 def text_signals(docs: DataFrame) -> DataFrame:
     """The base signals and the two histograms of every whole text; a null text has no words."""
+    forms = [{w.encode(), w.capitalize().encode()} for w in common_words(docs)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found = [pa.array(c) for c in zip(*(_signals(t.as_py()) for t in batch.column(2)), strict=True)]
+                found = [pa.array(c) for c in zip(*(_signals(t.as_py(), forms) for t in batch.column(2)), strict=True)]
                 found[5:] = [c.cast(pa.list_(pa.float64())) for c in found[5:]]
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *found], [c.split()[0] for c in SIGNALS.split(", ")])
 
@@ -128,10 +150,10 @@ def language_references(signals: DataFrame) -> dict[str, dict[str, np.ndarray]]:
         good.select("lang", F.lit(kind).alias("kind"), F.posexplode(F.transform(kind, lambda n: n / F.aggregate(kind, F.lit(0.0), lambda a, b: a + b))))
         for kind in FENCES
     ]
-    out: dict[str, dict[str, np.ndarray]] = defaultdict(lambda: {"classes": np.zeros(N_CLASSES), "common": np.zeros(len(_WORDS) + 1)})
-    for r in sums[0].unionByName(sums[1]).groupBy("lang", "kind", "pos").agg(F.sum("col").alias("n")).collect():
-        out[r["lang"]][r["kind"]][r["pos"]] = r["n"]
-    return {lang: {k: v / v.sum() for k, v in x.items()} for lang, x in out.items()}
+    out: dict[str, dict[str, list[float]]] = defaultdict(lambda: {kind: [] for kind in FENCES})
+    for r in sorted(sums[0].unionByName(sums[1]).groupBy("lang", "kind", "pos").agg(F.sum("col").alias("n")).collect()):
+        out[r["lang"]][r["kind"]].append(r["n"])
+    return {lang: {k: np.array(v) / sum(v) for k, v in x.items()} for lang, x in out.items()}
 
 
 def _histograms(batch: pa.RecordBatch, kind: str) -> np.ndarray:

@@ -116,7 +116,8 @@ def test_languages_rules_and_quality_take_odd_rows(spark, docs):
 def test_texts_without_normal_word_use_are_rejected(spark):
     # Made-up texts: every sixth word is a common one, but none in the odd text.
     r = random.Random(5)
-    texts = [" ".join(r.choice(rules.COMMON_WORDS[:20] if r.random() < 1 / 6 else WORDS) for _ in range(r.randint(300, 390))) for _ in range(80)]
+    common = "the of and to in is it that was for on with as by at from or be are this".split()
+    texts = [" ".join(r.choice(common if r.random() < 1 / 6 else WORDS) for _ in range(r.randint(300, 390))) for _ in range(80)]
     odd = " ".join(r.choice(WORDS) for _ in range(350))
     docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate([*texts, odd])], "doc_id long, text string, lang string")
     folder = new_run_dir(spark, "t")
@@ -125,6 +126,33 @@ def test_texts_without_normal_word_use_are_rejected(spark):
     assert 80 not in kept and len(kept) >= 76
 
 
+def test_common_words_are_those_of_most_documents(spark):
+    # Made-up texts: one is full of a word that no other has, some words are capitals or signs.
+    rows = [("a", "Der Hund | der 1"), ("a", "der  hund | 1"), ("a", "zu " * 99), ("a", "\n DER | 1\t"), ("b", "Été où"), ("b", "été"), ("b", None), (None, "x x"), ("c", "")]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert rules.common_words(docs, 1) == ["der", "été"]
+    assert rules.common_words(docs, 2) == ["der", "hund", "où", "été"]
+    assert rules.common_words(docs.limit(0)) == []
+
+
+def test_the_classifier_learns_what_sets_good_texts_apart(spark):
+    # Made-up texts of the same words, but poor ones also hold "win" and "cash"; every tenth label is wrong.
+    r = random.Random(11)
+    rows = []
+    for k in range(600):
+        good = k % 2
+        words = [r.choice(WORDS) for _ in range(80)] + ([] if good else ["win", "cash"])
+        r.shuffle(words)
+        rows.append((k, " ".join(words), good if k % 20 > 1 else 1 - good, good, "s", "en"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good int, truth int, source string, lang string")
+    odds, share = quality.learn(docs.where("doc_id < 400"))
+    assert odds["win"] < -0.5 and odds["cash"] < -0.5 and 0.45 < share < 0.55
+    folder = new_run_dir(spark, "t")
+    quality.evidence(docs.where("doc_id >= 400"), odds, ["source", "lang"]).write.parquet(f"{folder}/e")
+    scored = quality.combine(spark.read.parquet(f"{folder}/e"), ["source", "lang"], share).collect()
+    assert sum((x["score"] >= 0.5) == (x["doc_id"] % 2 == 1) for x in scored) >= 190
+
+
 def test_held_out_languages_and_leaks_on_sample_tables(spark, sf001):
     from fxloom.llm import queries
 
