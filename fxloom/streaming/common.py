@@ -40,13 +40,7 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     batch_id=N; replaying batch N overwrites exactly that partition."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
     return write
 

@@ -5,11 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxloom.operators.conversion import convert_sales_identity
 from fxloom.operators.runlog import failure_alerts
 from fxloom.sources.schemas import EXECUTION_LOG, SALE_RECORDS
-from fxloom.streaming.common import read_stream, run_available
+from fxloom.streaming.common import changelog_writer, read_stream, run_available
+
+_CONVERSIONS = (
+    "sale_id bigint, sale_date date, product_id bigint, amount_local_currency decimal(18,2), local_currency string, "
+    "fx_to_eur decimal(18,8), amount_eur decimal(38,2), batch_id bigint"
+)
 
 
 def stream_run_alerts(spark: SparkSession, log_path: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -26,17 +32,34 @@ def stream_run_alerts(spark: SparkSession, log_path: str, out: str, max_files: i
     return spark.read.parquet(path)
 
 
+def _unseen(sales: DataFrame, written: DataFrame) -> DataFrame:
+    """The sales that `written` does not hold yet.
+
+    Only written sales within the range of the new ids are compared. Ids mostly rise, so
+    Parquet's statistics skip nearly all of the earlier files.
+    """
+    low, high = sales.agg(F.min("sale_id"), F.max("sale_id")).first()
+    return sales.join(written.where(F.col("sale_id").between(low, high)).select("sale_id"), "sale_id", "left_anti")
+
+
 def stream_sales_conversion(
     spark: SparkSession, sales_path: str, daily: DataFrame, out: str, max_files: int | None = None
 ) -> DataFrame:
     """Convert sales to EUR as they arrive, against the stored daily rates.
 
-    A sale_id seen before is dropped (the dedup state is spread over the shuffle
-    partitions by sale_id); the rates are a static side joined to each micro-batch.
-    The file sink writes every converted sale exactly once, across restarts too.
+    Each micro-batch is converted like a table, so it may be larger than memory. The sales
+    written by earlier micro-batches tell which ones were seen before; no other state is
+    kept. A micro-batch that runs again after a stop replaces what it wrote.
     """
+    path = os.path.join(out, "sale_conversions")
+    log = changelog_writer(path)
+
+    def convert_new(sales: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            written = sales.sparkSession.read.schema(_CONVERSIONS).parquet(path)
+            sales = _unseen(sales, written.where(F.col("batch_id") < batch_id))
+        log(convert_sales_identity(sales, daily), batch_id)
+
     src = read_stream(spark, sales_path, SALE_RECORDS, max_files)
-    converted = convert_sales_identity(src, daily)
-    path = os.path.join(out, "converted_sales")
-    run_available(converted.writeStream.format("parquet").option("path", path), os.path.join(out, "_checkpoints", "sales"))
-    return spark.read.parquet(path)
+    run_available(src.writeStream.foreachBatch(convert_new), os.path.join(out, "_checkpoints", "sale_conversions"))
+    return spark.read.schema(_CONVERSIONS).parquet(path).drop("batch_id")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +16,11 @@ from fxloom.operators.legs import clean_legs
 from fxloom.operators.runlog import failure_alerts
 from fxloom.session import new_run_dir
 from fxloom.sources.payloads import extract_rates
+from fxloom.sources.schemas import SALE_RECORDS
 from fxloom.sources.tables import read_table
 from fxloom.streaming import events, rates
 from tests.compare import rows_of
+from tests.helpers import d, daily_df
 
 
 def _local(path):
@@ -118,3 +122,21 @@ def test_alert_and_sales_streams_write_once(spark, tables):
     _arrive(spark, sparts[1:], sinbox)
     got = events.stream_sales_conversion(spark, sinbox, daily, sout)
     assert rows_of(got.collect()) == rows_of(convert_sales_identity(sales, daily).collect())
+
+
+def test_sales_stream_keeps_no_state_and_replays_a_batch(spark):
+    # Made up for the test: two files that share a sale.
+    daily = daily_df(spark, [("2024-01-02", "EUR", "NOK", "10")])
+    sales = spark.createDataFrame([(i, d("2024-01-02"), 1, Decimal(100 * i), "NOK") for i in (1, 2, 3)], SALE_RECORDS)
+    work = new_run_dir(spark, "t-stream-replay")
+    parts = _split(sales, os.path.join(work, "parts"), [F.col("sale_id") <= 2, F.col("sale_id") >= 2])
+    inbox, out = os.path.join(work, "inbox"), os.path.join(work, "out")
+    _arrive(spark, parts, inbox)
+    expected = rows_of(convert_sales_identity(sales, daily).collect())
+    assert rows_of(events.stream_sales_conversion(spark, inbox, daily, out, max_files=1).collect()) == expected
+    (checkpoint,) = glob.glob(_local(os.path.join(out, "_checkpoints", "*")))
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
+    # The last batch was written but not committed: it runs again.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    assert rows_of(events.stream_sales_conversion(spark, inbox, daily, out, max_files=1).collect()) == expected
