@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from fxloom.functions.numeric import divide_money, round_div, sqrt_round
 from fxloom.jobs.warehouse import Warehouse
 from fxloom.operators import lookups, series
 from fxloom.operators.ytd import ytd_metrics
@@ -62,3 +64,10 @@ def test_conversion_broadcasts_the_checked_rate_table(spark, sf001):
 def test_window_is_partitioned_by_pair(spark, sf001):
     p = plan(series.volatility_all_pairs(read_table(spark, sf001, "fx_rates_daily")))
     assert "Window [" in p and "[base_currency#" in p.split("Window [", 1)[1]
+
+
+def test_exact_paths_stay_out_of_the_compiled_row_loop(spark):
+    # A node marked "*(n)" is fused into one method, too large to be optimised with every exact path in it.
+    amount, rate = F.col("id").cast("decimal(18,2)"), F.lit("7").cast("decimal(18,8)")
+    for col in (round_div(F.col("id"), F.lit(7)), sqrt_round(F.col("id"), F.lit(7)), divide_money(amount, rate)):
+        assert ") Project" not in plan(spark.range(3).select(col.alias("q")))
