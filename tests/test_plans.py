@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from fxloom.functions.numeric import divide_money, round_div, sqrt_round
 from fxloom.jobs.warehouse import Warehouse
 from fxloom.operators import lookups, series
+from fxloom.operators.cross import cross_rates
+from fxloom.operators.legs import clean_legs
 from fxloom.operators.ytd import ytd_metrics
 from fxloom.plans import rates, reports, sales
 from fxloom.session import new_run_dir
 from fxloom.sources.tables import read_table
+from tests.helpers import codes_df, legs_df
 
 
 def plan(df) -> str:
@@ -71,3 +74,10 @@ def test_exact_paths_stay_out_of_the_compiled_row_loop(spark):
     amount, rate = F.col("id").cast("decimal(18,2)"), F.lit("7").cast("decimal(18,8)")
     for col in (round_div(F.col("id"), F.lit(7)), sqrt_round(F.col("id"), F.lit(7)), divide_money(amount, rate)):
         assert ") Project" not in plan(spark.range(3).select(col.alias("q")))
+
+
+def test_few_legs_in_one_task_become_pairs_in_many(spark):
+    days = [f"2024-01-{k:02d}" for k in range(1, 29)]
+    legs = legs_df(spark, {day: {"NOK": 11.5, "SEK": 11.2, "DKK": 7.45} for day in days})
+    pairs = cross_rates(clean_legs(legs.coalesce(1), codes_df(spark)))
+    assert pairs.select(F.spark_partition_id().alias("task")).distinct().count() > 4
