@@ -65,8 +65,10 @@ def _doubtful_paths(date: pa.Table, limit: float) -> pa.Table:
     np.fill_diagonal(rate, np.nan)  # missing rates compare as false
     found = [np.empty((0, 3), np.int64)]
     for a, stored in enumerate(rate):
-        via, to = np.nonzero(np.abs(stored - stored[:, None] * rate) >= stored * limit)
-        found.append(np.stack([np.full(len(via), a), via, to], axis=1))
+        has = np.flatnonzero(~np.isnan(stored))  # most currencies have rates with a few others only
+        direct = stored[has]
+        via, to = np.nonzero(np.abs(direct - direct[:, None] * rate[np.ix_(has, has)]) >= direct * limit)
+        found.append(np.stack([np.full(len(via), a), has[via], has[to]], axis=1))
     a, v, b = np.concatenate(found).T
     currencies, stored = pa.array(names.tolist(), pa.string()), date.column("exchange_rate").combine_chunks()
     dates = date.column("rate_date").combine_chunks().take(pa.array(np.zeros(len(a), np.int64)))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
+import time
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fxloom.functions.numeric import divide_money, round_div, sqrt_round
+from fxloom.operators.triangles import _doubtful_paths
 
 
 def _half_away(x: Decimal) -> int:
@@ -65,3 +69,18 @@ def test_divide_money_matches_exact_division(spark):
         ctx.prec = 80
         for r in df.select("amount", "rate", divide_money(F.col("amount"), F.col("rate")).alias("q")).collect():
             assert r.q == (r.amount / r.rate).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP), (r.amount, r.rate)
+
+
+def test_triangles_take_no_time_for_pairs_without_a_rate():
+    # 1500 currencies that have rates with EUR only, but for one pair that is off.
+    codes = [f"C{k:04d}" for k in range(1500)]
+    pairs = [("EUR", c, 2.0) for c in codes] + [(c, "EUR", 0.5) for c in codes] + [("C0000", "C0001", 1.5)]
+    base, quote, rate = zip(*pairs)
+    date = pa.table({
+        "rate_date": pa.array([dt.date(2024, 1, 2)] * len(pairs)), "base_currency": base, "quote_currency": quote,
+        "exchange_rate": pa.array([Decimal(str(r)) for r in rate], pa.decimal128(18, 8)), "rate": rate,
+    })
+    start = time.process_time()
+    found = _doubtful_paths(date, 1e-5).select([1, 2, 3]).to_pylist()
+    assert time.process_time() - start < 2
+    assert sorted(tuple(r.values()) for r in found) == [("C0000", "C0001", "EUR"), ("C0000", "EUR", "C0001"), ("EUR", "C0000", "C0001")]
