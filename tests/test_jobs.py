@@ -191,6 +191,34 @@ def test_restated_sales_equal_a_full_conversion(spark, sf0001):
     assert report and report == {k: (*v, v[3] - v[2]) for k, v in want.items() if v[1]}
 
 
+def test_restated_months_are_moved_into_place_and_others_stay(spark):
+    from fxloom.jobs import restate
+    from fxloom.sources.schemas import FX_RATES_DAILY
+
+    def rates(january):
+        at, days = dt.datetime(2024, 3, 1), ((dt.date(2024, 1, 5), january), (dt.date(2024, 2, 5), "10"))
+        return spark.createDataFrame([(day, "EUR", "SEK", Decimal(rate), None, at, at, 2024) for day, rate in days], FX_RATES_DAILY)
+
+    def months(path):
+        p, fs = wh._fs_path(path)
+        return {m.getPath().getName(): {f.getPath().getName() for f in fs.listStatus(m.getPath())} for m in fs.listStatus(p) if m.isDirectory()}
+
+    wh = Warehouse(spark, new_run_dir(spark, "t-months"))
+    wh.write_partitions(rates("10"), wh.daily_path)
+    sales = [(1, dt.date(2024, 1, 5), 7, Decimal("100"), " sek"), (1, dt.date(2024, 1, 5), 7, Decimal("100"), " sek"), (2, dt.date(2024, 1, 5), 7, Decimal("5"), "EUR"), (3, dt.date(2024, 2, 5), 7, Decimal("100"), "SEK")]
+    restate.store_conversions(wh, spark.createDataFrame(sales, "sale_id long, sale_date date, product_id long, amount_local_currency decimal(18,2), local_currency string"))
+    stored, before = months(wh.path(restate.CONVERSIONS)), restate.keep_rates(wh, "run")
+    wh.write_partitions(rates("20"), wh.daily_path)
+    report = restate.restate_sales(wh, "run", before).collect()
+    assert [tuple(r) for r in report] == [(dt.date(2024, 1, 1), "SEK", 1, 1, Decimal("10.00"), Decimal("5.00"), Decimal("-5.00"))]
+    assert {r["sale_id"]: r["amount_eur"] for r in restate.conversions(wh).collect()} == {1: Decimal("5.00"), 2: Decimal("5.00"), 3: Decimal("10.00")}
+    now = months(wh.path(restate.CONVERSIONS))
+    assert now["month=2024-02-01"] == stored["month=2024-02-01"] and now["month=2024-01-01"] != stored["month=2024-01-01"]
+    # The staged files are the stored ones now: no sale was written a second time.
+    p, fs = wh._fs_path(wh.stage_path("run", restate.CONVERSIONS))
+    assert not [f for f in fs.listStatus(p) if f.isDirectory() or f.getPath().getName().endswith(".parquet")]
+
+
 def test_fetched_answers_join_the_archive(spark, sf0001):
     from fxloom.plans import jobs
 
