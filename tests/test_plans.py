@@ -12,7 +12,7 @@ from fxloom.jobs.warehouse import Warehouse
 from fxloom.operators import lookups, series
 from fxloom.operators.cross import cross_rates
 from fxloom.operators.legs import clean_legs
-from fxloom.operators.ytd import ytd_metrics
+from fxloom.operators.ytd import ytd_by_year, ytd_metrics
 from fxloom.plans import rates, reports, sales
 from fxloom.session import new_run_dir
 from fxloom.sources.tables import read_table
@@ -42,6 +42,11 @@ def test_single_pair_filter_goes_below_the_ytd_window(partitioned_daily):
     assert "EqualTo(base_currency,EUR)" in p
 
 
+def test_ytd_rows_are_shuffled_and_sorted_once_before_they_are_written(partitioned_daily):
+    p = plan(ytd_by_year(partitioned_daily).sortWithinPartitions("rate_year", "base_currency", "quote_currency", "rate_date"))
+    assert p.count("Exchange ") == 1 and p.count("Sort [") == 1
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     p = plan(reports.pair_coverage(spark, sf001))
     assert "ReadSchema: struct<rate_date:date,base_currency:string,quote_currency:string>" in p
