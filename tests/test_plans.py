@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ def test_ytd_rows_are_shuffled_and_sorted_once_before_they_are_written(partition
     assert p.count("Exchange ") == 1 and p.count("Sort [") == 1
 
 
+def test_cross_rates_turn_large_decimals_into_doubles_once_for_each_leg(spark):
+    p = plan(cross_rates(clean_legs(legs_df(spark, {"2026-01-05": {"NOK": 11.5, "SEK": 11.2}}), codes_df(spark))))
+    assert "near#" in p and not re.search(r"cast\(\(*(base|quote)_units#\d+[^,]*? as double\)", p)
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     p = plan(reports.pair_coverage(spark, sf001))
     assert "ReadSchema: struct<rate_date:date,base_currency:string,quote_currency:string>" in p
